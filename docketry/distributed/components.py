@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from docketry.distributed.skew import HotKeys, fits_broadcast
 from docketry.functions.columns import fan_out, record
-from docketry.session import materialize
+from docketry.session import materialize, materialize_as_table
 
 # An edge brings at most two nodes, each a row of up to three bigints.
 _NODE_BYTES_PER_EDGE = 64
@@ -23,12 +23,12 @@ def connected_components(links: DataFrame) -> DataFrame:
     Returns ``node``, ``group_id`` (the smallest node of its group) and ``group_size`` for every
     node that is linked to another.
     """
-    edges = materialize(_simple(links))
+    edges = materialize_as_table(_simple(links))
     passes: list[tuple[DataFrame, int]] = []
     while edge_count := edges.count():
         merges = materialize(_choose_merges(edges, salt=len(passes)))
         passes.append((merges, edge_count))
-        edges = materialize(_simple(_contract(edges, merges, edge_count)))
+        edges = materialize_as_table(_simple(_contract(edges, merges, edge_count)))
     if not passes:
         return edges.select("a", "a", "b").toDF("node", "group_id", "group_size")
 

@@ -19,7 +19,7 @@ from pyspark.sql.types import BooleanType, IntegralType, TimestampType
 
 from docketry.distributed.measures import LastKnown, Measure
 from docketry.distributed.skew import HotKeys, probe
-from docketry.functions.columns import any_of, constant
+from docketry.functions.columns import any_of, constant, evaluated_once
 
 
 @dataclass(frozen=True)
@@ -67,10 +67,10 @@ class Ordering:
         """
         if self.slice_column in rows.columns:
             return rows
-        number = _count_at_or_below(self.cuts, F.array(*_sort_key(rows, self.by, self.within)))
+        key = F.struct(*_sort_key(rows, self.by, self.within))
         if self.within:
-            number = F.when(self.hot.is_hot(), number)
-        return rows.withColumn(self.slice_column, F.coalesce(number, F.lit(0)))
+            key = F.when(self.hot.is_hot(), key)
+        return _with_cut_count(rows, self.slice_column, key, self.cuts)
 
     def scan(self, rows: DataFrame, **measures: Measure) -> DataFrame:
         """Add or replace a column for each measure."""
@@ -145,16 +145,22 @@ def _sort_key(rows: DataFrame, by: Sequence[str], within: Sequence[str]) -> list
     return key
 
 
-def _count_at_or_below(cuts: Sequence[Sequence[int | None]], key: Column) -> Column:
-    """How many of the sorted cuts are at or below ``key``, by binary search."""
-    table = constant(cuts, "array<array<bigint>>")
-    steps = constant([1 << bit for bit in reversed(range(len(cuts).bit_length()))], "array<int>")
+def _with_cut_count(
+    rows: DataFrame, name: str, key: Column, cuts: Sequence[Sequence[int | None]]
+) -> DataFrame:
+    """Add how many of the sorted cuts are at or below ``key``; none are for a null key.
 
-    def search(sought: Column) -> Column:
-        def advance(found: Column, step: Column) -> Column:
-            return F.when(F.get(table, found + step - 1) <= sought, found + step).otherwise(found)
-
-        return F.aggregate(steps, F.lit(0), advance)
-
-    # Going through a one-item array computes the key once rather than at every step.
-    return F.transform(F.array(key), search)[0]
+    This is a binary search with one projection per step, which keeps it in generated code.
+    """
+    if not cuts:
+        return rows.withColumn(name, F.lit(0))
+
+    fields = [f"k{index}" for index in range(len(cuts[0]))]
+    key_type = f"struct<{', '.join(f'{field} bigint' for field in fields)}>"
+    found = F.col(name)
+    searched = rows.withColumns({"_key": key.cast(key_type), name: F.lit(0)})
+    for bit in reversed(range(len(cuts).bit_length())):
+        pivots = [dict(zip(fields, cut, strict=True)) for cut in cuts[(1 << bit) - 1 :: 2 << bit]]
+        passed = F.get(constant(pivots, f"array<{key_type}>"), found) <= F.col("_key")
+        searched = searched.withColumn(name, 2 * found + F.when(passed, 1).otherwise(0))
+    return searched.withColumn(name, evaluated_once(found)).drop("_key")

@@ -42,8 +42,8 @@ def with_json_object(rows: DataFrame, name: str, source: str, fields: Iterable[s
 
 
 def json_string(value: Column) -> Column:
-    """The value if it is a JSON string, else null."""
-    return F.when(F.schema_of_variant(value) == "STRING", value.try_cast("string"))
+    """The value if it is a JSON string, else null. No other JSON type can be cast to bytes."""
+    return value.try_cast("binary").cast("string")
 
 
 def json_boolean(value: Column) -> Column:

@@ -63,9 +63,3 @@ def pattern_literals(pattern: ColumnOrName) -> Column:
 def is_plain_pattern(pattern: ColumnOrName) -> Column:
     """Whether the pattern asks for no more than one substring."""
     return column(pattern).rlike(rf"(?s)\A%++(?:{_LITERAL_RUN}%++)?\z")
-
-
-def substrings(text: ColumnOrName, length: Column | int) -> Column:
-    """Every substring of the given length, found in one pass over the text."""
-    lookahead = F.concat(F.lit("(?s)(?=(.{"), F.lit(length).cast("string"), F.lit("}))"))
-    return F.regexp_extract_all(text, lookahead, 1)

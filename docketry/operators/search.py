@@ -1,8 +1,8 @@
 """Run any number of search texts against all cases without comparing every pair.
 
-Each text is represented by one anchor: a substring that every hit must contain, chosen to be as
-rare as possible. Cases are joined to the texts on their own substrings, and only those pairs are
-checked against the whole pattern.
+Each text is represented by one anchor: a few bytes that every hit must contain, chosen to be as
+rare as possible. Cases are joined to the texts on their own pieces of that length, and only those
+pairs are checked against the whole pattern.
 """
 
 from collections.abc import Sequence
@@ -11,20 +11,19 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from docketry.distributed.skew import HotKeys, fits_broadcast, total_bytes
-from docketry.functions.columns import or_default
+from docketry.functions.columns import constant, or_default
 from docketry.functions.text import (
     is_plain_pattern,
     pattern_literals,
     pattern_regex,
     search_pattern,
-    substrings,
 )
 from docketry.session import materialize
 
-# Every length in use costs one pass over each name, so there are few.
-_ANCHOR_LENGTHS = (16, 8, 4, 2, 1)
+# Every length in use costs one pass over each name. The empty anchor serves all-wildcard texts.
+_ANCHOR_LENGTHS = (8, 4, 2, 1, 0)
 
-# The share of cases used to judge how rare a substring is. It affects speed, never the hits.
+# The share of cases used to judge how rare a piece is. It affects speed, never the hits.
 _RARITY_SAMPLE = 0.01
 
 
@@ -32,55 +31,73 @@ def search_hits(cases: DataFrame, texts: DataFrame) -> DataFrame:
     """A row with ``q`` and the case's columns for each non-empty ``texts.q`` and case it finds."""
     searchable = cases.withColumns(
         {"_name": F.lower("citizen_name"), "_number": F.lower("case_number")}
-    )
+    ).withColumn("_text", F.concat_ws(" ", "_name", "_number"))
     typical = searchable.sample(_RARITY_SAMPLE, seed=0)
     searches = materialize(_anchored(texts, typical))
-    lengths, size = searches.agg(F.collect_set(F.length("_anchor")), total_bytes(searches)).first()
+    in_use = F.collect_set(F.octet_length("_anchor"))
+    lengths, size = searches.agg(in_use, total_bytes(searches)).first()
 
-    offered = _with_anchors(searchable, lengths)
+    offered = _pieces(searchable, _each_of(lengths))
     if fits_broadcast(size):
-        candidates = offered.join(F.broadcast(searches), "_anchor")
+        candidates = offered.join(F.broadcast(searches), "_hash")
     else:
-        common = HotKeys.find(_with_anchors(typical, lengths), "_anchor")
-        pairs = common.join(offered.select("id", "_anchor"), searches.hint("merge"), "inner", "id")
+        common = HotKeys.find(_pieces(typical, _each_of(lengths)), "_hash")
+        narrow = offered.select("id", "_at", "_hash")
+        pairs = common.join(narrow, searches.hint("merge"), "inner", "id")
         candidates = pairs.hint("merge").join(searchable, "id")
-    return candidates.where(_fits("_name") | _fits("_number")).select("q", *cases.columns)
+
+    # A case may contain an anchor more than once.
+    is_first = F.octet_length(F.expr("substring_index(_text, _anchor, 1)")) + 1 == F.col("_at")
+    hits = candidates.where(is_first & (_fits("_name") | _fits("_number")))
+    return hits.select("q", *cases.columns)
 
 
 def _anchored(texts: DataFrame, typical: DataFrame) -> DataFrame:
     """Each text with its anchor and either the one ``_needle`` it looks for or a ``_regex``."""
     pattern = search_pattern("q")
-    literal = F.col("literal")
-    length = F.coalesce(*(F.when(F.length(literal) >= n, n) for n in _ANCHOR_LENGTHS))
-    options = (
+    literals = (
         texts.where(F.col("q") != "")
         .select("q")
         .distinct()
-        .select("q", F.explode_outer(pattern_literals(pattern)).alias("literal"))
-        .select("q", F.explode_outer(substrings(literal, length)).alias("_anchor"))
-        .fillna({"_anchor": ""})
+        .withColumn("_text", F.explode_outer(pattern_literals(pattern)))
+        .fillna({"_text": ""})
     )
-    seen = _with_anchors(typical, _ANCHOR_LENGTHS).groupBy("_anchor").count()
-    rarest_then_longest = F.struct(or_default("count", 0), -F.length("_anchor"), "_anchor")
+    longest = F.coalesce(*(F.when(F.octet_length("_text") >= n, n) for n in _ANCHOR_LENGTHS))
+    seen = _pieces(typical, _each_of(_ANCHOR_LENGTHS)).groupBy("_hash").count()
+
+    anchor = F.struct("_hash", F.col("_piece").cast("string").alias("_anchor"))
+    rarest_then_longest = F.struct(or_default("count", 0), -F.col("_length"), "_hash")
     is_plain = is_plain_pattern(pattern)
     return (
-        options.join(seen.hint("merge"), "_anchor", "left")
+        _pieces(literals, longest)
+        .join(seen.hint("merge"), "_hash", "left")
         .groupBy("q")
-        .agg(F.min_by("_anchor", rarest_then_longest).alias("_anchor"))
-        .withColumns(
-            {
-                "_needle": F.when(is_plain, F.array_join(pattern_literals(pattern), "")),
-                "_regex": F.when(~is_plain, pattern_regex(pattern)),
-            }
+        .agg(F.min_by(anchor, rarest_then_longest).alias("best"))
+        .select(
+            "q",
+            "best.*",
+            F.when(is_plain, F.array_join(pattern_literals(pattern), "")).alias("_needle"),
+            F.when(~is_plain, pattern_regex(pattern)).alias("_regex"),
         )
     )
 
 
-def _with_anchors(searchable: DataFrame, lengths: Sequence[int]) -> DataFrame:
-    """A row for each distinct substring of a case. The empty one serves all-wildcard texts."""
-    text = F.concat_ws(" ", "_name", "_number")
-    anchors = F.concat(F.array(F.lit("")), *(substrings(text, n) for n in lengths if n))
-    return searchable.withColumn("_anchor", F.explode(F.array_distinct(anchors)))
+def _each_of(lengths: Sequence[int]) -> Column:
+    return F.explode(constant(lengths, "array<int>"))
+
+
+def _pieces(rows: DataFrame, length: Column) -> DataFrame:
+    """A row for each ``_piece`` of ``_text``. Bytes, unlike characters, can be cut in O(1)."""
+    size = F.col("_length")
+    last = F.when(size == 0, 1).otherwise(F.length("_bytes") - size + 1)
+    return (
+        rows.withColumn("_bytes", F.col("_text").cast("binary"))
+        .withColumn("_length", length)
+        .where(last >= 1)
+        .withColumn("_at", F.explode(F.sequence(F.lit(1), last)))
+        .withColumn("_piece", F.substr("_bytes", "_at", size))
+        .withColumn("_hash", F.xxhash64("_piece"))
+    )
 
 
 def _fits(text: str) -> Column:

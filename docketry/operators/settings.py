@@ -9,7 +9,7 @@ from docketry import domain
 from docketry.distributed.measures import Following, LastKnown, RowNumber
 from docketry.distributed.ordering import Ordering
 from docketry.distributed.skew import HotKeys
-from docketry.functions.columns import constant_rows, or_default, translate
+from docketry.functions.columns import constant_rows, fan_out, record, translate
 from docketry.functions.payloads import json_boolean, json_level, with_json_object
 from docketry.sources.schemas import SETTING_COLUMNS
 
@@ -26,12 +26,12 @@ def parse_patches(patches: DataFrame) -> DataFrame:
     is_load = F.col("setting") == domain.LOAD_SETTING
     switch = F.when(is_load, body["running"]).otherwise(body["enabled"])
     level = F.when(is_load, body["rps"]).otherwise(body["intensity"])
+    fields = record(enabled=json_boolean(switch), intensity=json_level(level))
     too_high = is_load & (F.col("intensity") > domain.MAX_LOAD)
     return (
         with_json_object(patches, "_body", "payload", ["enabled", "intensity", "running", "rps"])
-        .withColumns({"enabled": json_boolean(switch), "intensity": json_level(level)})
+        .select(*patches.columns, fan_out(fields))
         .withColumn("intensity", F.when(too_high, domain.MAX_LOAD).otherwise(F.col("intensity")))
-        .drop("_body")
     )
 
 

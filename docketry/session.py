@@ -58,6 +58,17 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def materialize_as_table(rows: DataFrame) -> DataFrame:
+    """Like ``materialize``, but as files whose true size Spark's planner can see.
+
+    A checkpoint keeps the size estimate of the plan behind it. In a loop of joins such estimates
+    multiply with every pass, until the arithmetic on them takes longer than the job.
+    """
+    folder = new_folder(rows.sparkSession, "table")
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
 def run_together(spark: SparkSession, actions: Mapping[str, Callable[[], T]]) -> dict[str, T]:
     """Run independent Spark actions at once, so that one's last tasks don't idle the cluster."""
     with ThreadPoolExecutor(max_workers=max(1, len(actions))) as pool:
