@@ -20,10 +20,10 @@ from docketry.session import materialize
 MAX_BROADCAST_BYTES = 32 * 1024 * 1024
 
 # A share is the amount of one key that a task should see. There are several for each shuffle
-# partition, so that hashing them to partitions evens out.
+# partition, so that hashing them to partitions evens out. The pairs are lower and upper limits.
 _SHARES_PER_PARTITION = 4
-_MAX_ROWS_PER_SHARE = 2_000_000
-_MAX_SHARES = 32_768
+_ROWS_PER_SHARE = (2_000, 2_000_000)
+_SHARES = (32, 32_768)
 _PROBES_PER_SHARE = 24
 
 _LANE = "_lane"
@@ -40,7 +40,8 @@ def probe(rows: DataFrame, integers: Sequence[Column]) -> Probes:
     """Sample integer columns: under a million values each, however large ``rows`` is."""
     total = rows.count()
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    shares = min(_MAX_SHARES, max(partitions * _SHARES_PER_PARTITION, total // _MAX_ROWS_PER_SHARE))
+    share_size = _clamp(total // (partitions * _SHARES_PER_PARTITION), *_ROWS_PER_SHARE)
+    shares = _clamp(total // share_size, *_SHARES)
     fraction = min(1.0, shares * _PROBES_PER_SHARE / max(total, 1))
     keys = [tuple(row) for row in rows.sample(fraction, seed=0).select(*integers).collect()]
     return Probes(keys, max(2, len(keys) // shares))
@@ -112,3 +113,7 @@ class HotKeys:
             _LANE, F.explode(F.sequence(F.lit(0), lanes - 1))
         )
         return dealt.join(repeated, [*self.columns, _LANE], how).drop(_LANE)
+
+
+def _clamp(value: int, lowest: int, highest: int) -> int:
+    return max(lowest, min(value, highest))

@@ -5,7 +5,7 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from docketry.functions.columns import evaluated_once
+from docketry.functions.columns import all_of, evaluated_once
 
 _STRICT = {
     "allowSingleQuotes": "false",
@@ -19,25 +19,26 @@ def with_json_object(rows: DataFrame, name: str, source: str, fields: Iterable[s
     """Add the struct ``name``, holding the top-level ``fields`` of ``source`` as variants.
 
     The struct is null unless the text is exactly one well-formed JSON object. Spark's reader
-    stops after the first value and overlooks what follows, so the text is read inside a list
-    whose second item must turn out to be a seal. The seal is the text's own hash, which the text
-    cannot supply itself.
+    stops after the first value and overlooks what follows, so the text is read inside a list, where
+    it must turn out to be the only item between two seals. A seal holds the text's own hash, which
+    the text cannot supply itself.
     """
-    seal = F.xxhash64(source)
-    sealed = F.concat(
-        F.lit('{"items":['), source, F.lit(',{"_seal":'), seal.cast("string"), F.lit("}]}")
-    )
+    digest = F.xxhash64(source)
+    seal = F.concat(F.lit('{"_seal":'), digest.cast("string"), F.lit("}"))
+    sealed = F.concat(F.lit('{"items":['), F.concat_ws(",", seal, source, seal), F.lit("]}"))
     members = ", ".join(f"`{field}` variant" for field in (*fields, "_seal"))
     parsed = F.from_json(sealed, f"items array<struct<{members}>>, corrupt string", _STRICT)
 
     items = F.col(f"{name}.items")
-    intact = (
-        F.col(f"{name}.corrupt").isNull()
-        & (F.size(items) == 2)
-        & (F.get(items, 1)["_seal"].try_cast("bigint") == seal)
+    intact = all_of(
+        [
+            F.isnull(f"{name}.corrupt"),
+            F.size(items) == 3,
+            *(F.get(items, end)["_seal"].try_cast("bigint") == digest for end in (0, 2)),
+        ]
     )
     return rows.withColumn(name, evaluated_once(parsed)).withColumn(
-        name, F.when(intact, F.get(items, 0))
+        name, F.when(intact, F.get(items, 1))
     )
 
 

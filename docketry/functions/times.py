@@ -28,11 +28,6 @@ def to_date(value: datetime) -> date:
     return _EPOCH.date() + timedelta(days=to_micros(value) // DAY)
 
 
-def interval(span: timedelta) -> str:
-    """A span in the words that windows and watermarks take."""
-    return f"{to_micros(span)} microseconds"
-
-
 def instant(value: datetime) -> Column:
     return F.timestamp_micros(F.lit(to_micros(value)))
 

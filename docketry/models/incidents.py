@@ -20,6 +20,7 @@ from docketry.distributed.measures import LastKnown, Previous
 from docketry.distributed.ordering import Ordering
 from docketry.functions.columns import fan_out, is_true, or_default, record
 from docketry.functions.requests import is_server_fault, measured_duration
+from docketry.functions.text import non_empty
 from docketry.functions.times import MINUTE, floor_time, micros_between, shifted
 from docketry.operators.tracing import attribute_time, calls_with_flow
 from docketry.operators.traffic import distinct_requests
@@ -44,8 +45,8 @@ _SIGNAL = ("seen_in", "service", "is_own", "symptom")
 def incident_root_causes(requests: DataFrame, calls: DataFrame, log: DataFrame) -> DataFrame:
     """One row per incident and service, with the likeliest cause at ``rank`` 1.
 
-    ``symptom`` is ``failing`` or ``slow``, whichever the service showed most clearly, with the
-    share of bad observations then and normally. ``blame`` is the service's share of the
+    ``symptoms`` names what was wrong with the service itself, if anything, and ``failing_rate`` and
+    ``slow_rate`` are the shares of its observations that were. ``blame`` is its share of the
     ``evidence``. ``hurt_requests`` counts the requests that failed or were slow during the
     incident. ``log`` holds parsed lines.
     """
@@ -59,12 +60,17 @@ def incident_root_causes(requests: DataFrame, calls: DataFrame, log: DataFrame)
 
     normal = F.col("normal_rate")
     own = F.when(F.col("is_own") & _is_large(normal), _evidence(normal))
-    finding = record(
-        evidence=own, symptom=F.col("symptom"), observed_rate=_rate(), normal_rate=normal
-    )
+    shown = F.sort_array(F.collect_set(F.when(own >= _LEAST_EVIDENCE, F.col("symptom"))))
+
+    def own_rate(symptom: str) -> Column:
+        is_it = F.col("is_own") & (F.col("symptom") == symptom)
+        return F.sum(F.when(is_it, F.col("bad"))) / F.sum(F.when(is_it, F.col("seen")))
+
     suspects = during.groupBy(*incident, "service").agg(
+        non_empty(F.array_join(shown, " and ")).alias("symptoms"),
+        own_rate("failing").alias("failing_rate"),
+        own_rate("slow").alias("slow_rate"),
         or_default(F.sum(own), 0.0).alias("evidence"),
-        F.max(F.when(own.isNotNull(), finding)).alias("clearest"),
         F.sum(F.when(F.col("seen_in") == "requests", F.col("bad"))).alias("hurt"),
     )
     same_incident = Window.partitionBy(*incident)
@@ -74,9 +80,9 @@ def incident_root_causes(requests: DataFrame, calls: DataFrame, log: DataFrame)
         or_default(F.sum("hurt").over(same_incident), 0).alias("hurt_requests"),
         F.row_number().over(same_incident.orderBy(F.desc("evidence"), "service")).alias("rank"),
         "service",
-        "clearest.symptom",
-        "clearest.observed_rate",
-        "clearest.normal_rate",
+        "symptoms",
+        "failing_rate",
+        "slow_rate",
         "evidence",
         or_default(blame, 0.0).alias("blame"),
     )

@@ -77,27 +77,30 @@ def flow_mix(requests: DataFrame, weights: Mapping[str, int]) -> DataFrame:
     )
 
 
-def request_events(requests: DataFrame) -> DataFrame:
-    """Two rows per request: ``event`` started, and then ok or failed, each with its time ``at``."""
+def window_counts(unique_requests: DataFrame, every: timedelta) -> DataFrame:
+    """Per window and flow, the requests that ``started``, and that ended ``ok`` or ``failed``."""
     outcome = F.when(is_ok(), "ok").otherwise("failed")
     events = fan_out(record(event="started", at=F.col("ts")), record(event=outcome, at=end_time()))
-    return requests.select("request_id", "flow", events)
+    counts = (F.count_if(F.col("event") == e).alias(e) for e in ("started", "ok", "failed"))
+    return (
+        unique_requests.select("flow", events)
+        .groupBy(floor_time("at", to_micros(every)).alias("window_start"), "flow")
+        .agg(*counts)
+    )
 
 
 def cumulative_report(requests: DataFrame, every: timedelta) -> DataFrame:
     """Counters that are never reset, as they stand at the end of each period with any activity."""
-    event = F.col("event")
-    general = {"total": event == "started", "ok": event == "ok", "failed": event == "failed"}
+    general = {"total": "started", "ok": "ok", "failed": "failed"}
     per_flow = {
-        re.sub("([A-Z])", r"_\1", flow).lower(): general["total"] & (F.col("flow") == flow)
+        re.sub("([A-Z])", r"_\1", flow).lower(): F.when(F.col("flow") == flow, F.col("started"))
         for flow in domain.FLOW_WEIGHTS
     }
     counters = general | per_flow
-    width = to_micros(every)
     periods = materialize(
-        request_events(distinct_requests(requests, "ts", "flow", "status", "duration_ms"))
-        .groupBy(shifted(floor_time("at", width), width).alias("period_end"))
-        .agg(*(F.count_if(counts).alias(name) for name, counts in counters.items()))
+        window_counts(distinct_requests(requests, "ts", "flow", "status", "duration_ms"), every)
+        .groupBy(shifted("window_start", to_micros(every)).alias("period_end"))
+        .agg(*(F.sum(counts).alias(name) for name, counts in counters.items()))
     )
     running = Ordering.fit(periods, by=["period_end"]).scan(
         periods, **{name: RunningSum(name) for name in counters}

@@ -16,12 +16,15 @@ from docketry.plans.outputs import output_store
 from docketry.sources.store import Version
 from docketry.sources.tables import read_table, read_tables, stored_cases
 from docketry.streaming import case_state, caseload, intake, settings, traffic
-from docketry.streaming.feeds import replay
+from docketry.streaming.feeds import replay, replay_settings
 from docketry.streaming.sink import Sink, standing_alerts
 
 _BATCHES = 3
 _COMMANDS = {"case_commands": "seq"}
+
+# Requests are replayed by start time, so none is late and any lateness drops nothing.
 _REQUESTS = {"api_requests": "ts"}
+_LATENESS_SECONDS = 600
 
 
 def stream_case_state(
@@ -86,19 +89,11 @@ def stream_request_counters(
     progress_dir: str | None = None,
     batches: int = _BATCHES,
     every_seconds: int = 15,
-    lateness_seconds: int | None = None,
+    lateness_seconds: int = _LATENESS_SECONDS,
 ) -> DataFrame:
-    """Stream the requests into counts of starts and completions per window and flow.
-
-    Requests are replayed by start time. So by default the lateness is that of the longest one,
-    which is enough for none to be dropped.
-    """
-    if lateness_seconds is None:
-        lateness = traffic.longest_request(read_table(spark, data_dir, "api_requests"))
-        lateness += timedelta(seconds=1)
-    else:
-        lateness = timedelta(seconds=lateness_seconds)
-    job = partial(traffic.count_requests, every=timedelta(seconds=every_seconds), lateness=lateness)
+    """Stream the requests into counts of starts and completions per window and flow."""
+    every, lateness = timedelta(seconds=every_seconds), timedelta(seconds=lateness_seconds)
+    job = partial(traffic.count_requests, every=every, lateness=lateness)
     return _run(spark, data_dir, _REQUESTS, job, store_dir, progress_dir, batches).table("counters")
 
 
@@ -108,11 +103,12 @@ def stream_enrich_settings(
     store_dir: str | None = None,
     progress_dir: str | None = None,
     batches: int = _BATCHES,
+    lateness_seconds: int = _LATENESS_SECONDS,
 ) -> DataFrame:
     """Stream the requests, tagging each with the fault scenarios as they are last reloaded."""
     scenarios = settings.ScenarioCache(partial(read_table, spark, data_dir, "control_settings"))
-    # Requests are replayed by start time, so none is late and old ids can be forgotten at once.
-    job = partial(settings.tag_with_scenarios, scenarios=scenarios, lateness=timedelta(seconds=1))
+    lateness = timedelta(seconds=lateness_seconds)
+    job = partial(settings.tag_with_scenarios, scenarios=scenarios, lateness=lateness)
     return _run(spark, data_dir, _REQUESTS, job, store_dir, progress_dir, batches).table("tagged")
 
 
@@ -156,6 +152,7 @@ def _run(
 ) -> Version:
     store = output_store(spark, store_dir, "stream")
     progress_dir = progress_dir or f"{store.root}/progress"
-    start = partial(job, sink=Sink(store, f"{progress_dir}/query"))
-    replay(spark, data_dir, order_columns, f"{progress_dir}/feed", batches, start)
+    tables = read_tables(spark, data_dir, *order_columns)
+    sink = Sink(store, f"{progress_dir}/query", settings=replay_settings(spark, tables))
+    replay(spark, data_dir, order_columns, f"{progress_dir}/feed", batches, partial(job, sink=sink))
     return store.current()

@@ -106,6 +106,7 @@ class Store:
         self.spark = spark
         self.root = root.rstrip("/")
         self._files = FileSystem(spark, root)
+        self._latest = 0
 
     def numbers(self) -> list[int]:
         """The numbers of the complete versions, ascending."""
@@ -114,8 +115,11 @@ class Store:
 
     def current(self) -> Version | None:
         """The highest complete version, or None while the store is empty."""
-        numbers = self.numbers()
-        return self.version(numbers[-1]) if numbers else None
+        # Numbers have no gaps, so a long-lived stream has to list its versions only once.
+        self._latest = self._latest or max(self.numbers(), default=0)
+        while self._latest and self._files.exists(self._manifest(self._latest + 1)):
+            self._latest += 1
+        return self.version(self._latest) if self._latest else None
 
     def version(self, number: int) -> Version:
         if not self._files.exists(self._manifest(number)):
@@ -139,6 +143,8 @@ class Store:
             number = base.number + 1
         elif number <= base.number:
             return self.version(number)
+        elif number > base.number + 1:
+            raise ValueError(f"version {number} cannot follow version {base.number}")
 
         attempt = f"data/{number:06d}-{uuid.uuid4().hex[:12]}"
         writes = {

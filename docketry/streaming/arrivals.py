@@ -1,0 +1,35 @@
+"""Rows that arrive late, or more than once.
+
+``lateness`` is how far behind the latest event a row may be and still count. State older than that
+is released. Without it every row counts however late, and state is kept for good.
+"""
+
+from datetime import timedelta
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from docketry.functions.times import to_micros
+
+
+def with_lateness(stream: DataFrame, time: str, lateness: timedelta | None) -> DataFrame:
+    if lateness is None:
+        return stream
+    return stream.withWatermark(time, f"{to_micros(lateness)} microseconds")
+
+
+def first_sightings(stream: DataFrame, time: str, lateness: timedelta | None) -> DataFrame:
+    """Each distinct row once, in the batch that first brings it.
+
+    On a stream, ``dropDuplicates`` shuffles every copy to one task. An aggregate merges copies
+    before the shuffle. Each batch has its own ``current_timestamp``, so a row is new exactly when
+    all its sightings bear the same one.
+    """
+    return (
+        with_lateness(stream, time, lateness)
+        .withColumn("_batch", F.current_timestamp())
+        .groupBy(*stream.columns)
+        .agg((F.min("_batch") == F.max("_batch")).alias("_is_new"))
+        .where("_is_new")
+        .drop("_is_new")
+    )

@@ -1,7 +1,7 @@
 """Streaming input: a folder that files arrive in, or an archived table replayed through one."""
 
 import uuid
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,6 +13,8 @@ from docketry.sources.folders import FileSystem
 from docketry.sources.schemas import schema_of
 from docketry.sources.tables import read_table
 
+_FEWEST_ROWS_PER_PARTITION = 200_000
+
 
 def watch(
     spark: SparkSession, folder: str, table: str, max_files_per_batch: int | None = None
@@ -69,6 +71,23 @@ def replay(
         catch_up()
 
 
+def replay_settings(spark: SparkSession, tables: Iterable[DataFrame]) -> dict[str, str]:
+    """Stream settings for input that is known in advance.
+
+    Spark never merges small partitions of a stream's state, so the input's size limits their
+    number. Batches without data only release state, which the next delivery does anyway.
+    """
+    useful = max(
+        spark.sparkContext.defaultParallelism,
+        sum(table.count() for table in tables) // _FEWEST_ROWS_PER_PARTITION,
+    )
+    partitions = min(useful, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return {
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.streaming.noDataMicroBatches.enabled": "false",
+    }
+
+
 def _with_delivery(rows: DataFrame, column: str, batches: int) -> DataFrame:
     order = Ordering.fit(rows, by=[column])
     delivery = floor_div(F.col(order.slice_column) * batches, order.slice_count)

@@ -14,8 +14,8 @@ from docketry import domain
 from docketry.operators.settings import latest_changes, parse_patches, with_changes
 from docketry.session import materialize
 from docketry.sources.store import Append, Empty, Replace, Upsert, Version
+from docketry.streaming.arrivals import first_sightings
 from docketry.streaming.sink import Sink, Update
-from docketry.streaming.traffic import with_lateness
 
 logger = logging.getLogger(__name__)
 
@@ -68,8 +68,7 @@ def tag_with_scenarios(
     requests: DataFrame, scenarios: ScenarioCache, lateness: timedelta | None, sink: Sink
 ) -> StreamingQuery:
     """Append each request once to the table ``tagged``, with the scenarios as last loaded."""
-    unique = with_lateness(requests.select("request_id", "ts", "flow"), "ts", lateness)
-    unique = unique.dropDuplicates(["request_id", "ts"])
+    unique = first_sightings(requests.select("request_id", "ts", "flow"), "ts", lateness)
 
     def tag(batch: DataFrame, _: Version) -> Update:
         return Update({"tagged": Append(batch.withColumns(scenarios.columns()))})

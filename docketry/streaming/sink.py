@@ -1,5 +1,6 @@
 """Publish a stream's batches to a store, exactly once."""
 
+import threading
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 from typing import Any
@@ -7,8 +8,12 @@ from typing import Any
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from docketry.session import overriding
 from docketry.sources.store import Change, Empty, Store, Upsert, Version
 
+# A stream copies the session's settings as it starts, so only one may be starting at a time.
+_STARTING = threading.Lock()
+
 
 @dataclass(frozen=True)
 class Update:
@@ -23,12 +28,13 @@ class Sink:
     """The store that a stream keeps current, and the folder where Spark records its progress.
 
     With an ``interval`` such as ``"1 minute"`` the stream runs until it is stopped. Without one it
-    handles the input that has arrived and ends.
+    handles the input that has arrived and ends. ``settings`` override the session's for this stream.
     """
 
     store: Store
     progress_dir: str
     interval: str | None = None
+    settings: Mapping[str, str] = field(default_factory=dict)
 
     def begin_with(self, tables: Mapping[str, Change]) -> None:
         """Publish those of the starting tables that the store doesn't have yet."""
@@ -50,17 +56,20 @@ class Sink:
                 # Published just before a stop. Spark still has to run it, to rebuild its own state.
                 batch.write.format("noop").mode("append").save()
                 return
-            result = update(batch, current)
-            self.store.publish(result.changes, {**result.labels, "batch": mark})
+            # Spark turns adaptive execution off for a stateful stream, but this part is batch work.
+            with overriding(batch.sparkSession, {"spark.sql.adaptive.enabled": "true"}):
+                result = update(batch, current)
+                self.store.publish(result.changes, {**result.labels, "batch": mark})
 
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        return (
+        writer = (
             stream.writeStream.outputMode("update")
             .foreachBatch(publish)
             .option("checkpointLocation", self.progress_dir)
             .trigger(**trigger)
-            .start()
         )
+        with _STARTING, overriding(stream.sparkSession, self.settings):
+            return writer.start()
 
     def upsert(self, stream: DataFrame, table: str, key: Sequence[str]) -> StreamingQuery:
         """Keep ``table`` equal to a streaming aggregate that is grouped by ``key``."""

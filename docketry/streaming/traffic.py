@@ -1,8 +1,4 @@
-"""Windowed counts over the streams of requests and log lines.
-
-``lateness`` is how far behind the latest event a row may be and still count. State older than that
-is released. Without it every row counts however late, and state is kept for good.
-"""
+"""Windowed counts over the streams of requests and log lines."""
 
 from datetime import timedelta
 
@@ -10,43 +6,37 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from docketry.functions.requests import end_time
-from docketry.functions.times import interval, micros_between
-from docketry.operators.traffic import request_events
+from docketry.operators.traffic import window_counts
+from docketry.session import materialize
 from docketry.sources.access_log import parse_access_log
-from docketry.streaming.sink import Sink
+from docketry.sources.store import Empty, Upsert, Version
+from docketry.streaming.arrivals import first_sightings, with_lateness
+from docketry.streaming.sink import Sink, Update
 
 # A window alerts from this many server errors, if they are at least one line in so many.
 _FEWEST_ERRORS = 3
 _ONE_ERROR_IN = 10
 
 
-def with_lateness(stream: DataFrame, time: str, lateness: timedelta | None) -> DataFrame:
-    return stream if lateness is None else stream.withWatermark(time, interval(lateness))
-
-
-def longest_request(requests: DataFrame) -> timedelta:
-    """How long the slowest of the stored requests took, which is the least sensible lateness."""
-    (micros,) = requests.agg(F.max(micros_between("ts", end_time()))).first()
-    return timedelta(microseconds=micros or 0)
-
-
 def count_requests(
     requests: DataFrame, every: timedelta, lateness: timedelta | None, sink: Sink
 ) -> StreamingQuery:
     """Keep the table ``counters``: starts and good and failed completions per window and flow.
 
-    A request is reported when it completes, so ``lateness`` has to cover its duration too.
+    ``lateness`` is measured between start times, so it has to cover the time that a request takes.
     """
-    events = with_lateness(request_events(requests), "at", lateness)
-    counted = ("started", "ok", "failed")
-    counters = (
-        events.dropDuplicates(["request_id", "event", "at"])
-        .groupBy(F.window("at", interval(every)), "flow")
-        .agg(*(F.count_if(F.col("event") == name).alias(name) for name in counted))
-        .select(F.col("window.start").alias("window_start"), "flow", *counted)
-    )
-    return sink.upsert(counters, "counters", key=["window_start", "flow"])
+    key = ["window_start", "flow"]
+
+    def add(batch: DataFrame, version: Version) -> Update:
+        increase = materialize(window_counts(batch, every))
+        so_far = version.table("counters").join(increase, key, "left_semi")
+        sums = (F.sum(name).alias(name) for name in increase.drop(*key).columns)
+        counters = so_far.unionByName(increase).groupBy(*key).agg(*sums)
+        return Update({"counters": Upsert(counters, key)})
+
+    outcomes = requests.select("request_id", "ts", "flow", "status", "duration_ms")
+    sink.begin_with({"counters": Empty(window_counts(outcomes, every).schema)})
+    return sink.start(first_sightings(outcomes, "ts", lateness), add)
 
 
 def alert_on_log_errors(lines: DataFrame, lateness: timedelta | None, sink: Sink) -> StreamingQuery:

@@ -2,7 +2,9 @@
 
 import math
 from collections.abc import Iterable, Mapping
+from contextlib import redirect_stdout
 from datetime import UTC, datetime, timedelta
+from io import StringIO
 from pathlib import Path
 from typing import Any
 
@@ -60,6 +62,17 @@ def values(rows: Rows, *columns: str) -> list[Any]:
     return [row if len(columns) > 1 else row[0] for row in sorted(picked, key=_sort_key)]
 
 
+def plan_of(rows: DataFrame) -> str:
+    with redirect_stdout(StringIO()) as text:
+        rows.explain("formatted")
+    return text.getvalue()
+
+
+def files_below(folder: Path) -> dict[Path, int]:
+    """Every file with the time it was last written, to show that nothing has changed."""
+    return {path: path.stat().st_mtime_ns for path in folder.rglob("*") if path.is_file()}
+
+
 def run_sql(data_dir: str, statement: str) -> pa.Table:
     """Run a statement in DuckDB, with each table of the folder as a view."""
     with duckdb.connect() as connection:
