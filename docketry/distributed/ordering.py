@@ -127,8 +127,9 @@ class Ordering:
                 for name, measure in measures.items()
             ),
         )
-        same_slice = [F.col(key).eqNullSafe(F.col(f"_for_{key}")) for key in keys]
-        return scanned.join(F.broadcast(carries), same_slice, "left")
+        same_group = [F.col(key).eqNullSafe(F.col(f"_for_{key}")) for key in self.within]
+        same_slice = F.col(self.slice_column) == F.col(f"_for_{self.slice_column}")
+        return scanned.join(F.broadcast(carries), [*same_group, same_slice], "left")
 
 
 def _sort_key(rows: DataFrame, by: Sequence[str], within: Sequence[str]) -> list[Column]:

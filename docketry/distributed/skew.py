@@ -12,7 +12,7 @@ from typing import NamedTuple, Self
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
+from pyspark.sql.types import DataType, StringType, StructType
 
 from docketry.functions.columns import constant, or_default
 from docketry.session import materialize
@@ -52,10 +52,8 @@ def fits_broadcast(size_bytes: int) -> bool:
 
 
 def total_bytes(rows: DataFrame) -> Column:
-    """An aggregate that measures a table of numbers, times and strings."""
-    texts = [field.name for field in rows.schema if isinstance(field.dataType, StringType)]
-    fixed = F.lit(8 * (len(rows.columns) + 1))
-    return or_default(F.sum(sum((or_default(F.octet_length(t), 0) for t in texts), fixed)), 0)
+    """An aggregate that measures a table of numbers, times, strings and structs of those."""
+    return or_default(F.sum(_size(F.struct(*rows.columns), rows.schema)), 0)
 
 
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
@@ -115,5 +113,13 @@ class HotKeys:
         return dealt.join(repeated, [*self.columns, _LANE], how).drop(_LANE)
 
 
+def _size(value: Column, data_type: DataType) -> Column:
+    if isinstance(data_type, StructType):
+        return sum((_size(value[field.name], field.dataType) for field in data_type), F.lit(8))
+    if isinstance(data_type, StringType):
+        return or_default(F.octet_length(value), 0) + 8
+    return F.lit(8)
+
+
 def _clamp(value: int, lowest: int, highest: int) -> int:
     return max(lowest, min(value, highest))

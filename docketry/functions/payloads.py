@@ -23,10 +23,10 @@ def with_json_object(rows: DataFrame, name: str, source: str, fields: Iterable[s
     it must turn out to be the only item between two seals. A seal holds the text's own hash, which
     the text cannot supply itself.
     """
-    digest = F.xxhash64(source)
-    seal = F.concat(F.lit('{"_seal":'), digest.cast("string"), F.lit("}"))
+    digest = F.xxhash64(source).cast("string")
+    seal = F.concat(F.lit('{"_seal":"'), digest, F.lit('"}'))
     sealed = F.concat(F.lit('{"items":['), F.concat_ws(",", seal, source, seal), F.lit("]}"))
-    members = ", ".join(f"`{field}` variant" for field in (*fields, "_seal"))
+    members = ", ".join([*(f"`{field}` variant" for field in fields), "_seal string"])
     parsed = F.from_json(sealed, f"items array<struct<{members}>>, corrupt string", _STRICT)
 
     items = F.col(f"{name}.items")
@@ -34,7 +34,7 @@ def with_json_object(rows: DataFrame, name: str, source: str, fields: Iterable[s
         [
             F.isnull(f"{name}.corrupt"),
             F.size(items) == 3,
-            *(F.get(items, end)["_seal"].try_cast("bigint") == digest for end in (0, 2)),
+            *(F.get(items, end)["_seal"] == digest for end in (0, 2)),
         ]
     )
     return rows.withColumn(name, evaluated_once(parsed)).withColumn(

@@ -4,9 +4,8 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from docketry import domain
-from docketry.domain import SNAPSHOT_TIME
-from docketry.operators.dashboard import count_by, dashboard, dashboard_document, percent_of_max
+from docketry.domain import KNOWN_LABELS, SNAPSHOT_TIME
+from docketry.operators import dashboard
 from docketry.plans.outputs import Tables, run_job
 from docketry.session import materialize
 from docketry.sources.store import Replace
@@ -15,10 +14,10 @@ from docketry.sources.tables import read_table
 
 def dashboard_tables(cases: DataFrame, as_of: datetime) -> Tables:
     """The dashboard as rows and as one JSON document, both from the same scan."""
-    board = materialize(dashboard(cases, as_of))
+    board = materialize(dashboard.dashboard(cases, as_of))
     return {
         "dashboard": Replace(board),
-        "dashboard_json": Replace(dashboard_document(board), format="json"),
+        "dashboard_json": Replace(dashboard.dashboard_document(board), format="json"),
     }
 
 
@@ -40,6 +39,12 @@ def caseload_dashboard(
     return version.table("dashboard")
 
 
+def case_totals(spark: SparkSession, data_dir: str, as_of: datetime = SNAPSHOT_TIME) -> DataFrame:
+    """The dashboard's four indicators as one row, for a monitor to poll. Nothing is written."""
+    return dashboard.case_totals(read_table(spark, data_dir, "cases"), as_of)
+
+
 def dashboard_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dashboard's three bar charts, each bar as a percent of its chart's longest."""
-    return percent_of_max(count_by(read_table(spark, data_dir, "cases"), *domain.KNOWN_LABELS))
+    counts = dashboard.count_by(read_table(spark, data_dir, "cases"), *KNOWN_LABELS)
+    return dashboard.percent_of_max(counts)

@@ -29,6 +29,31 @@ def overdue_queue_page(
     return queue.queue_page(cases, wanted, as_of, queue.Page.parse(page, page_size))
 
 
+def page_summary(
+    spark: SparkSession,
+    data_dir: str,
+    status: str | None = None,
+    case_type: str | None = None,
+    priority: str | None = None,
+    q: str | None = None,
+    only_overdue: bool = True,
+    page: int | str = 1,
+    page_size: int | str = DEFAULT_PAGE_SIZE,
+    as_of: datetime = SNAPSHOT_TIME,
+) -> DataFrame:
+    """The pager that goes with ``overdue_queue_page``. It has a row even if the page has none."""
+    wanted = queue.QueueFilter(status, case_type, priority, q, only_overdue)
+    cases = read_table(spark, data_dir, "cases")
+    return queue.page_summary(cases, wanted, as_of, queue.Page.parse(page, page_size))
+
+
+def breached_cases(
+    spark: SparkSession, data_dir: str, as_of: datetime = SNAPSHOT_TIME
+) -> DataFrame:
+    """Every case that is open past its deadline, unpaged, to hand on for escalation."""
+    return queue.breached_cases(read_table(spark, data_dir, "cases"), as_of)
+
+
 def triage_order(
     spark: SparkSession, data_dir: str, page_size: int = DEFAULT_PAGE_SIZE
 ) -> DataFrame:

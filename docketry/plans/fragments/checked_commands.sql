@@ -3,15 +3,15 @@ SELECT * REPLACE (
            CASE WHEN priority IN ('Urgent', 'High', 'Low') THEN priority ELSE 'Medium' END
                AS priority
        ),
-       ts + to_hours(
-           24 * CASE priority WHEN 'Urgent' THEN 5 WHEN 'High' THEN 12 WHEN 'Low' THEN 30 ELSE 21 END
+       ts + 24 * to_hours(
+           CASE priority WHEN 'Urgent' THEN 5 WHEN 'High' THEN 12 WHEN 'Low' THEN 30 ELSE 21 END
        ) AS sla_due_date,
        CASE
            WHEN op NOT IN ('create', 'status', 'note') THEN 'unknown_op'
            WHEN malformed THEN 'malformed'
            WHEN op = 'create' AND (citizen_name IS NULL OR case_type IS NULL) THEN 'missing_field'
-           WHEN op = 'create'
-               AND case_type NOT IN ('Benefits Claim', 'FOIA Request', 'Permit Application', 'Appeal')
+           WHEN op = 'create' AND case_type
+               NOT IN ('Benefits Claim', 'FOIA Request', 'Permit Application', 'Appeal')
                THEN 'unknown_type'
            WHEN op = 'status' AND coalesce(status, '')
                NOT IN ('New', 'In Review', 'Pending Info', 'Approved', 'Denied', 'Closed')

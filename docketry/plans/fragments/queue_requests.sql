@@ -1,4 +1,4 @@
--- Each distinct queue request whose page and page size are numbers, with those held to their limits.
+-- Each distinct queue request whose page and page size are numbers, held to their limits.
 SELECT min(request_id) AS request_id,
        params,
        greatest(1, coalesce(TRY_CAST(params.page AS BIGINT), 1)) AS page,

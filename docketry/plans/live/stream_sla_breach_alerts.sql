@@ -1,4 +1,5 @@
-SELECT c.id AS case_id, c.sla_due_date, coalesce(arg_max(k.status, k.seq), c.status) AS status_at_due
+SELECT c.id AS case_id, c.sla_due_date,
+       coalesce(arg_max(k.status, k.seq), c.status) AS status_at_due
 FROM cases c
 LEFT JOIN (FROM (${checked_commands}) WHERE op = 'status' AND fault IS NULL) k
   ON k.case_id = c.id AND k.ts <= c.sla_due_date

@@ -6,7 +6,8 @@ WITH marked AS (
     FROM (${requests})
     WHERE client_addr IS NOT NULL
 ), numbered AS (
-    SELECT *, count(*) FILTER (begins) OVER (PARTITION BY client_addr ORDER BY ts, request_id) AS nth
+    SELECT *,
+           count(*) FILTER (begins) OVER (PARTITION BY client_addr ORDER BY ts, request_id) AS nth
     FROM marked
 )
 SELECT client_addr, min(ts) AS session_start, max(ts) AS session_end, count(*) AS requests,

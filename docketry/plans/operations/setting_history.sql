@@ -1,7 +1,8 @@
 WITH versions AS (
     SELECT setting, 0 AS version, enabled, intensity, updated_at AS valid_from FROM control_settings
     UNION ALL
-    SELECT setting, row_number() OVER (PARTITION BY setting ORDER BY ts, seq), enabled, intensity, ts
+    SELECT setting, row_number() OVER (PARTITION BY setting ORDER BY ts, seq),
+           enabled, intensity, ts
     FROM (${parsed_patches})
     WHERE (enabled IS NOT NULL OR intensity IS NOT NULL)
       AND setting IN (SELECT setting FROM control_settings)

@@ -1,11 +1,13 @@
 WITH spans AS (
     SELECT DISTINCT request_id, flow, r.duration_ms, pos, service,
            greatest(epoch_us(started_at), epoch_us(ts)) AS begins,
-           least(epoch_us(started_at) + 1000 * greatest(c.duration_ms, 0), epoch_us(ended_at)) AS ends
+           least(epoch_us(started_at) + 1000 * greatest(c.duration_ms, 0), epoch_us(ended_at))
+               AS ends
     FROM (${requests}) r JOIN service_calls c USING (request_id)
     WHERE r.duration_ms >= 500
 ), pieces AS (
-    SELECT request_id, edge, lead(edge) OVER (PARTITION BY request_id ORDER BY edge) - edge AS micros
+    SELECT request_id, edge,
+           lead(edge) OVER (PARTITION BY request_id ORDER BY edge) - edge AS micros
     FROM (SELECT DISTINCT request_id, unnest([begins, ends]) AS edge FROM spans)
 ), waits AS (
     SELECT request_id, sum(micros) // 1000 AS waited

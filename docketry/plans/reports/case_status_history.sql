@@ -8,7 +8,8 @@ WITH versions AS (
     FROM (${checked_commands})
     WHERE op = 'status' AND fault IS NULL AND case_id IN (SELECT id FROM cases)
 ), spells AS (
-    SELECT *, count(*) FILTER (closing IS NULL) OVER (PARTITION BY case_id ORDER BY version) AS spell
+    SELECT *,
+           count(*) FILTER (closing IS NULL) OVER (PARTITION BY case_id ORDER BY version) AS spell
     FROM versions
 )
 SELECT case_id, version, status,

@@ -49,6 +49,12 @@ def duplicate_filings(spark: SparkSession, data_dir: str, within_days: int = 7)
     return integrity.duplicate_filings(cases, timedelta(days=within_days))
 
 
+def double_submissions(spark: SparkSession, data_dir: str, within_seconds: int = 5) -> DataFrame:
+    """The write requests that look like a double click, which the workflow would apply twice."""
+    log = read_table(spark, data_dir, "case_commands")
+    return integrity.double_submissions(log, timedelta(seconds=within_seconds))
+
+
 def clock_case_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The intakes that would be refused as duplicates if case numbers came from the clock."""
     log, cases = read_tables(spark, data_dir, "case_commands", "cases")

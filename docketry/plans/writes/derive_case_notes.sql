@@ -23,7 +23,8 @@ WITH notes AS (
             ('Closed', 2, 'outcome', 'Adjudication System',
              'Case closed. No further action required.'),
             ('Pending Info', 3, 'pending', NULL,
-             'Additional information requested from applicant. Awaiting response before adjudication.')
+             'Additional information requested from applicant. '
+                 || 'Awaiting response before adjudication.')
     ) wording (status, kind_order, kind, fallback_author, body) USING (status)
     WHERE noted_at IS NOT NULL
 )

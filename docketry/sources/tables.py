@@ -8,9 +8,12 @@ from pyspark.sql import functions as F
 from docketry import domain
 from docketry.functions.columns import translate
 from docketry.sources.folders import FileSystem
+from docketry.sources.raw_files import read_log_files, read_upload_files
 from docketry.sources.schemas import CASE_COLUMNS, FIELDS, NOTE_COLUMNS, schema_of
 from docketry.sources.store import Replace, Store, Upsert, Version
 
+_RAW_READERS = {"access_log": read_log_files, "attachments": read_upload_files}
+
 # Known statuses get a folder each. Stray labels, which may not be fit for a path, share one.
 _STATUS_FOLDER = "status_folder"
 _STATUS_FOLDERS = {status: status.lower().replace(" ", "-") for status in domain.STATUSES}
@@ -21,8 +24,9 @@ def read_table(
 ) -> DataFrame:
     """Read a table with its declared schema.
 
-    ``data_dir`` holds either ``<table>.parquet``, as a file or a folder, or a store, whose current
-    version is read.
+    ``data_dir`` is a store, whose current version is read, or holds ``<table>.parquet`` or
+    ``<table>.json``, as a file or a folder. Logs and uploads may also be a folder ``<table>`` of
+    raw files.
     """
     (rows,) = read_tables(spark, data_dir, table)
     return rows.select(*columns) if columns else rows
@@ -32,15 +36,16 @@ def read_tables(spark: SparkSession, data_dir: str, *tables: str) -> list[DataFr
     """Read several tables. From a store, all come from the same version."""
     if version := Store(spark, data_dir).current():
         return [version.table(table).select(*FIELDS[table]) for table in tables]
-    return [spark.read.schema(schema_of(table)).parquet(_path(data_dir, table)) for table in tables]
+    files = FileSystem(spark, data_dir)
+    return [_read(spark, table, *_locate(files, data_dir, table)) for table in tables]
 
 
 def fingerprint(spark: SparkSession, data_dir: str, *tables: str) -> list[str]:
-    """Texts that change whenever ``read_tables`` would give other rows."""
+    """Texts that change when the files behind ``read_tables`` are replaced or added to."""
     if version := Store(spark, data_dir).current():
         return [folder for table in tables for folder in version.folders(table)]
     files = FileSystem(spark, data_dir)
-    return [files.fingerprint(_path(data_dir, table)) for table in tables]
+    return [files.fingerprint(_locate(files, data_dir, table)[0]) for table in tables]
 
 
 def replace_cases(cases: DataFrame, *more_columns: str) -> Replace:
@@ -66,8 +71,21 @@ def stored_cases(version: Version, status: str | None = None) -> DataFrame:
     return cases.select(*CASE_COLUMNS)
 
 
-def _path(data_dir: str, table: str) -> str:
-    return f"{data_dir.rstrip('/')}/{table}.parquet"
+def _locate(files: FileSystem, data_dir: str, table: str) -> tuple[str, str]:
+    """The path and the format of a table."""
+    stem = f"{data_dir.rstrip('/')}/{table}"
+    for file_format in ("parquet", "json"):
+        if files.exists(f"{stem}.{file_format}"):
+            return f"{stem}.{file_format}", file_format
+    if table in _RAW_READERS and files.exists(stem):
+        return stem, "raw"
+    raise FileNotFoundError(f"{data_dir} has no table {table}")
+
+
+def _read(spark: SparkSession, table: str, path: str, file_format: str) -> DataFrame:
+    if file_format == "raw":
+        return _RAW_READERS[table](spark, path)
+    return spark.read.load(path, file_format, schema_of(table))
 
 
 def _status_folder(status: Column) -> Column:

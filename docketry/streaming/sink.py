@@ -28,7 +28,7 @@ class Sink:
     """The store that a stream keeps current, and the folder where Spark records its progress.
 
     With an ``interval`` such as ``"1 minute"`` the stream runs until it is stopped. Without one it
-    handles the input that has arrived and ends. ``settings`` override the session's for this stream.
+    handles the input that has arrived and ends. ``settings`` override those of the session.
     """
 
     store: Store

@@ -26,8 +26,9 @@ _NAMES = [
     "ab" * 700 + "needle",
 ]
 _SEARCHES = [
-    *["", None, "vell", "ADA V", "ž", "ØRN", "😀", "ル _", "a", " ", "%", "_", "___________", "(", ".*"],
-    *["a%l", "%%e_l%", "case-%7", "000001", "\\%", "f\\_i", "it\\\\", "50\\", "\\v", "o_l", "needle"],
+    *["", None, "vell", "ADA V", "ž", "ØRN", "😀", "ル _", "a", " ", "%", "_", "_" * 11],
+    *["a%l", "%%e_l%", "case-%7", "000001", "\\%", "f\\_i", "it\\\\", "50\\", "\\v", "o_l"],
+    *["needle", "(", ".*"],
 ]
 _FLOWS = [*domain.FLOW_WEIGHTS, "openCase", "openCase", "OpenCase", "ALL", ""]
 _HTTP_STATUSES = [200] * 6 + [201, 199, 299, 300, 399, 400, 404, 499, 500, 502, None]
@@ -106,7 +107,8 @@ class _Maker(random.Random):
 
     def note(self, id: int) -> Record:
         audit = f'Status changed to "{self.choice(_STATUSES)}".'
-        citation = f"xCASE-{self.case_id():06d}, case-000002, CASE-0000031 CASE-{self.case_id():06d}"
+        first, second = self.case_id(), self.case_id()
+        citation = f"xCASE-{first:06d}, case-000002, CASE-0000031 CASE-{second:06d}"
         other = self.one_of(audit + "\n", " " + audit, "", 'a "b"\r\n\u2028\\ é', citation)
         return {
             "id": id,
@@ -232,7 +234,7 @@ class _Maker(random.Random):
         status = self.one_of(*["200"] * 12, "404", "500", "999", "-", "20")
         size = self.one_of("0", "12", "5000000000", "-")
         line = f'::1 - amy [{time} {zone}] "{target} HTTP/1.1" {status} {size} "" "A [b] c"'
-        broken = self.one_of(None, "", line[:-1], line + line, line + "\n", " " + line, "[x] failed")
+        broken = self.one_of(None, "", line[:-1], line + line, line + "\n", " " + line, "[x] oops")
         return {
             "line_id": id,
             "service": self.one_of("gateway", *_SERVICES),

@@ -145,7 +145,8 @@ def test_medians_are_exact(events):
 
 
 def assert_components(spark, links):
-    found = connected_components(frame(spark, ({"a": a, "b": b} for a, b in links), "a long, b long"))
+    rows = [{"a": a, "b": b} for a, b in links]
+    found = connected_components(frame(spark, rows, "a bigint, b bigint"))
     groups = groups_of({end for link in links for end in link}, links)
     expected = [(node, min(group), len(group)) for group in groups for node in group]
     linked = sorted(row for row in expected if row[2] > 1)

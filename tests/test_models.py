@@ -176,8 +176,9 @@ def test_incidents_match_the_scenarios_that_were_really_on(spark, request, table
 def test_the_gateway_is_blamed_when_its_services_are_well(spark, tmp_path):
     requests, calls = [], []
     for id in range(3_600):
-        slow, failing = id // 60 in range(10, 15), id // 60 in range(40, 44)
-        requests.append(request(id, duration_ms=900 if slow else 14, status=503 if failing else 200))
+        duration = 900 if id // 60 in range(10, 15) else 14
+        status = 503 if id // 60 in range(40, 44) else 200
+        requests.append(request(id, duration_ms=duration, status=status))
         call = {"pos": 0, "service": "case-service", "is_required": True, "status": 200}
         calls.append(call | {"request_id": id, "started_at": at(seconds=id), "duration_ms": 10})
     data_dir = write_tables(tmp_path, api_requests=requests, service_calls=calls)

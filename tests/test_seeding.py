@@ -46,8 +46,9 @@ def test_labels_and_times_have_their_shares(cases):
 
 def test_every_case_is_consistent(cases):
     assert values(cases, "id") == list(range(1, SIZE + 1))
+    days = {"Urgent": 5, "High": 12, "Medium": 21, "Low": 30}
     for row in cases:
-        allowed = timedelta(days={"Urgent": 5, "High": 12, "Medium": 21, "Low": 30}[row["priority"]])
+        allowed = timedelta(days=days[row["priority"]])
         assert row["case_number"] == f"CASE-{row['id']:06d}"
         assert row["sla_due_date"] == row["created_at"] + allowed
         assert (row["assigned_officer"] is None) == (row["status"] == "New")

@@ -92,8 +92,8 @@ def test_copies_do_not_move_an_estimate_beyond_the_exact_range(spark):
 def test_hot_cases(spark, data_dir, requests):
     exact = Counter((row["flow"], row["case_id"]) for row in requests if row["case_id"] is not None)
     totals = Counter(flow for flow, _ in exact.elements())
-    result = values(sketches.approx_hot_cases(spark, data_dir), "flow", "case_id", "estimated_requests")
-    reported = {(flow, id): estimate for flow, id, estimate in result}
+    result = records(sketches.approx_hot_cases(spark, data_dir))
+    reported = {(row["flow"], row["case_id"]): row["estimated_requests"] for row in result}
     assert reported.keys() >= {key for key, n in exact.items() if n >= 0.01 * totals[key[0]]}
     for key, estimate in reported.items():
         assert exact[key] >= 0.005 * totals[key[0]]

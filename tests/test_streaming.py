@@ -1,4 +1,4 @@
-"""Streams give the batch answer whatever the arrival order, and resume exactly where they stopped."""
+"""Streams give the batch answer whatever the arrival order, and resume where they stopped."""
 
 import uuid
 from datetime import timedelta
@@ -33,6 +33,8 @@ from tests.support import (
     values,
 )
 
+STREAMS = {name for name in catalog.jobs() if name.startswith("stream_")}
+
 
 @pytest.fixture
 def deliver(spark, tmp_path):
@@ -92,9 +94,7 @@ def shuffled_jobs(spark, data_dir):
     }
 
 
-@pytest.mark.parametrize(
-    "name", [name for name in catalog.jobs() if name.startswith("stream_") and "case_state" not in name]
-)
+@pytest.mark.parametrize("name", sorted(STREAMS - {"stream_case_state"}))
 def test_arrival_order_copies_and_restarts_make_no_difference(spark, awkward_dir, deliver, name):
     job, tables, result = shuffled_jobs(spark, awkward_dir)[name]
     for half in range(2):
@@ -142,13 +142,13 @@ def test_case_state_resumes_past_a_batch_that_was_published_but_not_recorded(
     assert store.numbers() == [1, 2, 3]
     assert_same_rows(cases, desk.cases.values())
     assert_same_rows(store.current().table("case_notes"), desk.notes)
-    assert values(store.current().table("quarantine"), "seq", "code") == sorted(desk.refusals.items())
+    refused = values(store.current().table("quarantine"), "seq", "code")
+    assert refused == sorted(desk.refusals.items())
 
 
 def test_an_overtaken_command_is_quarantined_once_and_a_late_copy_is_ignored(spark, deliver):
-    job = partial(
-        keep_case_state, cases=frame(spark, [case(1)], "cases"), notes=frame(spark, [], "case_notes")
-    )
+    cases, notes = frame(spark, [case(1)], "cases"), frame(spark, [], "case_notes")
+    job = partial(keep_case_state, cases=cases, notes=notes)
     overtaken = command(2, "status", 1, status="Denied")
     deliver(job, case_commands=[create(1), create(3)])
     deliver(job, case_commands=[create(1), overtaken, command(4, "status", 3, status="Closed")])
@@ -175,7 +175,8 @@ def test_breach_alerts_follow_the_clock_and_are_corrected_by_late_commands(spark
     too_late = command(9, "status", 1, status="Closed", ts=at(hours=2))
     assert alerts_after(too_late) == {1: "New", 2: "New"}
     assert alerts_after(
-        command(1, "status", 2, status="Denied", ts=due), command(2, "status", 3, status="In Review")
+        command(1, "status", 2, status="Denied", ts=due),
+        command(2, "status", 3, status="In Review"),
     ) == {1: "New", 3: "In Review"}
     assert alerts_after(create(10, ts=at(hours=3))) == {1: "New", 3: "In Review", 4: "New"}
 

@@ -154,14 +154,15 @@ def test_exported_lines_hold_every_case_and_note_exactly(spark, any_dir, store):
             if name != "case_id"
         }
 
-    notes = defaultdict(list)
-    for row in sorted(read_records(any_dir, "case_notes"), key=lambda n: (n["created_at"], n["id"])):
-        notes[row["case_id"]].append(as_json(row))
-    expected = [as_json(row) | {"notes": notes[row["id"]]} for row in read_records(any_dir, "cases")]
+    cases, notes = (read_records(any_dir, name) for name in ("cases", "case_notes"))
+    notes_of = defaultdict(list)
+    for row in sorted(notes, key=lambda note: (note["created_at"], note["id"])):
+        notes_of[row["case_id"]].append(as_json(row))
+    expected = [as_json(row) | {"notes": notes_of[row["id"]]} for row in cases]
 
     returned = records(export_case_json(spark, any_dir, store.root))
-    (folder,) = store.current().folders("cases_json")
-    lines = [line for part in Path(folder).glob("*.json") for line in part.read_bytes().splitlines()]
+    (folder,) = map(Path, store.current().folders("cases_json"))
+    lines = [line for part in folder.glob("*.json") for line in part.read_bytes().splitlines()]
     assert_same_rows(map(json.loads, lines), expected)
     assert values(returned, "json_line") == sorted(line.decode() for line in lines)
     for row in returned:
