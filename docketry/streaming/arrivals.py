@@ -25,11 +25,13 @@ def first_sightings(stream: DataFrame, time: str, lateness: timedelta | None) ->
     before the shuffle. Each batch has its own ``current_timestamp``, so a row is new exactly when
     all its sightings bear the same one.
     """
+    # A watermark starts at 1970, so anything dated earlier would count as late from the outset.
+    dated = stream.withColumn("_time", F.greatest(time, F.timestamp_seconds(F.lit(1))))
     return (
-        with_lateness(stream, time, lateness)
+        with_lateness(dated, "_time", lateness)
         .withColumn("_batch", F.current_timestamp())
-        .groupBy(*stream.columns)
+        .groupBy(*dated.columns)
         .agg((F.min("_batch") == F.max("_batch")).alias("_is_new"))
         .where("_is_new")
-        .drop("_is_new")
+        .select(*stream.columns)
     )

@@ -13,6 +13,7 @@ from docketry import domain
 from tests.support import Record, at
 
 _CASE_IDS = [-7, 0, *range(1, 110), 9_000_000, 2**31 + 1, 2**53 + 1]
+_IDLE_IDS = range(70, 110)
 _STRAY_IDS = [-1, 500, *(2**53 + step for step in range(2, 9))]
 _REQUEST_IDS = [-3, *range(1, 500), 2**53 + 1, 2**53 + 2]
 
@@ -80,6 +81,11 @@ class _Maker(random.Random):
         days = self.one_of(-400, -200, -92, -90, -57, -30, -14, -7, -7, -1, 0, 1, 2)
         return at(days=days, seconds=self.one_of(0, 0, 0, 1, 43_200), microseconds=self.nudge())
 
+    def activity(self, case_id: int) -> datetime:
+        """A time of work on a case. Some cases have seen none for about a month."""
+        month_ago = at(days=-30, microseconds=self.nudge())
+        return min(self.day(), month_ago) if case_id in _IDLE_IDS else self.day()
+
     def hour(self) -> datetime:
         return at(hours=self.one_of(0, 1, 2, 10, 23, 24, 48), microseconds=self.nudge())
 
@@ -101,7 +107,7 @@ class _Maker(random.Random):
             "assigned_officer": self.choice(_OFFICERS),
             "sla_due_date": self.one_of(None, self.day(), self.day(), self.day(), self.hour()),
             "created_at": self.day(),
-            "updated_at": self.day(),
+            "updated_at": self.activity(id),
             "closed_at": self.one_of(None, self.day()),
         }
 
@@ -110,12 +116,13 @@ class _Maker(random.Random):
         first, second = self.case_id(), self.case_id()
         citation = f"xCASE-{first:06d}, case-000002, CASE-0000031 CASE-{second:06d}"
         other = self.one_of(audit + "\n", " " + audit, "", 'a "b"\r\n\u2028\\ é', citation)
+        case_id = self.case_id()
         return {
             "id": id,
-            "case_id": self.case_id(),
+            "case_id": case_id,
             "author": self.one_of("Intake System", "Adjudication System", *_OFFICERS[:-1]),
             "body": self.one_of(audit, audit, other),
-            "created_at": self.day(),
+            "created_at": self.activity(case_id),
         }
 
     def staged_case(self, import_id: int) -> Record:

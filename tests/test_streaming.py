@@ -200,6 +200,13 @@ def test_only_requests_beyond_the_allowed_lateness_are_dropped(deliver):
     assert values(counters, "window_start", "ok") == [(at(minutes=55), 1), (at(minutes=60), 1)]
 
 
+def test_a_request_from_an_unset_clock_is_not_taken_for_late(deliver):
+    job = partial(count_requests, every=timedelta(minutes=1), lateness=timedelta(minutes=10))
+    epoch = NEW_YEAR.replace(year=1970)
+    counters = deliver(job, api_requests=[request(1, ts=epoch)]).table("counters")
+    assert values(counters, "window_start", "started") == [(epoch, 1)]
+
+
 def test_requests_are_tagged_with_the_settings_of_their_batch(spark, deliver):
     table = [setting("HIGH_CPU", True, 5)]
     scenarios = ScenarioCache(lambda: frame(spark, table, "control_settings"), timedelta(0))
