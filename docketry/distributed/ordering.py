@@ -18,8 +18,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, IntegralType, TimestampType
 
 from docketry.distributed.measures import LastKnown, Measure
+from docketry.distributed.ranges import Cut, nulls_first, with_cuts_passed
 from docketry.distributed.skew import HotKeys, probe
-from docketry.functions.columns import any_of, constant, evaluated_once
+from docketry.functions.columns import any_of
 
 
 @dataclass(frozen=True)
@@ -31,7 +32,7 @@ class Ordering:
 
     by: tuple[str, ...]
     within: tuple[str, ...]
-    cuts: tuple[tuple[int | None, ...], ...]
+    cuts: tuple[Cut, ...]
     hot: HotKeys
 
     @classmethod
@@ -42,7 +43,7 @@ class Ordering:
         use the ordering on whatever is derived from it.
         """
         probes = probe(rows, _sort_key(rows, by, within))
-        ordered = sorted(probes.keys, key=lambda key: [(part is not None, part) for part in key])
+        ordered = sorted(probes.keys, key=nulls_first)
         cuts = (
             cut
             for _, group in groupby(ordered, key=lambda key: key[0])
@@ -70,7 +71,7 @@ class Ordering:
         key = F.struct(*_sort_key(rows, self.by, self.within))
         if self.within:
             key = F.when(self.hot.is_hot(), key)
-        return _with_cut_count(rows, self.slice_column, key, self.cuts)
+        return with_cuts_passed(rows, self.slice_column, key, self.cuts)
 
     def scan(self, rows: DataFrame, **measures: Measure) -> DataFrame:
         """Add or replace a column for each measure."""
@@ -144,24 +145,3 @@ def _sort_key(rows: DataFrame, by: Sequence[str], within: Sequence[str]) -> list
         else:
             raise TypeError(f"cannot order by {name} of type {data_type.simpleString()}")
     return key
-
-
-def _with_cut_count(
-    rows: DataFrame, name: str, key: Column, cuts: Sequence[Sequence[int | None]]
-) -> DataFrame:
-    """Add how many of the sorted cuts are at or below ``key``; none are for a null key.
-
-    This is a binary search with one projection per step, which keeps it in generated code.
-    """
-    if not cuts:
-        return rows.withColumn(name, F.lit(0))
-
-    fields = [f"k{index}" for index in range(len(cuts[0]))]
-    key_type = f"struct<{', '.join(f'{field} bigint' for field in fields)}>"
-    found = F.col(name)
-    searched = rows.withColumns({"_key": key.cast(key_type), name: F.lit(0)})
-    for bit in reversed(range(len(cuts).bit_length())):
-        pivots = [dict(zip(fields, cut, strict=True)) for cut in cuts[(1 << bit) - 1 :: 2 << bit]]
-        passed = F.get(constant(pivots, f"array<{key_type}>"), found) <= F.col("_key")
-        searched = searched.withColumn(name, 2 * found + F.when(passed, 1).otherwise(0))
-    return searched.withColumn(name, evaluated_once(found)).drop("_key")

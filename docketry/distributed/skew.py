@@ -19,6 +19,9 @@ from docketry.session import materialize
 
 MAX_BROADCAST_BYTES = 32 * 1024 * 1024
 
+# A table of no more rows than this isn't worth dividing.
+TINY_TABLE = 2_000
+
 # A share is the amount of one key that a task should see. There are several for each shuffle
 # partition, so that hashing them to partitions evens out. The pairs are lower and upper limits.
 _SHARES_PER_PARTITION = 4
@@ -39,6 +42,8 @@ class Probes(NamedTuple):
 def probe(rows: DataFrame, integers: Sequence[Column]) -> Probes:
     """Sample integer columns: under a million values each, however large ``rows`` is."""
     total = rows.count()
+    if total <= TINY_TABLE:
+        return Probes([], per_share=1)
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     share_size = _clamp(total // (partitions * _SHARES_PER_PARTITION), *_ROWS_PER_SHARE)
     shares = _clamp(total // share_size, *_SHARES)

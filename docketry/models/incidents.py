@@ -48,14 +48,14 @@ def incident_root_causes(requests: DataFrame, calls: DataFrame, log: DataFrame)
     ``symptoms`` names what was wrong with the service itself, if anything, and ``failing_rate`` and
     ``slow_rate`` are the shares of its observations that were. ``blame`` is its share of the
     ``evidence``. ``hurt_requests`` counts the requests that failed or were slow during the
-    incident. ``log`` holds parsed lines.
+    incident, and ``load_factor`` is its traffic over the usual. ``log`` holds parsed lines.
     """
     tallies = materialize(_with_normal_rate(_tally(_observations(requests, calls, log))))
     incident = ["started_at", "ended_at"]
     during = (
         tallies.join(_incident_minutes(tallies), "minute")
         .groupBy(*incident, *_SIGNAL, "normal_rate")
-        .agg(F.sum("seen").alias("seen"), F.sum("bad").alias("bad"))
+        .agg(*(F.sum(name).alias(name) for name in ("seen", "bad", "usually_seen")))
     )
 
     normal = F.col("normal_rate")
@@ -66,18 +66,21 @@ def incident_root_causes(requests: DataFrame, calls: DataFrame, log: DataFrame)
         is_it = F.col("is_own") & (F.col("symptom") == symptom)
         return F.sum(F.when(is_it, F.col("bad"))) / F.sum(F.when(is_it, F.col("seen")))
 
+    by_clients = F.col("seen_in") == "requests"
     suspects = during.groupBy(*incident, "service").agg(
         non_empty(F.array_join(shown, " and ")).alias("symptoms"),
         own_rate("failing").alias("failing_rate"),
         own_rate("slow").alias("slow_rate"),
         or_default(F.sum(own), 0.0).alias("evidence"),
-        F.sum(F.when(F.col("seen_in") == "requests", F.col("bad"))).alias("hurt"),
+        F.sum(F.when(by_clients, F.col("bad"))).alias("hurt"),
+        F.max(F.when(by_clients, F.col("seen") / F.col("usually_seen"))).alias("load"),
     )
     same_incident = Window.partitionBy(*incident)
     blame = F.try_divide("evidence", F.sum("evidence").over(same_incident))
     return suspects.select(
         *incident,
         or_default(F.sum("hurt").over(same_incident), 0).alias("hurt_requests"),
+        F.max("load").over(same_incident).alias("load_factor"),
         F.row_number().over(same_incident.orderBy(F.desc("evidence"), "service")).alias("rank"),
         "service",
         "symptoms",
@@ -108,19 +111,16 @@ def _observations(requests: DataFrame, calls: DataFrame, log: DataFrame) -> Data
     answers = distinct_requests(requests, "ts", "flow", "status", "duration_ms")
     answers = answers.withColumn("service", gateway)
     downstream = calls_with_flow(requests, calls).withColumnRenamed("started_at", "ts")
-    own_time = attribute_time(requests, calls, min_duration_ms=0).withColumn("service", gateway)
-    # Where no required call failed, a failed answer is the gateway's own doing.
-    let_down = F.bool_or(F.col("is_required") & is_server_fault()).alias("let_down")
-    well_served = calls.groupBy("request_id").agg(let_down).where(~F.col("let_down"))
-    own_answers = answers.join(well_served, "request_id", "left_semi")
+    traces = attribute_time(requests, calls, min_duration_ms=0).withColumn("service", gateway)
 
-    fault, ms, unknown = is_server_fault(), measured_duration(), F.lit(None)
+    fault, ms = is_server_fault(), measured_duration()
+    # Where no required call failed, a failed answer is the gateway's own doing.
+    own_fault = F.when(~F.col("let_down"), fault)
     sources = (
         observe(answers, "requests", False, fault, ms),
         observe(downstream, "calls", True, fault, ms),
-        observe(own_time, "traces", True, unknown, F.col("gateway_ms")),
-        observe(own_answers, "traces", True, fault, unknown),
-        observe(log.where("parsed"), "logs", F.col("service") != gateway, fault, unknown),
+        observe(traces, "traces", True, own_fault, F.col("gateway_ms")),
+        observe(log.where("parsed"), "logs", F.col("service") != gateway, fault, F.lit(None)),
     )
     everything = reduce(DataFrame.unionByName, sources)
     return materialize(everything.groupBy(*everything.columns).count())
@@ -154,7 +154,7 @@ def _tally(observations: DataFrame) -> DataFrame:
 
 
 def _with_normal_rate(tallies: DataFrame) -> DataFrame:
-    """Add each signal's rate over the minutes that don't stand out from its overall rate.
+    """Add each signal's usual volume, and its rate over the minutes that don't stand out.
 
     A signal has one row per minute of the calendar, however much traffic there is.
     """
@@ -165,8 +165,12 @@ def _with_normal_rate(tallies: DataFrame) -> DataFrame:
         return (bad + 1) / (seen + 2)
 
     stands_out = _evidence(F.col("overall")) >= _LEAST_EVIDENCE / 4
-    overall = tallies.withColumn("overall", pooled(F.lit(True)))
-    return overall.withColumn("normal_rate", pooled(~stands_out)).drop("overall")
+    return (
+        tallies.withColumn("overall", pooled(F.lit(True)))
+        .withColumn("normal_rate", pooled(~stands_out))
+        .withColumn("usually_seen", F.avg("seen").over(same_signal))
+        .drop("overall")
+    )
 
 
 def _incident_minutes(tallies: DataFrame) -> DataFrame:

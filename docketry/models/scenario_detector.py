@@ -11,7 +11,7 @@ from docketry.functions.columns import fan_out, or_default, record
 from docketry.functions.requests import is_server_fault, measured_duration
 from docketry.functions.times import MINUTE, floor_time, instant, shifted
 from docketry.models.linear import TEST, TRAIN, fit_probability
-from docketry.operators.settings import settings_as_of
+from docketry.operators.settings import SWITCH, settings_as_of
 from docketry.operators.traffic import distinct_requests
 from docketry.session import materialize, run_together
 
@@ -37,8 +37,8 @@ def detect_scenarios(
     """
     split = F.when(F.col("ts") < instant(train_until), TRAIN).otherwise(TEST)
     signals = materialize(_signals_per_minute(requests))
-    keyed = signals.withColumns({"key": F.unix_micros("ts"), "split": split})
-    minutes = materialize(settings_as_of(keyed, settings, patches, domain.SCENARIO_PREFIXES, "key"))
+    labelled = settings_as_of(signals, settings, patches, domain.SCENARIO_PREFIXES, [SWITCH])
+    minutes = materialize(labelled.withColumn("split", split))
     training = minutes.where(F.col("split") == TRAIN)
 
     # A family without requests in some minute is taken to have behaved as usual.

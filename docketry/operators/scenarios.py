@@ -1,5 +1,6 @@
 """How the traffic responds to the fault scenarios and to its own target rate."""
 
+from collections.abc import Collection
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
@@ -8,10 +9,11 @@ from pyspark.sql import functions as F
 from docketry import domain
 from docketry.distributed.measures import Following, Previous, RunningSum
 from docketry.distributed.ordering import Ordering
+from docketry.distributed.timeline import snap_back
 from docketry.functions.columns import fan_out, or_default, record
 from docketry.functions.requests import is_ok, measured_duration
-from docketry.functions.times import HOUR, MINUTE, SECOND, floor_time, to_micros, wide
-from docketry.operators.settings import setting_changes, settings_as_of
+from docketry.functions.times import HOUR, MINUTE, SECOND, floor_time, shifted, to_micros, wide
+from docketry.operators.settings import LEVEL, SWITCH, field_values, settings_as_of
 from docketry.operators.traffic import distinct_requests
 from docketry.session import materialize
 
@@ -19,12 +21,16 @@ _NEVER = 2**63 - 1
 
 
 def tag_requests(
-    requests: DataFrame, settings: DataFrame, patches: DataFrame, *columns: str
+    requests: DataFrame,
+    settings: DataFrame,
+    patches: DataFrame,
+    *columns: str,
+    fields: Collection[str] = (SWITCH, LEVEL),
 ) -> DataFrame:
     """Each request once, with ``columns`` and the state of every scenario when it started."""
     facts = distinct_requests(requests, "ts", *columns)
     return settings_as_of(
-        facts, settings, patches, domain.SCENARIO_PREFIXES, key="request_id", like=requests
+        facts, settings, patches, domain.SCENARIO_PREFIXES, fields, key="request_id", like=requests
     )
 
 
@@ -34,7 +40,7 @@ def scenario_impact(requests: DataFrame, settings: DataFrame, patches: DataFrame
     tallies = _tallies()
     per_scenario = (record(setting=name, enabled=F.col(on)) for name, on in switches.items())
     return (
-        tag_requests(requests, settings, patches, "flow", "status", "duration_ms")
+        tag_requests(requests, settings, patches, "flow", "status", "duration_ms", fields=[SWITCH])
         .groupBy("flow", *switches.values())
         .agg(*(F.sum(value).alias(name) for name, value in tallies.items()))
         .select(fan_out(*per_scenario), "flow", *tallies)
@@ -50,11 +56,12 @@ def scenario_impact(requests: DataFrame, settings: DataFrame, patches: DataFrame
 
 def episodes(settings: DataFrame, patches: DataFrame) -> DataFrame:
     """Each stretch from a patch that turns a scenario on to the next that turns it off, if any."""
+    # Of several patches at one instant, only the last takes effect.
+    is_on = F.max_by(F.col("value") == 1, or_default("seq", 0))
     switches = materialize(
-        setting_changes(settings, patches, domain.SCENARIOS)
-        .where(F.isnotnull("enabled"))
+        field_values(settings, patches, domain.SCENARIOS, [SWITCH])
         .groupBy("setting", "ts")
-        .agg(F.max_by("enabled", or_default("seq", 0)).alias("enabled"))
+        .agg(is_on.alias("enabled"))
     )
     order = Ordering.fit(switches, by=["ts"], within=["setting"])
     compared = order.scan(order.sliced(switches), was_enabled=Previous("enabled"))
@@ -72,25 +79,26 @@ def compare_episodes(requests: DataFrame, stretches: DataFrame, lead_in: timedel
     Running totals of all requests are read off at the edges of each stretch and subtracted, so a
     request is handled once however many stretches overlap it.
     """
-    start = F.unix_micros("started_at")
+    never = F.timestamp_micros(F.lit(_NEVER))
     edges = materialize(stretches).select(
         "*",
         fan_out(
-            record(at=start - to_micros(lead_in), before=-1, during=0),
-            record(at=start, before=1, during=-1),
-            record(at=or_default(F.unix_micros("ended_at"), _NEVER), before=0, during=1),
+            record(ts=shifted("started_at", -to_micros(lead_in)), before=-1, during=0),
+            record(ts=F.col("started_at"), before=1, during=-1),
+            record(ts=F.coalesce("ended_at", never), before=0, during=1),
         ),
     )
-
-    def timeline(rows: DataFrame) -> DataFrame:
-        timed = rows.withColumn("at", F.unix_micros("ts"))
-        return timed.unionByName(edges, allowMissingColumns=True)
-
-    # An edge has no request_id, so it comes before the requests of the same instant.
     tallies = _tallies()
-    counted = distinct_requests(requests, "ts", "status", "duration_ms").withColumns(tallies)
-    totals = Ordering.fit(timeline(requests), by=["at", "request_id"]).scan(
-        timeline(counted), **{name: RunningSum(name) for name in tallies}
+    timeline = materialize(
+        distinct_requests(snap_back(requests, edges), "ts", "status", "duration_ms")
+        .groupBy("ts")
+        .agg(*(F.sum(value).alias(name) for name, value in tallies.items()))
+        .unionByName(edges, allowMissingColumns=True)
+        .withColumn("is_traffic", F.isnull("setting"))
+    )
+    # False sorts first, so an edge comes before the requests of the same instant.
+    totals = Ordering.fit(timeline, by=["ts", "is_traffic"]).scan(
+        timeline, **{name: RunningSum(name) for name in tallies}
     )
 
     def figures(side: str) -> list[Column]:
@@ -101,7 +109,7 @@ def compare_episodes(requests: DataFrame, stretches: DataFrame, lead_in: timedel
             _mean(net["total_ms"], net["timed"]).alias(f"{side}_mean_ms"),
         ]
 
-    at_edges = totals.where(F.isnotnull("setting"))
+    at_edges = totals.where(~F.col("is_traffic"))
     return at_edges.groupBy(*stretches.columns).agg(*figures("during"), *figures("before"))
 
 
@@ -116,12 +124,11 @@ def rate_vs_target(requests: DataFrame, settings: DataFrame, patches: DataFrame)
         .agg(F.map_from_entries(F.collect_list(F.struct(minute, "count"))).alias("counts"))
         .withColumn("minute", F.explode(F.sequence(hour, hour + HOUR - 1, F.lit(MINUTE))))
         .select(
-            minute,
             F.timestamp_micros(minute).alias("ts"),
             or_default(F.col("counts")[minute], 0).alias("requests"),
         )
     )
-    tagged = settings_as_of(minutes, settings, patches, {domain.LOAD_SETTING: "load"}, "minute")
+    tagged = settings_as_of(minutes, settings, patches, {domain.LOAD_SETTING: "load"})
     return tagged.select(
         F.col("ts").alias("window_start"),
         "requests",

@@ -9,10 +9,15 @@ from docketry import domain
 from docketry.distributed.measures import Following, LastKnown, RowNumber
 from docketry.distributed.ordering import Ordering
 from docketry.distributed.skew import HotKeys
-from docketry.functions.columns import constant_rows, fan_out, record, translate
+from docketry.distributed.timeline import values_as_of
+from docketry.functions.columns import constant_rows, fan_out, or_default, record, translate
 from docketry.functions.payloads import json_boolean, json_level, with_json_object
 from docketry.sources.schemas import SETTING_COLUMNS
 
+# The two fields of a setting, as they end the names of columns.
+SWITCH, LEVEL = "on", "level"
+_FIELD_TYPES = {SWITCH: "boolean", LEVEL: "bigint"}
+
 _PATCH_ORDER = ("ts", "seq")
 
 
@@ -119,17 +124,25 @@ def setting_history(settings: DataFrame, patches: DataFrame) -> DataFrame:
     )
 
 
-def setting_changes(settings: DataFrame, patches: DataFrame, names: Collection[str]) -> DataFrame:
-    """Whatever sets a field of the named settings: stored rows, without a ``ts``, and patches."""
+def field_values(
+    settings: DataFrame, patches: DataFrame, names: Collection[str], fields: Collection[str]
+) -> DataFrame:
+    """Every ``value``, as a bigint, that one of the ``fields`` of a named setting is given.
+
+    The stored values have no ``ts``, and so come before those of the patches.
+    """
     is_named = F.col("setting").isin(*names)
     stored = settings.where(is_named).select("setting", "enabled", "intensity")
-    # The settings table has one row per name at most.
-    accepted = (
+    sources = {SWITCH: F.col("enabled").cast("bigint"), LEVEL: F.col("intensity")}
+    per_field = fan_out(*(record(field=field, value=sources[field]) for field in fields))
+    return (
         parse_patches(patches.where(is_named).distinct())
-        .where(_sets_something())
+        # The settings table has one row per name at most.
         .join(F.broadcast(stored), "setting", "left_semi")
+        .unionByName(stored, allowMissingColumns=True)
+        .select("setting", *_PATCH_ORDER, per_field)
+        .where(F.isnotnull("value"))
     )
-    return accepted.drop("payload").unionByName(stored, allowMissingColumns=True)
 
 
 def settings_as_of(
@@ -137,37 +150,20 @@ def settings_as_of(
     settings: DataFrame,
     patches: DataFrame,
     prefixes: Mapping[str, str],
-    key: str,
+    fields: Collection[str] = (SWITCH, LEVEL),
+    key: str = "ts",
     like: DataFrame | None = None,
 ) -> DataFrame:
-    """Add ``<prefix>_on`` and ``<prefix>_level`` for each named setting at each fact's ``ts``.
+    """Add the column ``<prefix>_<field>`` for each named setting, as of each fact's ``ts``.
 
-    A patch counts from its own instant on. A setting that the table lacks is off at level 0. Facts
-    and changes are merged into one timeline, so neither side has to be small. The integer column
-    ``key`` spreads out facts with the same time. ``like`` is a table that is cheaper to read than
-    ``facts`` and has the same times and keys.
+    A patch counts from its own instant on. A setting that the table lacks is off at level 0. See
+    ``values_as_of`` for ``key`` and ``like``.
     """
-
-    def timeline(fact_rows: DataFrame, change_rows: DataFrame, *values: Column) -> DataFrame:
-        changes = change_rows.select(
-            "ts", F.lit(False).alias("_is_fact"), F.col("seq").alias("_tie"), *values
-        )
-        placed = fact_rows.withColumns({"_is_fact": F.lit(True), "_tie": F.col(key)})
-        return placed.unionByName(changes, allowMissingColumns=True)
-
-    values, defaults = [], {}
-    for name, prefix in prefixes.items():
-        is_it = F.col("setting") == name
-        values.append(F.when(is_it, F.col("enabled")).alias(f"{prefix}_on"))
-        values.append(F.when(is_it, F.col("intensity")).alias(f"{prefix}_level"))
-        defaults |= {f"{prefix}_on": False, f"{prefix}_level": 0}
-
-    outline = timeline(facts if like is None else like, patches)
-    tagged = Ordering.fit(outline, by=["ts", "_is_fact", "_tie"]).scan(
-        timeline(facts, setting_changes(settings, patches, prefixes), *values),
-        **{name: LastKnown(name) for name in defaults},
-    )
-    return tagged.where("_is_fact").select(*facts.columns, *defaults).fillna(defaults)
+    column_name = F.concat_ws("_", translate("setting", prefixes), "field")
+    updates = field_values(settings, patches, prefixes, fields).withColumn("field", column_name)
+    types = {f"{p}_{field}": _FIELD_TYPES[field] for p in prefixes.values() for field in fields}
+    tagged = values_as_of(facts, updates, list(types), key, like)
+    return tagged.withColumns({name: or_default(name, 0).cast(types[name]) for name in types})
 
 
 def _sets_something() -> Column:

@@ -8,7 +8,7 @@ from docketry.distributed.measures import EarlierMax
 from docketry.distributed.ordering import Ordering
 from docketry.distributed.skew import HotKeys
 from docketry.functions.columns import is_true
-from docketry.functions.requests import end_time, is_ok, measured_duration
+from docketry.functions.requests import end_time, is_ok, is_server_fault, measured_duration
 from docketry.functions.times import MILLISECOND, floor_div, micros_between
 
 _BAD_GATEWAY = 502
@@ -71,13 +71,18 @@ def attribute_time(requests: DataFrame, calls: DataFrame, min_duration_ms: int)
     """Split the duration of each traced request into waiting for calls and the gateway's own time.
 
     Calls are cut to the request's span, and overlapping ones count once. The ``culprit`` is the
-    gateway if it took longer than it waited, or else the service of the longest call.
+    gateway if it took longer than it waited, or else the service of the longest call. ``let_down``
+    tells whether a required call met with a server fault.
     """
-    slow = _one_per_request(
-        requests.where(F.col("duration_ms") >= min_duration_ms), "ts", "flow", "duration_ms"
-    )
+    long_enough = requests.where(F.col("duration_ms") >= min_duration_ms)
+    slow = _one_per_request(long_enough, "ts", "flow", "status", "duration_ms")
     spans = calls.select(
-        "request_id", "pos", "service", "started_at", end_time("started_at").alias("ended_at")
+        "request_id",
+        "pos",
+        "service",
+        "started_at",
+        end_time("started_at").alias("ended_at"),
+        (F.col("is_required") & is_server_fault()).alias("let_down"),
     ).distinct()
     order = Ordering.fit(calls, by=["started_at", "pos"], within=["request_id"])
     clipped = order.hot.join(spans, slow, "inner", "pos").withColumns(
@@ -94,6 +99,7 @@ def attribute_time(requests: DataFrame, calls: DataFrame, min_duration_ms: int)
         .agg(
             floor_div(F.sum(newly_covered), MILLISECOND).alias("waiting_ms"),
             F.min_by("service", F.struct(-covered, "pos")).alias("longest"),
+            F.bool_or("let_down").alias("let_down"),
         )
         .withColumns({"gateway_ms": own_time, "culprit": culprit})
         .drop("longest")

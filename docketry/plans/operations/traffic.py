@@ -61,4 +61,4 @@ def slow_request_attribution(
 ) -> DataFrame:
     """Where the time of each slow traced request went: to a service, or to the gateway."""
     requests, calls = read_tables(spark, data_dir, *_TRACES)
-    return tracing.attribute_time(requests, calls, min_duration_ms).drop("ts")
+    return tracing.attribute_time(requests, calls, min_duration_ms).drop("ts", "status", "let_down")

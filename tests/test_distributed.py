@@ -92,6 +92,12 @@ def test_slices_do_not_depend_on_partitioning(events):
     assert_same_rows(order.sliced(events.repartition(5)), order.sliced(events.coalesce(1)))
 
 
+def test_a_tiny_table_is_left_whole(events, monkeypatch):
+    monkeypatch.setattr(skew, "TINY_TABLE", SIZE)
+    assert Ordering.fit(events, ["id"]).slice_count == 1
+    assert not HotKeys.find(events, "key").shares
+
+
 def test_text_cannot_be_an_order_column(events):
     with pytest.raises(TypeError, match="cannot order by key"):
         Ordering.fit(events, ["key"])
