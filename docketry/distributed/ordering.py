@@ -133,15 +133,17 @@ class Ordering:
         return scanned.join(F.broadcast(carries), [*same_group, same_slice], "left")
 
 
+def as_bigint(rows: DataFrame, name: str) -> Column:
+    """An integer, boolean or timestamp column as a bigint that sorts the same way."""
+    data_type = rows.schema[name].dataType
+    if isinstance(data_type, TimestampType):
+        return F.unix_micros(name)
+    if isinstance(data_type, IntegralType | BooleanType):
+        return F.col(name).cast("bigint")
+    raise TypeError(f"cannot order by {name} of type {data_type.simpleString()}")
+
+
 def _sort_key(rows: DataFrame, by: Sequence[str], within: Sequence[str]) -> list[Column]:
-    """The group's hash and then the order columns, all as bigints."""
-    key = [F.xxhash64(*within) if within else F.lit(0).cast("bigint")]
-    for name in by:
-        data_type = rows.schema[name].dataType
-        if isinstance(data_type, TimestampType):
-            key.append(F.unix_micros(name))
-        elif isinstance(data_type, IntegralType | BooleanType):
-            key.append(F.col(name).cast("bigint"))
-        else:
-            raise TypeError(f"cannot order by {name} of type {data_type.simpleString()}")
-    return key
+    """The group's hash and then the order columns, so that a cut is small whatever the key."""
+    group = F.xxhash64(*within) if within else F.lit(0)
+    return [group, *(as_bigint(rows, name) for name in by)]

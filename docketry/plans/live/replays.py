@@ -21,10 +21,7 @@ from docketry.streaming.sink import Sink, standing_alerts
 
 _BATCHES = 3
 _COMMANDS = {"case_commands": "seq"}
-
-# Requests are replayed by start time, so none is late and any lateness drops nothing.
 _REQUESTS = {"api_requests": "ts"}
-_LATENESS_SECONDS = 600
 
 
 def stream_case_state(
@@ -89,9 +86,12 @@ def stream_request_counters(
     progress_dir: str | None = None,
     batches: int = _BATCHES,
     every_seconds: int = 15,
-    lateness_seconds: int = _LATENESS_SECONDS,
+    lateness_seconds: int = 600,
 ) -> DataFrame:
-    """Stream the requests into counts of starts and completions per window and flow."""
+    """Stream the requests into counts of starts and completions per window and flow.
+
+    They are replayed by start time, so none is dropped, whatever lateness is allowed.
+    """
     every, lateness = timedelta(seconds=every_seconds), timedelta(seconds=lateness_seconds)
     job = partial(traffic.count_requests, every=every, lateness=lateness)
     return _run(spark, data_dir, _REQUESTS, job, store_dir, progress_dir, batches).table("counters")
@@ -103,12 +103,10 @@ def stream_enrich_settings(
     store_dir: str | None = None,
     progress_dir: str | None = None,
     batches: int = _BATCHES,
-    lateness_seconds: int = _LATENESS_SECONDS,
 ) -> DataFrame:
     """Stream the requests, tagging each with the fault scenarios as they are last reloaded."""
     scenarios = settings.ScenarioCache(partial(read_table, spark, data_dir, "control_settings"))
-    lateness = timedelta(seconds=lateness_seconds)
-    job = partial(settings.tag_with_scenarios, scenarios=scenarios, lateness=lateness)
+    job = partial(settings.tag_with_scenarios, scenarios=scenarios)
     return _run(spark, data_dir, _REQUESTS, job, store_dir, progress_dir, batches).table("tagged")
 
 

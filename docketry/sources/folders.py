@@ -43,6 +43,9 @@ class FileSystem:
             stream.write(text.encode())
         self.rename(draft, path)
 
+    def size(self, path: str) -> int:
+        return self._files.getContentSummary(self._path(path)).getLength()
+
     def fingerprint(self, path: str) -> str:
         """Text that changes when the file or folder is rewritten or added to."""
         content = self._files.getContentSummary(self._path(path))

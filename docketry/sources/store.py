@@ -21,7 +21,7 @@ from docketry.functions.columns import constant_rows
 from docketry.session import run_together
 from docketry.sources.folders import FileSystem
 
-# A table that gathers more parts than this is rewritten as one.
+# A table that gathers more parts than this has them merged.
 MAX_PARTS = 32
 
 _FORMAT_OPTIONS = {
@@ -182,9 +182,14 @@ class Store:
         else:
             layout = stored or fresh
         layout = self._add_part(layout, change.rows, part)
-        if len(layout.parts) > MAX_PARTS:
-            layout = self._add_part(replace(layout, parts=()), self.read(layout), f"{part}-merged")
-        return layout
+        return self._compact(layout, f"{part}-merged") if len(layout.parts) > MAX_PARTS else layout
+
+    def _compact(self, layout: Layout, part: str) -> Layout:
+        """Merge the parts, but leave the oldest alone for as long as it outweighs all the rest."""
+        oldest, *newer = (self._files.size(f"{self.root}/{name}") for name in layout.parts)
+        kept = 1 if oldest > sum(newer) else 0
+        merged = self.read(replace(layout, parts=layout.parts[kept:]))
+        return self._add_part(replace(layout, parts=layout.parts[:kept]), merged, part)
 
     def _add_part(self, layout: Layout, rows: DataFrame, part: str) -> Layout:
         writer = rows.write.format(layout.format).options(**_FORMAT_OPTIONS[layout.format])
@@ -198,7 +203,7 @@ def _merge(parts: Sequence[DataFrame], key: Sequence[str]) -> DataFrame:
     if not key or not newer:
         return reduce(DataFrame.unionByName, parts)
 
-    # The oldest part is by far the largest, so it is filtered rather than aggregated.
+    # The oldest part is usually by far the largest, so it is filtered rather than aggregated.
     changes = reduce(
         DataFrame.unionByName,
         (part.withColumn("_part", F.lit(index)) for index, part in enumerate(newer)),

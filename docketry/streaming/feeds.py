@@ -7,8 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from docketry.distributed.ordering import Ordering
-from docketry.functions.times import floor_div
+from docketry.distributed.ordering import as_bigint
 from docketry.sources.folders import FileSystem
 from docketry.sources.schemas import schema_of
 from docketry.sources.tables import read_table
@@ -45,30 +44,15 @@ def replay(
     """
     if batches < 1:
         raise ValueError("batches must be at least 1")
-    files = FileSystem(spark, work_dir)
-    for table, column in order_columns.items():
-        files.make_folder(f"{work_dir}/arrived/{table}")
-        waiting = f"{work_dir}/waiting/{table}"
-        if not files.exists(waiting):
-            draft = f"{waiting}-{uuid.uuid4().hex}"
-            deliveries = _with_delivery(read_table(spark, data_dir, table), column, batches)
-            deliveries.write.partitionBy("delivery").parquet(draft)
-            files.rename(draft, waiting)
-
-    def catch_up() -> None:
-        streams = (watch(spark, f"{work_dir}/arrived/{table}", table) for table in order_columns)
-        job(*streams).awaitTermination()
-
-    left = {
-        table: {name for name in files.names(f"{work_dir}/waiting/{table}") if "=" in name}
-        for table in order_columns
-    }
-    if not any(left.values()):
-        catch_up()
-    for name in sorted(set().union(*left.values()), key=lambda name: int(name.split("=")[1])):
-        for table in (table for table, names in left.items() if name in names):
-            files.rename(f"{work_dir}/waiting/{table}/{name}", f"{work_dir}/arrived/{table}/{name}")
-        catch_up()
+    feeds = [_Feed(spark, work_dir, table) for table in order_columns]
+    for feed in feeds:
+        feed.stage(read_table(spark, data_dir, feed.table), order_columns[feed.table], batches)
+
+    # With nothing left to deliver, the last delivery may still be unfinished.
+    for number in sorted({number for feed in feeds for number in feed.waiting()}) or [None]:
+        for feed in feeds:
+            feed.deliver(number)
+        job(*(watch(spark, feed.inbox, feed.table) for feed in feeds)).awaitTermination()
 
 
 def replay_settings(spark: SparkSession, tables: Iterable[DataFrame]) -> dict[str, str]:
@@ -88,7 +72,32 @@ def replay_settings(spark: SparkSession, tables: Iterable[DataFrame]) -> dict[st
     }
 
 
-def _with_delivery(rows: DataFrame, column: str, batches: int) -> DataFrame:
-    order = Ordering.fit(rows, by=[column])
-    delivery = floor_div(F.col(order.slice_column) * batches, order.slice_count)
-    return order.sliced(rows).select(*rows.columns, delivery.alias("delivery"))
+class _Feed:
+    """A table cut into deliveries, each a folder that waits until it is moved to the inbox."""
+
+    def __init__(self, spark: SparkSession, work_dir: str, table: str):
+        self.table = table
+        self.inbox = f"{work_dir}/arrived/{table}"
+        self._staged = f"{work_dir}/waiting/{table}"
+        self._files = FileSystem(spark, work_dir)
+
+    def stage(self, rows: DataFrame, column: str, batches: int) -> None:
+        """Write the deliveries, unless an earlier run has."""
+        self._files.make_folder(self.inbox)
+        if self._files.exists(self._staged):
+            return
+        position = as_bigint(rows, column)
+        shares = [number / batches for number in range(1, batches + 1)]
+        (ends,) = rows.agg(F.approx_percentile(position, shares, 100)).first()
+        delivery = sum(((position > end).cast("int") for end in (ends or [])[:-1]), F.lit(0))
+        draft = f"{self._staged}-{uuid.uuid4().hex}"
+        rows.withColumn("delivery", delivery).write.parquet(draft, partitionBy="delivery")
+        self._files.rename(draft, self._staged)
+
+    def waiting(self) -> list[int]:
+        names = self._files.names(self._staged)
+        return [int(name.removeprefix("delivery=")) for name in names if "=" in name]
+
+    def deliver(self, number: int | None) -> None:
+        if number in self.waiting():
+            self._files.rename(f"{self._staged}/delivery={number}", f"{self.inbox}/{number}")

@@ -14,7 +14,6 @@ from docketry import domain
 from docketry.operators.settings import latest_changes, parse_patches, with_changes
 from docketry.session import materialize
 from docketry.sources.store import Append, Empty, Replace, Upsert, Version
-from docketry.streaming.arrivals import first_sightings
 from docketry.streaming.sink import Sink, Update
 
 logger = logging.getLogger(__name__)
@@ -64,17 +63,21 @@ class ScenarioCache:
             self._states = {row.setting: (row.enabled, row.intensity) for row in rows}
 
 
-def tag_with_scenarios(
-    requests: DataFrame, scenarios: ScenarioCache, lateness: timedelta | None, sink: Sink
-) -> StreamingQuery:
-    """Append each request once to the table ``tagged``, with the scenarios as last loaded."""
-    unique = first_sightings(requests.select("request_id", "ts", "flow"), "ts", lateness)
+def tag_with_scenarios(requests: DataFrame, scenarios: ScenarioCache, sink: Sink) -> StreamingQuery:
+    """Append each request once to the table ``tagged``, with the scenarios as last loaded.
 
-    def tag(batch: DataFrame, _: Version) -> Update:
-        return Update({"tagged": Append(batch.withColumns(scenarios.columns()))})
+    The table itself tells which requests have been seen, so the stream keeps no state and no copy
+    is ever too late. Only the stretch of it that has the batch's ids and times is read.
+    """
+
+    def tag(batch: DataFrame, version: Version) -> Update:
+        seen = version.table("tagged").where(_within_range_of(batch))
+        new = batch.dropDuplicates(["request_id"]).join(seen, "request_id", "left_anti")
+        return Update({"tagged": Append(new.withColumns(scenarios.columns()))})
 
-    sink.begin_with({"tagged": Empty(unique.withColumns(scenarios.columns()).schema)})
-    return sink.start(unique, tag)
+    starts = requests.select("request_id", "ts", "flow")
+    sink.begin_with({"tagged": Empty(starts.withColumns(scenarios.columns()).schema)})
+    return sink.start(starts, tag)
 
 
 def keep_current_settings(patches: DataFrame, settings: DataFrame, sink: Sink) -> StreamingQuery:
@@ -86,3 +89,12 @@ def keep_current_settings(patches: DataFrame, settings: DataFrame, sink: Sink) -
 
     sink.begin_with({"control_settings": Replace(settings)})
     return sink.start(latest_changes(parse_patches(patches)), merge)
+
+
+def _within_range_of(requests: DataFrame) -> Column:
+    """A condition that every copy of these requests meets, and by which files can be skipped."""
+    keys = (F.col("request_id"), F.unix_micros("ts"))
+    ends = requests.agg(*(end(key) for key in keys for end in (F.min, F.max))).first()
+    first_id, last_id, earliest, latest = (F.lit(end).cast("bigint") for end in ends)
+    in_time = F.col("ts").between(F.timestamp_micros(earliest), F.timestamp_micros(latest))
+    return F.col("request_id").between(first_id, last_id) & in_time

@@ -97,6 +97,16 @@ def test_many_parts_are_merged_into_one(store, pairs, monkeypatch):
     assert values(version.table("log"), "value") == [0, 0, 1, 1, 2, 2, 3, 3]
 
 
+def test_small_changes_are_merged_without_rewriting_a_large_table(store, pairs, monkeypatch):
+    monkeypatch.setattr(store_module, "MAX_PARTS", 2)
+    bulk = pairs(**{f"key{index}": 0 for index in range(5_000)})
+    (bulk_folder,) = store.publish({"state": Replace(bulk)}).folders("state")
+    for step in (1, 2):
+        version = store.publish({"state": Upsert(pairs(key7=step, **{f"new{step}": 9}), ["key"])})
+    assert version.folders("state")[:-1] == [bulk_folder]
+    assert values(version.table("state"), "value") == [0] * 4_999 + [2, 9, 9]
+
+
 def test_stored_cases_keep_every_value_whatever_their_status(spark, store, awkward_dir):
     cases = read_table(spark, awkward_dir, "cases")
     version = store.publish({"cases": replace_cases(cases)})

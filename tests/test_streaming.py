@@ -8,6 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from docketry.distributed import skew
 from docketry.plans import catalog
 from docketry.plans.live import replays
 from docketry.plans.writes.commands import SNAPSHOT_AND_LOG
@@ -77,7 +78,7 @@ def shuffled_jobs(spark, data_dir):
             lambda version: version.table("counters"),
         ),
         "stream_enrich_settings": (
-            partial(tag_with_scenarios, scenarios=ScenarioCache(lambda: stored), lateness=None),
+            partial(tag_with_scenarios, scenarios=ScenarioCache(lambda: stored)),
             ["api_requests"],
             lambda version: version.table("tagged"),
         ),
@@ -102,6 +103,15 @@ def test_arrival_order_copies_and_restarts_make_no_difference(spark, awkward_dir
     assert_same_rows(result(version), run_sql(awkward_dir, catalog.expected_sql(name)))
 
 
+@pytest.mark.parametrize("batches", [1, 4])
+def test_even_a_tiny_table_is_replayed_in_the_batches_asked_for(
+    spark, awkward_dir, tmp_path, monkeypatch, batches
+):
+    monkeypatch.setattr(skew, "TINY_TABLE", 10_000)
+    replays.stream_current_settings(spark, awkward_dir, str(tmp_path), batches=batches)
+    assert len(Store(spark, str(tmp_path)).numbers()) == 1 + batches
+
+
 def stop_at_version(monkeypatch, number: int, published: bool) -> None:
     """Make the writer fail once at a version: just before publishing it, or just after."""
     publish = Store.publish
@@ -118,14 +128,15 @@ def stop_at_version(monkeypatch, number: int, published: bool) -> None:
 
 
 @pytest.mark.parametrize("published", [False, True])
-def test_an_appending_stream_neither_loses_nor_doubles_the_batch_it_stopped_in(
-    spark, awkward_dir, tmp_path, monkeypatch, published
+@pytest.mark.parametrize("name", ["stream_enrich_settings", "stream_request_counters"])
+def test_a_stream_that_adds_up_neither_loses_nor_doubles_the_batch_it_stopped_in(
+    spark, awkward_dir, tmp_path, monkeypatch, name, published
 ):
-    run = partial(replays.stream_enrich_settings, spark, awkward_dir, str(tmp_path), batches=2)
+    run = partial(catalog.jobs()[name], spark, awkward_dir, str(tmp_path), batches=2)
     stop_at_version(monkeypatch, 2, published)
     with pytest.raises(StreamingQueryException):
         run()
-    assert_same_rows(run(), run_sql(awkward_dir, catalog.expected_sql("stream_enrich_settings")))
+    assert_same_rows(run(), run_sql(awkward_dir, catalog.expected_sql(name)))
 
 
 def test_case_state_resumes_past_a_batch_that_was_published_but_not_recorded(
@@ -210,13 +221,28 @@ def test_a_request_from_an_unset_clock_is_not_taken_for_late(deliver):
 def test_requests_are_tagged_with_the_settings_of_their_batch(spark, deliver):
     table = [setting("HIGH_CPU", True, 5)]
     scenarios = ScenarioCache(lambda: frame(spark, table, "control_settings"), timedelta(0))
-    job = partial(tag_with_scenarios, scenarios=scenarios, lateness=None)
+    job = partial(tag_with_scenarios, scenarios=scenarios)
     deliver(job, api_requests=[request(1)])
     table[0] = setting("HIGH_CPU", False, 9)
     tagged = deliver(job, api_requests=[request(1), request(2)]).table("tagged")
     assert values(tagged, "request_id", "cpu_on", "cpu_level") == [(1, True, 5), (2, False, 9)]
 
 
+def test_a_running_stream_takes_a_burst_one_file_at_a_time(spark, tmp_path):
+    inbox = tmp_path / "inbox"
+    inbox.mkdir()
+    for id in (1, 2, 3):
+        rows = [request(id), request(1)]
+        pq.write_table(arrow_table(rows, "api_requests"), inbox / f"{id}.parquet")
+    sink = Sink(Store(spark, str(tmp_path / "store")), str(tmp_path / "progress"), "0 seconds")
+    requests = watch(spark, str(inbox), "api_requests", max_files_per_batch=1)
+    query = count_requests(requests, timedelta(minutes=1), None, sink)
+    query.processAllAvailable()
+    query.stop()
+    so_far = [values(sink.store.version(n).table("counters"), "ok") for n in sink.store.numbers()]
+    assert [len(so_far), so_far[0], so_far[-1]] == [4, [], [3]]
+
+
 def test_settings_are_reloaded_sparingly_and_outlast_failures(spark):
     levels = iter([None, 5, None, 8])
     now = 0.0
