@@ -1,12 +1,13 @@
 """Connected components by randomised contraction.
 
-In each pass every node merges into whichever of itself and its neighbours hashes lowest. That
-removes a constant share of the nodes whatever the graph's shape, so even a single long chain takes
-a logarithmic number of passes, each on a smaller graph than the last. See Bögeholz, Brand and
-Todor, "In-database connected component analysis" (ICDE 2020).
+In each pass every node points to the neighbour that hashes lowest, and merges into the lower of
+that neighbour and the one it points to in turn. That removes a constant share of the nodes whatever
+the graph's shape: a star goes in one pass, and even a single long chain takes a logarithmic number,
+each on a smaller graph than the last. The idea follows Bögeholz, Brand and Todor, "In-database
+connected component analysis" (ICDE 2020).
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from docketry.distributed.skew import HotKeys, fits_broadcast
@@ -26,7 +27,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     edges = materialize_as_table(_simple(links))
     passes: list[tuple[DataFrame, int]] = []
     while edge_count := edges.count():
-        merges = materialize(_choose_merges(edges, salt=len(passes)))
+        merges = materialize(_choose_merges(edges, edge_count, salt=len(passes)))
         passes.append((merges, edge_count))
         edges = materialize_as_table(_simple(_contract(edges, merges, edge_count)))
     if not passes:
@@ -52,17 +53,25 @@ def _simple(links: DataFrame) -> DataFrame:
     return links.where(F.col("a") != F.col("b")).select(*ends).distinct()
 
 
-def _choose_merges(edges: DataFrame, salt: int) -> DataFrame:
+def _choose_merges(edges: DataFrame, edge_count: int, salt: int) -> DataFrame:
+    """Each ``node`` with the one that it merges ``into``."""
+
+    def rank(node: str) -> Column:
+        return F.xxhash64(node, F.lit(salt))
+
     a, b = F.col("a"), F.col("b")
-    lower = F.when(F.xxhash64(a, F.lit(salt)) < F.xxhash64(b, F.lit(salt)), a).otherwise(b)
-    return (
-        edges.select(fan_out(record(node=a, into=lower), record(node=b, into=lower)))
+    pointers = materialize(
+        edges.select(fan_out(record(node=a, near=b), record(node=b, near=a)))
         .groupBy("node")
-        .agg(F.min_by("into", F.xxhash64("into", F.lit(salt))).alias("into"))
+        .agg(F.min_by("near", rank("near")).alias("near"))
     )
+    two_steps = _look_up(pointers, pointers.toDF("near", "far"), edge_count, spread_by="node")
+    lower = F.when(rank("near") < rank("far"), F.col("near")).otherwise(F.col("far"))
+    return two_steps.select("node", lower.alias("into"))
 
 
 def _contract(edges: DataFrame, merges: DataFrame, edge_count: int) -> DataFrame:
+    """The edges between the nodes that their ends merged into."""
     moved = edges
     for end, other in (("a", "b"), ("b", "a")):
         moved = _look_up(moved, merges.toDF(end, f"new_{end}"), edge_count, other, like=edges)

@@ -168,7 +168,8 @@ def test_components_of_a_long_chain_a_star_and_a_ring(spark):
 
 def test_components_of_a_graph_too_large_to_broadcast(spark, monkeypatch):
     monkeypatch.setattr(skew, "MAX_BROADCAST_BYTES", 400)
-    assert_components(spark, [(0, node) for node in range(1, 30)] + [(29, 40), (50, 51)])
+    star, tail = [(0, node) for node in range(1, 30)], [(node, node + 1) for node in range(29, 60)]
+    assert_components(spark, [*star, *tail, (70, 71)])
 
 
 def test_components_of_no_links(spark):
