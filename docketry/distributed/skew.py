@@ -47,7 +47,7 @@ def probe(rows: DataFrame, integers: Sequence[Column]) -> Probes:
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     share_size = _clamp(total // (partitions * _SHARES_PER_PARTITION), *_ROWS_PER_SHARE)
     shares = _clamp(total // share_size, *_SHARES)
-    fraction = min(1.0, shares * _PROBES_PER_SHARE / max(total, 1))
+    fraction = min(1.0, shares * _PROBES_PER_SHARE / total)
     keys = [tuple(row) for row in rows.sample(fraction, seed=0).select(*integers).collect()]
     return Probes(keys, max(2, len(keys) // shares))
 

@@ -23,7 +23,6 @@ QUEUE_RANKS = {"Urgent": 0, "High": 1, "Medium": 2, "Low": 3}
 CASE_NUMBER_PREFIX = "CASE-"
 DEFAULT_PAGE_SIZE = 25
 MAX_PAGE_SIZE = 100
-PAGE_NUMBER_PATTERN = "-?[0-9]{1,9}"
 
 # Names that stand in where no person is named.
 INTAKE_AUTHOR = "Intake System"

@@ -1,5 +1,6 @@
 """Backfill the notes that a case's current state implies."""
 
+from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -41,12 +42,14 @@ class _Kind(NamedTuple):
     created_at: Column
 
 
-def derive_notes(cases: DataFrame, seed: int) -> DataFrame:
-    """The ``intake``, ``outcome`` and ``pending`` notes, numbered from 1 by ``kind``, then case.
+def derive_notes(
+    cases: DataFrame, seed: int, only: Sequence[str] = ("intake", "outcome", "pending")
+) -> DataFrame:
+    """The notes of each ``kind`` in ``only``, numbered from 1 by kind and then by case.
 
     The cases are numbered before the notes are written, so no note text is shuffled.
     """
-    kinds = _kinds(seed)
+    kinds = {name: kind for name, kind in _kinds(seed).items() if name in only}
     ones = {name: kind.applies.cast("int") for name, kind in kinds.items()}
     counted = Ordering.fit(cases, by=["id"]).scan(
         cases,

@@ -22,6 +22,9 @@ QUEUE_ORDER = ("priority_rank", "due_rank", "id")
 
 _NO_DEADLINE = 2**63 - 1
 
+# Positions beyond this page would not fit a bigint.
+_LAST_PAGE = (2**63 - 1) // domain.MAX_PAGE_SIZE
+
 # A top-k holds every row up to the end of the page in each task; deeper pages are ranked instead.
 _DEEPEST_TOP_K = 1_000
 
@@ -47,7 +50,7 @@ class Page:
         """Apply the defaults and limits to what a caller asked for."""
         number = _whole_number(number, "page", default=1)
         size = _whole_number(size, "page size", default=domain.DEFAULT_PAGE_SIZE)
-        return cls(max(1, number), min(domain.MAX_PAGE_SIZE, max(1, size)))
+        return cls(min(_LAST_PAGE, max(1, number)), min(domain.MAX_PAGE_SIZE, max(1, size)))
 
     @property
     def offset(self) -> int:
@@ -111,38 +114,29 @@ def triage_order(cases: DataFrame, page_size: int = domain.DEFAULT_PAGE_SIZE) ->
     return ranked.withColumn("page", page).drop("due_rank")
 
 
-def queue_page(cases: DataFrame, wanted: QueueFilter, as_of: datetime, page: Page) -> DataFrame:
-    """One page of the matches, each with its ``position``, its breach flag and the ``total``."""
+def queue_document(cases: DataFrame, wanted: QueueFilter, as_of: datetime, page: Page) -> DataFrame:
+    """One page as the single record that a front end asks for: its ``items`` and the ``total``."""
     matches = filter_queue(cases, wanted, as_of)
-    last = page.offset + page.size
-    if last <= _DEEPEST_TOP_K:
-        first_rows = with_queue_key(matches).orderBy(*QUEUE_ORDER).limit(last)
-        position = F.row_number().over(Window.orderBy(*QUEUE_ORDER)).cast("bigint")
-        ranked = first_rows.withColumn("position", position)
+    if page.offset + page.size <= _DEEPEST_TOP_K:
+        shown = with_queue_key(matches).orderBy(*QUEUE_ORDER).offset(page.offset).limit(page.size)
     else:
-        ranked = triage_order(matches)
-    return ranked.where(F.col("position").between(page.offset + 1, last)).select(
-        "position",
-        *CASE_COLUMNS,
-        sla_breached(as_of).alias("sla_breached"),
+        shown = with_queue_key(triage_order(matches, page.size).where(F.col("page") == page.number))
+
+    item = F.struct(*CASE_COLUMNS, sla_breached(as_of).alias("sla_breached")).alias("item")
+    items = F.sort_array(F.collect_list(F.struct(*QUEUE_ORDER, item)))["item"]
+    return shown.agg(items.alias("items")).select(
+        "items",
         queue_total(cases, wanted, as_of).scalar().alias("total"),
+        F.lit(page.number).alias("page"),
+        F.lit(page.size).alias("pageSize"),
     )
 
 
-def queue_document(cases: DataFrame, wanted: QueueFilter, as_of: datetime, page: Page) -> DataFrame:
-    """One page as the single record that a front end asks for."""
-    item = F.struct(*CASE_COLUMNS, "sla_breached").alias("item")
-    items = F.sort_array(F.collect_list(F.struct("position", item)))["item"]
-    return (
-        queue_page(cases, wanted, as_of, page)
-        .agg(items.alias("items"))
-        .select(
-            "items",
-            queue_total(cases, wanted, as_of).scalar().alias("total"),
-            F.lit(page.number).alias("page"),
-            F.lit(page.size).alias("pageSize"),
-        )
-    )
+def queue_page(cases: DataFrame, wanted: QueueFilter, as_of: datetime, page: Page) -> DataFrame:
+    """One page of the matches, each with its ``position``, its breach flag and the ``total``."""
+    position = F.col("pos").cast("bigint") + page.offset + 1
+    listed = queue_document(cases, wanted, as_of, page).select(F.posexplode("items"), "total")
+    return listed.select(position.alias("position"), "col.*", "total")
 
 
 def page_summary(cases: DataFrame, wanted: QueueFilter, as_of: datetime, page: Page) -> DataFrame:
@@ -189,6 +183,6 @@ def officer_worklists(cases: DataFrame, as_of: datetime, length: int) -> DataFra
 def _whole_number(value: int | str | None, what: str, default: int) -> int:
     if value is None or value == "":
         return default
-    if not re.fullmatch(domain.PAGE_NUMBER_PATTERN, str(value)):
-        raise ValueError(f"{what} must be a whole number of up to nine digits, not {value!r}")
+    if not re.fullmatch("-?[0-9]+", str(value)):
+        raise ValueError(f"{what} must be a whole number, not {value!r}")
     return int(value)

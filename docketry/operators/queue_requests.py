@@ -31,7 +31,7 @@ _BLOCK = 65_536
 def distinct_queue_requests(requests: DataFrame) -> DataFrame:
     """Each distinct ``params`` under its first ``request_id``, as a filter, page and page size.
 
-    Requests whose page or page size is not a number are left out.
+    Requests whose page or page size is not a whole number of up to nine digits are left out.
     """
     asked = F.col("params")
     page = _whole_number(asked["page"], default=1)
@@ -95,7 +95,7 @@ def serve_queue_requests(requests: DataFrame, cases: DataFrame, as_of: datetime)
 
 
 def _whole_number(text: Column, default: int) -> Column:
-    is_number = text.rlike(rf"\A{domain.PAGE_NUMBER_PATTERN}\z")
+    is_number = text.rlike(r"\A-?[0-9]{1,9}\z")
     return F.when(or_default(text, "") == "", default).when(is_number, text.try_cast("bigint"))
 
 

@@ -131,9 +131,14 @@ def stream_log_error_alerts(
     store_dir: str | None = None,
     progress_dir: str | None = None,
     batches: int = _BATCHES,
+    lateness_seconds: int | None = None,
 ) -> DataFrame:
-    """Stream the raw logs, and alert on five-minute windows in which a tenth of answers fail."""
-    job = partial(traffic.alert_on_log_errors, lateness=None)
+    """Stream the raw logs, and alert on five-minute windows in which a tenth of answers fail.
+
+    Lines are replayed as they were collected. By default they count however late they are.
+    """
+    lateness = None if lateness_seconds is None else timedelta(seconds=lateness_seconds)
+    job = partial(traffic.alert_on_log_errors, lateness=lateness)
     tables = {"access_log": "line_id"}
     version = _run(spark, data_dir, tables, job, store_dir, progress_dir, batches)
     return standing_alerts(version)

@@ -74,7 +74,7 @@ def test_an_empty_page_still_has_a_document_with_the_total(cases):
     assert document == [{"items": [], "total": 6, "page": 5, "pageSize": 10}]
 
 
-@pytest.mark.parametrize("page", [2, 10, 11, 30, 999_999_999])
+@pytest.mark.parametrize("page", [2, 10, 11, 30, 999_999_999, 10**30])
 def test_shallow_and_deep_pages_follow_the_triage_order(spark, sample_dir, page):
     everything = values(run_sql(sample_dir, catalog.expected_sql("triage_order")), "position", "id")
     shown = overdue_queue_page(spark, sample_dir, only_overdue=False, page=page, page_size=500)
@@ -85,9 +85,10 @@ def test_pages_are_held_to_their_limits():
     assert Page.parse("-3", 0) == Page(1, 1)
     assert Page.parse("", None) == Page(1, 25)
     assert Page.parse("07", "500") == Page(7, 100)
+    assert Page.parse("1234567890", 10**30) == Page(1234567890, 100)
 
 
-@pytest.mark.parametrize("text", ["last", "1.5", " 1", 2.5, True, "1234567890"])
+@pytest.mark.parametrize("text", ["last", "1.5", " 1", 2.5, True])
 def test_a_page_that_is_not_a_number_is_refused(text):
     with pytest.raises(ValueError, match="page must be"):
         Page.parse(text, 25)

@@ -12,7 +12,8 @@ from docketry.operators.derived_notes import derive_notes
 from docketry.plans.writes.store import seed_case_store, seed_store, weighted_assign
 from docketry.sources.store import Store
 from docketry.sources.tables import stored_cases
-from tests.support import NEW_YEAR, assert_same_rows, at, records, values
+from tests.rows import case
+from tests.support import NEW_YEAR, assert_same_rows, at, frame, records, values
 
 SIZE = 20_000
 
@@ -78,6 +79,18 @@ def test_a_store_gets_cases_notes_and_settings_once(spark, tmp_path):
     ]
 
 
+def test_notes_can_be_derived_one_kind_at_a_time(spark):
+    rows = [case(1), case(2, status="Denied", closed_at=NEW_YEAR), case(3, status="Pending Info")]
+
+    def derived(kind):
+        notes = derive_notes(frame(spark, rows, "cases"), seed=42, only=[kind])
+        return values(notes, "id", "case_id", "author")
+
+    assert derived("intake") == [(1, 2, "Intake System"), (2, 3, "Intake System")]
+    assert derived("outcome") == [(1, 2, "Adjudication System")]
+    assert derived("pending") == [(1, 3, None)]
+
+
 def test_the_default_size_is_that_of_the_real_caseload(spark, sample_dir, empty_dir):
     assert seed_case_store(spark, sample_dir).count() == 3_000
     assert seed_case_store(spark, empty_dir).count() == 0
