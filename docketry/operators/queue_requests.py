@@ -14,15 +14,18 @@ from docketry import domain
 from docketry.distributed.ordering import Ordering
 from docketry.distributed.skew import HotKeys, broadcast_if_small
 from docketry.functions.cases import sla_breached
-from docketry.functions.columns import is_true, or_default
+from docketry.functions.columns import all_of, constant, is_true, or_default
 from docketry.functions.times import floor_div
 from docketry.operators.queue import QUEUE_ORDER, pager_figures, with_queue_key
 from docketry.operators.search import search_hits
 from docketry.session import materialize
 
-# The parts of a filter beside its search text, each with the value that leaves it open.
-_LEFT_OPEN = {"status": "", "case_type": "", "priority": "", "breached": False}
-_FILTER = ["q", *_LEFT_OPEN]
+# The parts of a filter, each with the value that leaves it open.
+_LEFT_OPEN = {"q": "", "status": "", "case_type": "", "priority": "", "breached": False}
+_FILTER = list(_LEFT_OPEN)
+
+# For each part of a filter, whether it is set.
+_Shape = dict[str, bool]
 
 # Pages meet the slices that hold them by joining on blocks of this many positions.
 _BLOCK = 65_536
@@ -56,7 +59,7 @@ def summarize_queue_requests(requests: DataFrame, cases: DataFrame, as_of: datet
     """The match count and pager figures of every distinct request."""
     asked = materialize(distinct_queue_requests(requests))
     everyone, hits = _candidates(cases, asked, as_of)
-    totals = _count_per_filter(everyone.unionByName(hits))
+    totals = _count_per_filter(everyone.unionByName(hits), _shapes(asked))
     answered = HotKeys.find(asked, *_FILTER).join(asked, totals, "left", "request_id")
     figures = pager_figures(or_default("matches", 0), F.col("page"), F.col("page_size"))
     return answered.select("request_id", *figures)
@@ -76,12 +79,13 @@ def serve_queue_requests(requests: DataFrame, cases: DataFrame, as_of: datetime)
     order = Ordering.fit(everyone, QUEUE_ORDER)
     slice_ = order.slice_column
     candidates = order.sliced(everyone.unionByName(materialize(hits)))
-    counts = _count_per_filter(candidates, slice_)
+    shapes = _shapes(asked)
+    counts = _count_per_filter(candidates, shapes, slice_)
     needed = broadcast_if_small(_needed_slices(counts, pages, slice_))
 
     in_slice = Window.partitionBy(*_FILTER, slice_).orderBy(*QUEUE_ORDER)
     ranked = (
-        _per_filter(candidates.join(needed, ["q", slice_], "left_semi"))
+        _per_filter(candidates.join(needed, ["q", slice_], "left_semi"), shapes)
         .join(needed, [*_FILTER, slice_])
         .withColumn("position", F.col("before") + F.row_number().over(in_slice))
         .where(F.col("position").between(F.col("first"), F.col("last")))
@@ -107,16 +111,29 @@ def _candidates(cases: DataFrame, asked: DataFrame, as_of: datetime) -> tuple[Da
     return everyone.select(*columns), search_hits(keyed, asked).select(*columns)
 
 
-def _per_filter(rows: DataFrame) -> DataFrame:
-    """Repeat each row under every filter that it passes."""
-    for name, left_open in _LEFT_OPEN.items():
-        rows = rows.withColumn(name, F.explode(F.array_distinct(F.array(name, F.lit(left_open)))))
-    return rows
+def _shapes(asked: DataFrame) -> list[_Shape]:
+    """Which parts the filters set: at most 32 combinations, however many filters there are."""
+    is_set = ((F.col(name) != left_open).alias(name) for name, left_open in _LEFT_OPEN.items())
+    return [shape.asDict() for shape in asked.select(*is_set).distinct().collect()]
+
+
+def _per_filter(rows: DataFrame, shapes: list[_Shape]) -> DataFrame:
+    """Repeat each row under every filter that it passes and that has one of the ``shapes``."""
+    shapes_type = f"array<struct<{', '.join(f'{name} boolean' for name in _LEFT_OPEN)}>>"
+    with_text, without_text = (
+        constant([shape for shape in shapes if shape["q"] == has_text], shapes_type)
+        for has_text in (True, False)
+    )
+    sets = F.col("_shape")
+    passes = all_of(~sets[name] | (F.col(name) != unset) for name, unset in _LEFT_OPEN.items())
+    parts = {n: F.when(sets[n], F.col(n)).otherwise(unset) for n, unset in _LEFT_OPEN.items()}
+    fitting = F.when(F.col("q") != "", with_text).otherwise(without_text)
+    return rows.withColumn("_shape", F.explode(fitting)).where(passes).withColumns(parts)
 
 
-def _count_per_filter(candidates: DataFrame, *also_by: str) -> DataFrame:
-    alike = candidates.groupBy(*_FILTER, *also_by).count()
-    counts = _per_filter(alike).groupBy(*_FILTER, *also_by).agg(F.sum("count").alias("matches"))
+def _count_per_filter(candidates: DataFrame, shapes: list[_Shape], *also_by: str) -> DataFrame:
+    alike = _per_filter(candidates.groupBy(*_FILTER, *also_by).count(), shapes)
+    counts = alike.groupBy(*_FILTER, *also_by).agg(F.sum("count").alias("matches"))
     # Spark's size estimate ignores generators, so it must not choose to broadcast this.
     return counts.hint("merge")
 

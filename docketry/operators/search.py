@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from docketry.distributed.skew import HotKeys, fits_broadcast, total_bytes
-from docketry.functions.columns import constant, or_default
+from docketry.functions.columns import constant, or_default, record
 from docketry.functions.text import (
     is_plain_pattern,
     pattern_literals,
@@ -53,7 +53,7 @@ def search_hits(cases: DataFrame, texts: DataFrame) -> DataFrame:
 
 
 def _anchored(texts: DataFrame, typical: DataFrame) -> DataFrame:
-    """Each text with its anchor and either the one ``_needle`` it looks for or a ``_regex``."""
+    """Each text with its anchor, its longest literal, and a ``_regex`` if that isn't all of it."""
     pattern = search_pattern("q")
     literals = (
         texts.where(F.col("q") != "")
@@ -67,7 +67,7 @@ def _anchored(texts: DataFrame, typical: DataFrame) -> DataFrame:
 
     anchor = F.struct("_hash", F.col("_piece").cast("string").alias("_anchor"))
     rarest_then_longest = F.struct(or_default("count", 0), -F.col("_length"), "_hash")
-    is_plain = is_plain_pattern(pattern)
+    sized = F.transform(pattern_literals(pattern), lambda run: record(size=F.length(run), text=run))
     return (
         _pieces(literals, longest)
         .join(seen.hint("merge"), "_hash", "left")
@@ -76,8 +76,8 @@ def _anchored(texts: DataFrame, typical: DataFrame) -> DataFrame:
         .select(
             "q",
             "best.*",
-            F.when(is_plain, F.array_join(pattern_literals(pattern), "")).alias("_needle"),
-            F.when(~is_plain, pattern_regex(pattern)).alias("_regex"),
+            or_default(F.array_max(sized)["text"], "").alias("_needle"),
+            F.when(~is_plain_pattern(pattern), pattern_regex(pattern)).alias("_regex"),
         )
     )
 
@@ -101,4 +101,5 @@ def _pieces(rows: DataFrame, length: Column) -> DataFrame:
 
 
 def _fits(text: str) -> Column:
-    return F.coalesce(F.contains(text, "_needle"), F.rlike(text, "_regex"))
+    """The cheap test comes first, since a regex that varies by row is compiled for each."""
+    return F.contains(text, "_needle") & (F.isnull("_regex") | F.rlike(text, "_regex"))
