@@ -43,13 +43,13 @@ class Ordering:
         use the ordering on whatever is derived from it.
         """
         probes = probe(rows, _sort_key(rows, by, within))
-        ordered = sorted(probes.keys, key=nulls_first)
+        hot = HotKeys.from_probes(within, probes) if within else HotKeys((), {})
+        to_cut = (key for key in probes.keys if not within or key[0] in hot.shares)
         cuts = (
             cut
-            for _, group in groupby(ordered, key=lambda key: key[0])
+            for _, group in groupby(sorted(to_cut, key=nulls_first), key=lambda key: key[0])
             for cut in list(group)[probes.per_share :: probes.per_share]
         )
-        hot = HotKeys.from_probes(within, probes) if within else HotKeys((), {})
         return cls(tuple(by), tuple(within), tuple(dict.fromkeys(cuts)), hot)
 
     @property

@@ -5,6 +5,7 @@ sample only decides how work is divided. Every row is processed, and results are
 the sample was.
 """
 
+import math
 from collections import Counter
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
@@ -22,12 +23,15 @@ MAX_BROADCAST_BYTES = 32 * 1024 * 1024
 # A table of no more rows than this isn't worth dividing.
 TINY_TABLE = 2_000
 
-# A share is the amount of one key that a task should see. There are several for each shuffle
+# A share is the size of the pieces that a hot key is cut into. There are many for each shuffle
 # partition, so that hashing them to partitions evens out. The pairs are lower and upper limits.
-_SHARES_PER_PARTITION = 4
-_ROWS_PER_SHARE = (2_000, 2_000_000)
-_SHARES = (32, 32_768)
-_PROBES_PER_SHARE = 24
+_SHARES_PER_PARTITION = 16
+_ROWS_PER_SHARE = (2_000, 1_000_000)
+_SHARES = (120, 32_768)
+_PROBES_PER_SHARE = 12
+
+# A key is hot if it has more than this many shares.
+_HOT_SHARES = 4
 
 _LANE = "_lane"
 
@@ -40,7 +44,7 @@ class Probes(NamedTuple):
 
 
 def probe(rows: DataFrame, integers: Sequence[Column]) -> Probes:
-    """Sample integer columns: under a million values each, however large ``rows`` is."""
+    """Sample integer columns: some 400,000 values each at most, however large ``rows`` is."""
     total = rows.count()
     if total <= TINY_TABLE:
         return Probes([], per_share=1)
@@ -49,7 +53,7 @@ def probe(rows: DataFrame, integers: Sequence[Column]) -> Probes:
     shares = _clamp(total // share_size, *_SHARES)
     fraction = min(1.0, shares * _PROBES_PER_SHARE / total)
     keys = [tuple(row) for row in rows.sample(fraction, seed=0).select(*integers).collect()]
-    return Probes(keys, max(2, len(keys) // shares))
+    return Probes(keys, max(2, math.ceil(len(keys) / shares)))
 
 
 def fits_broadcast(size_bytes: int) -> bool:
@@ -70,7 +74,7 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class HotKeys:
-    """The values of ``columns`` that exceed one share, as their hash and the shares they need."""
+    """The values of ``columns`` with too many rows, as their hash and their number of shares."""
 
     columns: tuple[str, ...]
     shares: Mapping[int, int]
@@ -84,8 +88,8 @@ class HotKeys:
     def from_probes(cls, columns: Sequence[str], probes: Probes) -> Self:
         """Read the hot keys off probes whose first value is the hash of ``columns``."""
         hits = Counter(key[0] for key in probes.keys).most_common()
-        size = probes.per_share
-        return cls(tuple(columns), {key: -(-count // size) for key, count in hits if count > size})
+        shares = {key: math.ceil(count / probes.per_share) for key, count in hits}
+        return cls(tuple(columns), {key: n for key, n in shares.items() if n > _HOT_SHARES})
 
     def is_hot(self) -> Column:
         if not self.shares:
