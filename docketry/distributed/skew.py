@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StringType, StructType
 
 from docketry.functions.columns import constant, or_default
-from docketry.session import materialize
+from docketry.session import materialize, materialize_as_table
 
 MAX_BROADCAST_BYTES = 32 * 1024 * 1024
 
@@ -72,6 +72,21 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
     return F.broadcast(rows) if fits_broadcast(size) else rows.hint("merge")
 
 
+def look_up(
+    facts: DataFrame, lookup: DataFrame, on: Sequence[str], how: str, spread_by: str
+) -> DataFrame:
+    """Join skewed ``facts`` to a ``lookup`` side of any size that has few rows for any one key.
+
+    The lookup side is computed and measured. It is broadcast if it is small, and otherwise
+    shuffled, with the hot keys of ``facts`` dealt out by the column ``spread_by``.
+    """
+    lookup = materialize_as_table(lookup)
+    (size,) = lookup.agg(total_bytes(lookup)).first()
+    if fits_broadcast(size):
+        return facts.join(F.broadcast(lookup), list(on), how)
+    return HotKeys.find(facts, *on).join(facts, lookup.hint("merge"), how, spread_by)
+
+
 @dataclass(frozen=True)
 class HotKeys:
     """The values of ``columns`` with too many rows, as their hash and their number of shares."""

@@ -37,10 +37,13 @@ class FileSystem:
             return bytes(stream.readAllBytes()).decode()
 
     def create_text(self, path: str, text: str) -> None:
+        self.create(path, text.encode())
+
+    def create(self, path: str, content: bytes) -> None:
         """Create a new file that readers see complete or not at all."""
         draft = f"{path}.{uuid.uuid4().hex}.draft"
         with closing(self._files.create(self._path(draft), False)) as stream:
-            stream.write(text.encode())
+            stream.write(content)
         self.rename(draft, path)
 
     def size(self, path: str) -> int:
