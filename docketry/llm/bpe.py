@@ -1,22 +1,26 @@
-"""Byte-pair encoding of one word in linear time, without replaying the merges.
+"""Byte-pair encoding of words in linear time, without replaying the merges.
 
 A sequence of tokens is the encoding of its text exactly if every two neighbours are compatible,
 that is, if the text of those two alone would be encoded as those two (Berglund and van der Merwe,
 "Formalizing BPE Tokenization", 2023). So the encoder tries the longest token at each place, keeps
-it if it is compatible with the one before, and otherwise tries shorter ones or steps back.
+it if it is compatible with the one before, and otherwise tries shorter ones or steps back. Only one
+compatible sequence leads to any place, so a dead end is never worth a second visit.
+
+The longest tokens come from an Aho-Corasick automaton that reads a word from its end. All words of
+a batch take their steps together, as numpy arrays.
 """
 
 import math
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from functools import lru_cache
 from typing import NamedTuple
 
-import ahocorasick
+import numpy as np
 
-# Stands for the end of a word. The byte-level alphabet has no space.
-_WORD_END = " "
+_NONE = -1
 
-_COMPATIBILITY_ENTRIES = 1 << 16
+# A longer word would keep the whole batch stepping, so it is walked on its own.
+_LONGEST_IN_STEP = 200
 
 
 class _Origin(NamedTuple):
@@ -27,30 +31,23 @@ class _Origin(NamedTuple):
     right: int
 
 
-_LETTER = _Origin(-1, -1, -1)
+_LETTER = _Origin(_NONE, _NONE, _NONE)
 
 
 class BacktrackingEncoder:
-    """Encodes words by ``merges``, which are in order of rank.
+    """Encodes words of integer symbols.
 
-    ``word_end`` is the suffix that the vocabulary puts on the last token of a word, if any.
+    ``letters`` gives the token of each symbol. ``merges`` are, in order of rank, two tokens and the
+    token that they make.
     """
 
-    def __init__(
-        self, vocabulary: Mapping[str, int], merges: Iterable[tuple[str, str]], word_end: str = ""
-    ):
-        self._ending = _WORD_END if word_end else ""
-        spellings = {
-            token: text if len(text) == 1 else text[0] + _WORD_END
-            for text, token in vocabulary.items()
-            if text[1:] in ("", word_end)
-        }
+    def __init__(self, letters: Mapping[int, int], merges: Iterable[tuple[int, int, int]]):
+        spellings = {token: chr(symbol) for symbol, token in letters.items()}
+        self._alphabet = np.array(list(letters))
         self._origins = dict.fromkeys(spellings, _LETTER)
         self._ranks: dict[tuple[int, int], int] = {}
-
         defined = set(spellings)
-        for rank, (first, second) in enumerate(merges):
-            left, right, token = vocabulary[first], vocabulary[second], vocabulary[first + second]
+        for rank, (left, right, token) in enumerate(merges):
             if not {left, right} <= defined:
                 raise ValueError(f"merge {rank} uses a token that no earlier merge makes")
             defined.add(token)
@@ -60,59 +57,125 @@ class BacktrackingEncoder:
                 self._origins[token] = _Origin(rank, left, right)
                 self._ranks[left, right] = rank
 
-        self._automaton = ahocorasick.Automaton(ahocorasick.STORE_INTS)
-        for token, text in spellings.items():
-            self._automaton.add_word(text, token)
-        self._automaton.make_automaton()
-        self._lengths = {token: len(text) for token, text in spellings.items()}
-        self._shorter = {token: self._longest_prefix(text) for token, text in spellings.items()}
-        # The whole table would have billions of entries, so it is filled as pairs come up.
-        self._compatible = lru_cache(_COMPATIBILITY_ENTRIES)(self._stay_apart)
-
-    def encode(self, word: str) -> list[int]:
-        """The tokens of a word, which is not empty and is spelled in the vocabulary's letters."""
-        word += self._ending
-        lengths, shorter, compatible = self._lengths, self._shorter, self._compatible
-        longest: list[int | None] = [None] * (len(word) + 1)
-        for last, token in self._automaton.iter(word):
-            longest[last + 1 - lengths[token]] = token
-
-        # Only one compatible sequence leads to any place, so a dead end is never worth a retry.
-        dead_ends: set[int] = set()
-        tokens: list[int] = []
+        # The entry after the last token's serves as that of no token.
+        tokens = {"": _NONE} | {text: token for token, text in spellings.items()}
+        texts = [spellings.get(token, "") for token in range(max(spellings) + 2)]
+        self._lengths = np.array([len(text) for text in texts])
+        self._shorter = np.array([_longest_prefix(text[:-1], tokens) for text in texts])
+        self._compatible = _PairTable(self._stay_apart)
+
+        # A state is the longest start of what has been read that some token ends with.
+        endings = sorted({text[at:] for text in tokens for at in range(len(text) + 1)})
+        states = {text: state for state, text in enumerate(endings)}
+        self._longest = np.array([_longest_prefix(text, tokens) for text in endings])
+        self._next_state = _PairTable(
+            lambda state, symbol: _longest_prefix(chr(symbol) + endings[state], states)
+        )
+
+    def encode(self, symbols: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Encode the words ``symbols[offsets[i]:offsets[i + 1]]``. The tokens come in that form."""
+        if not np.isin(symbols, self._alphabet).all():
+            raise ValueError("a word has a symbol that the vocabulary lacks")
+        starts, stops, sizes = offsets[:-1], offsets[1:], np.diff(offsets)
+        alone = sizes > _LONGEST_IN_STEP
+        together = ~alone & (sizes > 0)
+        ending_at = self._walk_together(symbols, starts[together], stops[together])
+        for start, stop in zip(starts[alone], stops[alone], strict=True):
+            ending_at[start:stop] = self._walk_alone(symbols[start:stop].tolist())
+        ends = np.flatnonzero(ending_at != _NONE)
+        return ending_at[ends], np.searchsorted(ends, offsets)
+
+    def _walk_together(self, symbols: np.ndarray, start: np.ndarray, stop: np.ndarray) -> np.ndarray:
+        """For each symbol of the given words, the token that ends with it, if any."""
+        longest = np.full(len(symbols) + 1, _NONE)
+        first, place, state = start, stop - 1, np.zeros(len(stop), np.int64)
+        while len(place):
+            state = self._next_state.many(state, symbols[place])
+            longest[place] = self._longest[state]
+            going = np.flatnonzero(place > first)
+            first, place, state = first[going], place[going] - 1, state[going]
+
+        ending_at, dead_end = np.full(len(symbols), _NONE), np.zeros(len(symbols), bool)
+        place, token = start, longest[start]
+        while len(place):
+            previous = np.where(place > start, ending_at[place - 1], _NONE)
+            end, stuck = place + self._lengths[token], token == _NONE
+            fits = ~stuck & ~dead_end[end - 1] & (self._compatible.many(previous, token) > 0)
+            ending_at[end[fits] - 1] = token[fits]
+            ending_at[place[stuck] - 1], dead_end[place[stuck] - 1] = _NONE, True
+            token = np.where(fits, longest[end], self._shorter[np.where(stuck, previous, token)])
+            place = np.where(fits, end, place - stuck * self._lengths[previous])
+            going = np.flatnonzero(place < stop)
+            start, stop, place, token = start[going], stop[going], place[going], token[going]
+        return ending_at
+
+    def _walk_alone(self, word: list[int]) -> list[int]:
+        """The same walk for a single word."""
+        longest, state = [_NONE] * (len(word) + 1), 0
+        for place in reversed(range(len(word))):
+            state = self._next_state.one(state, word[place])
+            longest[place] = self._longest.item(state)
+
+        # The spare last entry is what comes before the first token.
+        ending_at, dead_ends = [_NONE] * (len(word) + 1), set()
         place, token = 0, longest[0]
         while place < len(word):
-            if token is None:
-                if not tokens:
-                    raise ValueError(f"the vocabulary can't spell {word!r}")
+            previous, end = ending_at[place - 1], place + self._lengths.item(token)
+            if token == _NONE:
                 dead_ends.add(place)
-                undone = tokens.pop()
-                place, token = place - lengths[undone], shorter[undone]
-            elif (end := place + lengths[token]) in dead_ends or (
-                tokens and not compatible(tokens[-1], token)
-            ):
-                token = shorter[token]
-            else:
-                tokens.append(token)
+                ending_at[place - 1] = _NONE
+                place, token = place - self._lengths.item(previous), self._shorter.item(previous)
+            elif end not in dead_ends and self._compatible.one(previous, token):
+                ending_at[end - 1] = token
                 place, token = end, longest[end]
-        return tokens
+            else:
+                token = self._shorter.item(token)
+        return ending_at[:-1]
 
     def _stay_apart(self, left: int, right: int) -> bool:
-        """Undo both tokens' merges, latest first, and look for one across the seam that is earlier.
+        """Undo both tokens' merges, latest first, and look for an earlier one across the seam.
 
         Among equal merges the leftmost happens first.
         """
         before = math.inf
-        while self._ranks.get((left, right), math.inf) >= before:
+        while _NONE not in (left, right):
+            if self._ranks.get((left, right), math.inf) < before:
+                return False
             on_left, on_right = self._origins[left], self._origins[right]
             if on_left.rank > on_right.rank:
                 before, left = on_left.rank, on_left.right
-            elif on_right is not _LETTER:
-                before, right = on_right.rank + 1, on_right.left
             else:
-                return True
-        return False
-
-    def _longest_prefix(self, text: str) -> int | None:
-        prefixes = (self._automaton.get(text[:size], None) for size in range(len(text) - 1, 0, -1))
-        return next((token for token in prefixes if token is not None), None)
+                before, right = on_right.rank + 1, on_right.left
+        return True
+
+
+class _PairTable:
+    """A function of two small integers, as a table of fixed size that fills as pairs come up."""
+
+    _SLOT_BITS = 20
+    _MIX = np.uint64(0x9E3779B97F4A7C15)
+
+    def __init__(self, compute: Callable[[int, int], int]):
+        self.one = lru_cache(1 << 16)(compute)
+        self._keys = np.zeros(1 << self._SLOT_BITS, np.int64)
+        self._values = np.zeros(1 << self._SLOT_BITS, np.int32)
+
+    def many(self, firsts: np.ndarray, seconds: np.ndarray) -> np.ndarray:
+        # Both may be -1, and no key is 0, which marks an empty slot.
+        keys = ((firsts.astype(np.int64) + 2) << 32) + seconds
+        slots = (keys.view(np.uint64) * self._MIX >> (64 - self._SLOT_BITS)).view(np.int64)
+        values = self._values[slots]
+        if len(absent := np.flatnonzero(self._keys[slots] != keys)):
+            _, once, again = np.unique(keys[absent], return_index=True, return_inverse=True)
+            new = absent[once]
+            computed = np.array([*map(self.one, firsts[new].tolist(), seconds[new].tolist())])
+            self._keys[slots[new]], self._values[slots[new]] = keys[new], computed
+            values[absent] = computed[again]
+        return values
+
+
+def _longest_prefix(text: str, known: Mapping[str, int]) -> int:
+    """The number of the longest start of ``text`` that is known, as the empty text always is."""
+    while text not in known:
+        text = text[:-1]
+    return known[text]

@@ -9,16 +9,20 @@ from bisect import bisect_left, bisect_right, insort
 from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from docketry.distributed.measures import RowNumber
 from docketry.distributed.ordering import Ordering
 from docketry.functions.columns import constant_rows
-from docketry.llm.tokenizing import PACKED_ID, pack_ids, read_tokenizer, text_encoder
+from docketry.llm.tokenizing import read_tokenizer, text_encoder
 from docketry.llm.workers import from_texts
 from docketry.session import materialize_as_table
 
+# Ids are packed as little-endian unsigned 32-bit integers.
+PACKED_ID = np.dtype("<u4")
+
 
 class Placement(NamedTuple):
     """``pieces`` pieces of one length, from ``first_rank`` on, go into consecutive sequences."""
@@ -31,6 +35,10 @@ class Placement(NamedTuple):
     offset: int
 
 
+def pack_ids(ids: Sequence[int]) -> bytes:
+    return np.asarray(ids).astype(PACKED_ID).tobytes()
+
+
 def cut_pieces(
     docs: DataFrame, tokenizer_file: str, capacity: int = 2048, separator_id: int = 0
 ) -> DataFrame:
@@ -44,8 +52,7 @@ def cut_pieces(
     separator, step = pack_ids([separator_id]), capacity * PACKED_ID.itemsize
 
     def cut(texts: list[bytes]) -> list[list[bytes]]:
-        encoder = text_encoder(definition)
-        encoded = (encoder.packed_ids(text) + separator for text in texts)
+        encoded = (pack_ids(ids.values) + separator for ids in text_encoder(definition).encode(texts))
         return [[ids[at : at + step] for at in range(0, len(ids), step)] for ids in encoded]
 
     pieces = F.posexplode(from_texts(docs, cut, "array<binary>")).alias("piece", "tokens")

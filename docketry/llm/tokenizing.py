@@ -7,11 +7,11 @@ offsets. Neither direction shuffles anything.
 
 import json
 import re
-import struct
-from collections.abc import Callable
+import string
+from collections.abc import Sequence
 from functools import lru_cache
 from pathlib import Path
-from typing import Any, AnyStr
+from typing import Any
 
 import numpy as np
 import pyarrow as pa
@@ -23,11 +23,17 @@ from pyspark.sql import functions as F
 from docketry.llm.bpe import BacktrackingEncoder
 from docketry.llm.workers import batched, decoded, from_texts
 
-# Ids are packed as little-endian unsigned 32-bit integers.
-PACKED_ID = np.dtype("<u4")
+# In a vocabulary, visible Latin-1 characters stand for themselves and U+0100 onwards for the rest.
+_HIDDEN_BYTES = dict(
+    enumerate((b for b in range(256) if chr(b).isspace() or not chr(b).isprintable()), start=256)
+)
 
-_CACHE_BYTES = 48 * 1024 * 1024
-_CACHE_ENTRY_BYTES = 120
+# Added to a word's last byte, if the vocabulary marks the ends of words.
+_LAST_IN_WORD = 256
+
+# Letters that every Unicode version normalises, classifies and lower-cases alike.
+_LATIN_LETTERS = string.ascii_letters + "".join(filter(str.isalpha, map(chr, range(0xC0, 0x100))))
+_PLAIN_START = f"^(?P<word>[{_LATIN_LETTERS}]+)(?P<rest>(?:[[:punct:]].*)?)$"
 
 
 def encode(docs: DataFrame, tokenizer_file: str) -> DataFrame:
@@ -37,12 +43,8 @@ def encode(docs: DataFrame, tokenizer_file: str) -> DataFrame:
     text has no ids. Every row and every other column is passed through.
     """
     definition = read_tokenizer(tokenizer_file)
-
-    def ids_of(texts: list[bytes]) -> list[np.ndarray]:
-        encoder = text_encoder(definition)
-        return [np.frombuffer(encoder.packed_ids(text), "<i4") for text in texts]
-
-    return docs.withColumn("ids", from_texts(docs, ids_of, "array<int>"))
+    ids = from_texts(docs, lambda texts: text_encoder(definition).encode(texts), "array<int>")
+    return docs.withColumn("ids", ids)
 
 
 def decode(rows: DataFrame, tokenizer_file: str) -> DataFrame:
@@ -75,44 +77,86 @@ def read_tokenizer(tokenizer_file: str) -> str:
     return definition
 
 
-def pack_ids(ids: list[int]) -> bytes:
-    return struct.pack(f"<{len(ids)}I", *ids)
-
-
 class TextEncoder:
-    """Encodes whole texts. Most of a text is stretches between spaces that were seen before."""
+    """Encodes batches of whole texts. Each distinct stretch between spaces is worked on once."""
 
     def __init__(self, settings: dict[str, Any]):
-        model = settings["model"]
-        merges = (pair.split(" ") if isinstance(pair, str) else pair for pair in model["merges"])
-        encoder = BacktrackingEncoder(model["vocab"], merges, model["end_of_word_suffix"] or "")
+        model, specials = settings["model"], settings["added_tokens"]
+        vocabulary, self._word_end = model["vocab"], model["end_of_word_suffix"] or ""
+        letters = {
+            ord(_to_bytes(text[0])) + _LAST_IN_WORD * (len(text) > 1): token
+            for text, token in vocabulary.items()
+            if text[1:] in ("", self._word_end)
+        }
+        pairs = (pair.split(" ") if isinstance(pair, str) else pair for pair in model["merges"])
+        merges = ((vocabulary[a], vocabulary[b], vocabulary[a + b]) for a, b in pairs)
+        self._encoder = BacktrackingEncoder(letters, merges)
+
         no_model = {"model": model | {"vocab": {}, "merges": []}, "added_tokens": []}
         front = tokenizers.Tokenizer.from_str(json.dumps(settings | no_model))
         self._normalize = front.normalizer.normalize_str if front.normalizer else str
         self._split_words = front.pre_tokenizer.pre_tokenize_str
 
-        # Where white space is kept, a word takes the space before it along.
-        keeps_spaces = bool(self._split_words(" "))
-        self._stretches = re.compile(rb"(?= [!-~])").split if keeps_spaces else bytes.split
-        self._stretch_ids = _Cache(self._encode_stretch)
-        self._word_ids = _Cache(lambda word: pack_ids(encoder.encode(word)))
-
-        self._special_ids = {
-            token["content"].encode(): pack_ids([token["id"]]) for token in settings["added_tokens"]
-        }
-        names = map(re.escape, sorted(self._special_ids, key=len, reverse=True))
-        self._special = re.compile(b"(%s)" % (b"|".join(names) or b"(?!)"))
-
-    def packed_ids(self, text: bytes) -> bytes:
-        return b"".join(
-            self._special_ids.get(part)
-            or b"".join(map(self._stretch_ids.__getitem__, self._stretches(part)))
-            for part in self._special.split(text)
-        )
-
-    def _encode_stretch(self, stretch: bytes) -> bytes:
-        words = self._split_words(self._normalize(decoded(stretch)))
-        return b"".join([self._word_ids[word] for word, _ in words])
+        self._special_ids = pa.array([[token["id"]] for token in specials], pa.list_(pa.int32()))
+        self._specials = {token["content"]: place for place, token in enumerate(specials)}
+        names = map(re.escape, sorted(self._specials, key=len, reverse=True))
+        self._at_specials = re.compile(f"({'|'.join(names) or '(?!)'})")
+
+        # A tokenizer that drops spaces and folds case lets Arrow do nearly all of the splitting.
+        folds = self._words(f" {_LATIN_LETTERS}.") == [_LATIN_LETTERS.lower().encode(), b"."]
+        self._is_simple = folds and all(re.fullmatch(r"[<\[]\S*", name) for name in self._specials)
+
+    def encode(self, texts: list[bytes]) -> pa.ListArray:
+        stretches = self._stretches([decoded(text) for text in texts])
+        distinct = stretches.flatten().dictionary_encode()
+        words, rests = (part.dictionary_encode() for part in self._peel(distinct.dictionary))
+        parts = [self._encode_words(words.dictionary), self._encode_any(rests.dictionary)]
+        two_each = np.column_stack([words.indices, rests.indices.to_numpy() + len(parts[0])])
+        ids = pa.concat_arrays(parts).take(two_each.ravel())
+        ids = _joined(ids, np.arange(0, len(ids) + 1, 2))
+        return _joined(ids.take(distinct.indices), stretches.offsets)
+
+    def _stretches(self, texts: list[str]) -> pa.ListArray:
+        """Cut the texts at places that no word spans. A kept space goes with the word after it."""
+        if self._is_simple:
+            return pc.ascii_split_whitespace(pa.array(texts, pa.string()))
+        parts = map(self._at_specials.split, texts)
+        cut = [[piece for part in text for piece in re.split("(?= [!-~])", part)] for text in parts]
+        return pa.array(cut, pa.list_(pa.string()))
+
+    def _peel(self, stretches: pa.StringArray) -> tuple[pa.StringArray, pa.StringArray]:
+        """The word that each stretch plainly starts with, if any, and the rest of it."""
+        if not self._is_simple:
+            return pa.repeat("", len(stretches)), stretches
+        word, rest = pc.extract_regex(stretches, _PLAIN_START).flatten()
+        return pc.utf8_lower(word).fill_null(""), pc.coalesce(rest, stretches)
+
+    def _words(self, text: str) -> list[bytes]:
+        return [_to_bytes(word) for word, _ in self._split_words(self._normalize(text))]
+
+    def _encode_any(self, stretches: pa.StringArray) -> pa.ListArray:
+        """Stretches that may hold special tokens, several words and any characters."""
+        places: dict[str | bytes, int] = dict(self._specials)
+        picks, offsets = [], [0]
+        for stretch in stretches.to_pylist():
+            for part in self._at_specials.split(stretch):
+                items = [part] if part in self._specials else self._words(part)
+                picks += (places.setdefault(item, len(places)) for item in items)
+            offsets.append(len(picks))
+        words = pa.array(list(places)[len(self._specials) :], pa.binary())
+        ids = pa.concat_arrays([self._special_ids, self._encode_words(words)])
+        return _joined(ids.take(pa.array(picks, pa.int64())), offsets)
+
+    def _encode_words(self, words: pa.Array) -> pa.ListArray:
+        words = words.cast(pa.binary())
+        sizes = pc.binary_length(words).to_numpy()
+        offsets = np.append(0, np.cumsum(sizes))
+        (content,) = pc.binary_join(pa.ListArray.from_arrays([0, len(words)], words), b"")
+        symbols = np.frombuffer(content.as_py(), np.uint8).astype(np.int16)
+        if self._word_end:
+            symbols[offsets[1:][sizes > 0] - 1] += _LAST_IN_WORD
+        ids, id_offsets = self._encoder.encode(symbols, offsets)
+        return pa.ListArray.from_arrays(id_offsets, ids.astype(np.int32))
 
 
 @lru_cache(maxsize=1)
@@ -121,27 +165,16 @@ def text_encoder(definition: str) -> TextEncoder:
     return TextEncoder(json.loads(definition))
 
 
-class _Cache(dict):
-    """Remembers the results of ``compute``, and starts afresh when they take too much memory."""
-
-    def __init__(self, compute: Callable[[AnyStr], bytes]):
-        self._compute = compute
-        self._size = 0
-
-    def __missing__(self, key: AnyStr) -> bytes:
-        if self._size > _CACHE_BYTES:
-            self.clear()
-            self._size = 0
-        value = self[key] = self._compute(key)
-        self._size += len(key) + len(value) + _CACHE_ENTRY_BYTES
-        return value
+def _joined(lists: pa.ListArray, offsets: Sequence[int]) -> pa.ListArray:
+    """Concatenate the lists from each offset up to the next."""
+    return pa.ListArray.from_arrays(lists.offsets.take(offsets), lists.values)
 
 
 class _TokenTable:
     """The bytes of all tokens in one buffer, and the offset at which each id's bytes begin."""
 
     def __init__(self, settings: dict[str, Any]):
-        spell = _byte_level_reader() if settings["decoder"] else str.encode
+        spell = _to_bytes if settings["decoder"] else str.encode
         tokens = {token: spell(text) for text, token in settings["model"]["vocab"].items()}
         tokens |= {token["id"]: token["content"].encode() for token in settings["added_tokens"]}
         in_order = [tokens.get(token, b"") for token in range(max(tokens) + 1)]
@@ -165,8 +198,5 @@ def _token_table(definition: str) -> _TokenTable:
     return _TokenTable(json.loads(definition))
 
 
-def _byte_level_reader() -> Callable[[str], bytes]:
-    """Visible Latin-1 characters stand for themselves, and U+0100 onwards for the other bytes."""
-    hidden = [byte for byte in range(256) if chr(byte).isspace() or not chr(byte).isprintable()]
-    table = dict(enumerate(hidden, start=256))
-    return lambda token: token.translate(table).encode("latin-1")
+def _to_bytes(token: str) -> bytes:
+    return token.translate(_HIDDEN_BYTES).encode("latin-1")

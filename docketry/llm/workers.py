@@ -21,7 +21,7 @@ from docketry.sources.folders import FileSystem
 _LIBRARY = Path(__file__).parents[1]
 
 # Spark's own limit suits short rows. Working on a batch of texts takes several times its size.
-_BATCH_SETTING, _BATCH_SIZE = "spark.sql.execution.arrow.maxBytesPerBatch", "2m"
+_BATCH_SETTING, _BATCH_SIZE = "spark.sql.execution.arrow.maxBytesPerBatch", "4m"
 
 _supplied: WeakSet[SparkContext] = WeakSet()
 

@@ -9,8 +9,13 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from docketry.llm import queries
-from docketry.llm.packing import assemble_sequences, cut_pieces, place_pieces, plan_packing
-from docketry.llm.tokenizing import pack_ids
+from docketry.llm.packing import (
+    assemble_sequences,
+    cut_pieces,
+    pack_ids,
+    place_pieces,
+    plan_packing,
+)
 from tests.llm.support import ODD_ROWS, bag, documents, stored, table, tokenizer_file, with_clashes
 
 

@@ -13,7 +13,7 @@ from tokenizers import Tokenizer
 
 from docketry.llm import queries
 from docketry.llm.bpe import BacktrackingEncoder
-from docketry.llm.tokenizing import PACKED_ID, TextEncoder, decode, encode, read_tokenizer
+from docketry.llm.tokenizing import TextEncoder, decode, encode, read_tokenizer
 from tests.llm.support import ODD_ROWS, documents, stored, table, tokenizer_file, with_clashes
 
 FILES = ["word_bpe_49k.json", "byte_bpe_50k.json"]
@@ -45,10 +45,13 @@ def test_backtracking_equals_merging_by_rank_for_any_vocabulary(seed):
         if "".join(pair) not in tokens and len("".join(pair)) < 7:
             merges.append(pair)
             tokens.append("".join(pair))
-    encoder = BacktrackingEncoder({text: token for token, text in enumerate(tokens)}, merges)
-    for _ in range(150):
-        word = "".join(draw.choices(tokens, k=draw.randint(1, 8)))
-        assert [tokens[token] for token in encoder.encode(word)] == merged_one_by_one(word, merges)
+    numbered = [tuple(map(tokens.index, (a, b, a + b))) for a, b in merges]
+    encoder = BacktrackingEncoder({ord(letter): tokens.index(letter) for letter in "abc"}, numbered)
+    words = ["".join(draw.choices(tokens, k=size)) for size in [*range(10)] * 15 + [120]]
+    symbols = np.frombuffer("".join(words).encode(), np.uint8)
+    ids, offsets = encoder.encode(symbols, np.cumsum([0, *map(len, words)]))
+    for word, (start, end) in zip(words, pairwise(offsets), strict=True):
+        assert [tokens[token] for token in ids[start:end]] == merged_one_by_one(word, merges)
 
 
 @pytest.mark.parametrize("name", FILES)
@@ -56,7 +59,7 @@ def test_backtracking_equals_merging_by_rank_for_any_vocabulary(seed):
 @given(text=st.lists(st.sampled_from(TRICKY) | st.characters(codec="utf-8")).map("".join))
 def test_ids_equal_the_librarys_on_any_text(name, text):
     library, own = both(name)
-    ids = np.frombuffer(own.packed_ids(text.encode()), PACKED_ID).tolist()
+    (ids,) = own.encode([text.encode()]).to_pylist()
     assert ids == library.encode(text, add_special_tokens=False).ids
 
 
