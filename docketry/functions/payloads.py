@@ -11,7 +11,13 @@ _STRICT = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "corrupt",
+    **dict.fromkeys(("maxNestingDepth", "maxNumLen", "maxStringLen"), str(2**31 - 1)),
 }
+
+# A name whose value is a list or an object. In valid JSON, this can't match inside a string.
+_SPACE = r"[ \t\r\n]*+"
+_BEFORE_NESTED = rf'([{{,]{_SPACE}"[A-Za-z\\][\w\\]*+(?<!\\)"{_SPACE}:)(?={_SPACE}[\[{{])'
+
 _LARGEST_LONG = 2**63 - 1
 
 
@@ -22,10 +28,14 @@ def with_json_object(rows: DataFrame, name: str, source: str, fields: Iterable[s
     stops after the first value and overlooks what follows, so the text is read inside a list, where
     it must turn out to be the only item between two seals. A seal holds the text's own hash, which
     the text cannot supply itself.
+
+    A field that holds a list or an object is null. Its value is moved to a field that nobody reads,
+    where it is only checked: a variant would refuse repeated names and very deep nesting.
     """
     digest = F.xxhash64(source).cast("string")
     seal = F.concat(F.lit('{"_seal":"'), digest, F.lit('"}'))
-    sealed = F.concat(F.lit('{"items":['), F.concat_ws(",", seal, source, seal), F.lit("]}"))
+    flat = F.regexp_replace(source, _BEFORE_NESTED, '$1null,"":')
+    sealed = F.concat(F.lit('{"items":['), F.concat_ws(",", seal, flat, seal), F.lit("]}"))
     members = ", ".join([*(f"`{field}` variant" for field in fields), "_seal string"])
     parsed = F.from_json(sealed, f"items array<struct<{members}>>, corrupt string", _STRICT)
 
