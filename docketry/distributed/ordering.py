@@ -19,7 +19,7 @@ from pyspark.sql.types import BooleanType, IntegralType, TimestampType
 
 from docketry.distributed.measures import LastKnown, Measure
 from docketry.distributed.ranges import Cut, nulls_first, with_cuts_passed
-from docketry.distributed.skew import HotKeys, probe
+from docketry.distributed.skew import HotKeys, Probes, probe
 from docketry.functions.columns import any_of
 
 
@@ -39,10 +39,20 @@ class Ordering:
     def fit(cls, rows: DataFrame, by: Sequence[str], within: Sequence[str] = ()) -> Self:
         """Choose cuts that balance ``rows``.
 
-        Any cuts give exact results. So fit on the stored table, which is cheap to read twice, and
-        use the ordering on whatever is derived from it.
+        Any cuts give exact results. So fit on the stored table, which is cheap to read once more,
+        and use the ordering on whatever is derived from it.
         """
-        probes = probe(rows, _sort_key(rows, by, within))
+        return cls._from_probes(by, within, probe(rows, _sort_key(rows, by, within)))
+
+    @classmethod
+    def fit_with_hot_keys(cls, rows: DataFrame, by: Sequence[str], key: str) -> tuple[Self, HotKeys]:
+        """An ordering over all rows, and the hot values of ``key``, from one pass."""
+        probes = probe(rows, _sort_key(rows, by, [key]))
+        ungrouped = probes._replace(keys=[(0, *position) for _, *position in probes.keys])
+        return cls._from_probes(by, (), ungrouped), HotKeys.from_probes([key], probes)
+
+    @classmethod
+    def _from_probes(cls, by: Sequence[str], within: Sequence[str], probes: Probes) -> Self:
         hot = HotKeys.from_probes(within, probes) if within else HotKeys((), {})
         to_cut = (key for key in probes.keys if not within or key[0] in hot.shares)
         cuts = (

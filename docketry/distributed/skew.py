@@ -20,16 +20,17 @@ from docketry.session import materialize, materialize_as_table
 
 MAX_BROADCAST_BYTES = 32 * 1024 * 1024
 
-# A table of no more rows than this isn't worth dividing.
-TINY_TABLE = 2_000
-
 # A share is the size of the pieces that a hot key is cut into. There are many for each shuffle
-# partition, so that hashing them to partitions evens out. The pairs are lower and upper limits.
+# partition, so that hashing them to partitions evens out. The pair is a lower and an upper limit.
 _SHARES_PER_PARTITION = 16
-_ROWS_PER_SHARE = (2_000, 1_000_000)
+_FEWEST_ROWS_PER_SHARE = 2_000
 _SHARES = (120, 32_768)
 _PROBES_PER_SHARE = 12
 
+# After this many rows of a partition, ever fewer are offered to the sample, each weighing more.
+_OFFERED_IN_FULL = 4096
+_ROWS_PER_PARTITION_ID = 2**33
+
 # A key is hot if it has more than this many shares.
 _HOT_SHARES = 4
 
@@ -44,15 +45,28 @@ class Probes(NamedTuple):
 
 
 def probe(rows: DataFrame, integers: Sequence[Column]) -> Probes:
-    """Sample integer columns: some 400,000 values each at most, however large ``rows`` is."""
-    total = rows.count()
-    if total <= TINY_TABLE:
-        return Probes([], per_share=1)
+    """Sample integer columns in one pass: some 400,000 rows at most, however large ``rows`` is.
+
+    Rows are thrown into a fixed number of slots, each of which keeps one by a weighted draw. The
+    weights also add up to an estimate of the number of rows, so nothing has to be counted first.
+    """
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    share_size = _clamp(total // (partitions * _SHARES_PER_PARTITION), *_ROWS_PER_SHARE)
-    shares = _clamp(total // share_size, *_SHARES)
-    fraction = min(1.0, shares * _PROBES_PER_SHARE / total)
-    keys = [tuple(row) for row in rows.sample(fraction, seed=0).select(*integers).collect()]
+    most_shares = _clamp(partitions * _SHARES_PER_PARTITION, *_SHARES)
+    names = [f"key_{index}" for index in range(len(integers))]
+    place = F.monotonically_increasing_id() % _ROWS_PER_PARTITION_ID + 1
+    slot = F.floor(F.rand(1 << 32) * (most_shares * _PROBES_PER_SHARE))
+    slots = (
+        rows.select(*integers, F.greatest(place / _OFFERED_IN_FULL, F.lit(1.0)))
+        .toDF(*names, "weight")
+        .where(F.rand(0) * F.col("weight") < 1)
+        .withColumns({"slot": slot, "draw": F.log1p(-F.rand(2 << 32)) / F.col("weight")})
+        .groupBy("slot")
+        .agg(F.sum("weight"), *(F.max_by(name, "draw") for name in names))
+        .collect()
+    )
+    total = round(sum(row[1] for row in slots))
+    shares = _clamp(total // _FEWEST_ROWS_PER_SHARE, _SHARES[0], most_shares)
+    keys = [row[2:] for row in sorted(slots)[: shares * _PROBES_PER_SHARE]]
     return Probes(keys, max(2, math.ceil(len(keys) / shares)))
 
 
@@ -96,7 +110,7 @@ class HotKeys:
 
     @classmethod
     def find(cls, rows: DataFrame, *columns: str) -> Self:
-        """Look for hot keys. ``rows`` is read twice, so give a table rather than a long plan."""
+        """Look for hot keys. That takes a pass, so give a table rather than a long plan."""
         return cls.from_probes(columns, probe(rows, [F.xxhash64(*columns)]))
 
     @classmethod

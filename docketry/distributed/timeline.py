@@ -1,19 +1,14 @@
-"""Relate very many timed facts to a timeline, whether that is short or long."""
+"""Relate very many timed facts to a timeline of any length."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from docketry.distributed.measures import LastKnown, Previous
+from docketry.distributed.measures import LastKnown
 from docketry.distributed.ordering import Ordering
-from docketry.distributed.ranges import nulls_first, with_cuts_passed
-from docketry.functions.columns import constant
 from docketry.session import materialize
 
-# A timeline of up to this many fixed-width rows is sent to the tasks as constants in the plan.
-SHORT_TIMELINE = 4_095
-
 
 def values_as_of(
     facts: DataFrame, updates: DataFrame, fields: Sequence[str], key: str, like: DataFrame | None
@@ -21,66 +16,24 @@ def values_as_of(
     """Add each of ``fields`` as it stood at the fact's ``ts``, null before its first update.
 
     ``updates`` are rows of ``field``, ``ts``, ``seq`` and the bigint ``value``. Each counts from
-    its own instant on, or from the beginning if it has none. If few of them change a value, the
-    facts stay where they are. Otherwise both are merged in time order and swept. The column ``key``
-    then spreads out facts of one instant, and the work is divided by ``like``, if given: a table
-    with the same times and keys that is cheaper to read.
+    its own instant on, or from the beginning if it has none. Updates and facts are merged in time
+    order and swept slice by slice. The column ``key`` spreads out the facts of one instant. The
+    slices are chosen on ``like``, if given: a table with the same times and keys that is cheaper to
+    read.
     """
-    updates = materialize(updates.select("field", "ts", "seq", "value"))
-    order = Ordering.fit(updates, by=["ts", "seq"], within=["field"])
-    changes = order.scan(updates, old=Previous("value")).where(~F.equal_null("value", "old"))
-    few = _rows_if_few(changes.select(F.unix_micros("ts"), "seq", "field", "value"))
-    if few is None:
-        return _sweep(facts, updates, fields, key, facts if like is None else like)
-
-    few.sort(key=lambda change: nulls_first(change[:2]))
-    states = [{}]
-    for _, _, field, value in few:
-        states.append(states[-1] | {field: value})
-    state_type = f"struct<{', '.join(f'{field} bigint' for field in fields)}>"
-    state = constant(states, f"array<{state_type}>")[F.col("_passed")]
-    placed = _with_passed(facts, [change[0] for change in few]).withColumn("_state", state)
-    return placed.select(*facts.columns, "_state.*")
-
-
-def snap_back(facts: DataFrame, edges: DataFrame) -> DataFrame:
-    """Move each fact's ``ts`` back to the last ``edges.ts`` at or before it, or to null if none.
-
-    No fact crosses an edge, and all those between two edges can then be summed before a shuffle.
-    With many edges that would gain little, and the facts are left as they are.
-    """
-    few = _rows_if_few(edges.select(F.unix_micros("ts")))
-    if few is None:
-        return facts
-    times = sorted({time for (time,) in few})
-    snapped = F.timestamp_micros(constant([None, *times], "array<bigint>")[F.col("_passed")])
-    return _with_passed(facts, times).withColumn("ts", snapped).drop("_passed")
-
-
-def _rows_if_few(timeline: DataFrame) -> list[tuple] | None:
-    rows = timeline.take(SHORT_TIMELINE + 1)
-    return [tuple(row) for row in rows] if len(rows) <= SHORT_TIMELINE else None
-
-
-def _with_passed(facts: DataFrame, times: Sequence[int | None]) -> DataFrame:
-    cuts = [(time,) for time in times]
-    return with_cuts_passed(facts, "_passed", F.struct(F.unix_micros("ts")), cuts)
-
-
-def _sweep(
-    facts: DataFrame, updates: DataFrame, fields: Sequence[str], key: str, like: DataFrame
-) -> DataFrame:
-    marks = updates.select(
-        "ts",
-        F.lit(False).alias("_is_fact"),
-        F.col("seq").alias("_tie"),
-        *(F.when(F.col("field") == field, F.col("value")).alias(field) for field in fields),
+    marks = materialize(
+        updates.select(
+            "ts",
+            F.lit(False).alias("_is_fact"),
+            F.col("seq").alias("_tie"),
+            *(F.when(F.col("field") == field, F.col("value")).alias(field) for field in fields),
+        )
     )
 
     def merged(rows: DataFrame) -> DataFrame:
         placed = rows.withColumns({"_is_fact": F.lit(True), "_tie": F.xxhash64(key)})
         return placed.unionByName(marks, allowMissingColumns=True)
 
-    order = Ordering.fit(merged(like), by=["ts", "_is_fact", "_tie"])
+    order = Ordering.fit(merged(facts if like is None else like), by=["ts", "_is_fact", "_tie"])
     swept = order.scan(merged(facts), **{field: LastKnown(field) for field in fields})
     return swept.where("_is_fact").select(*facts.columns, *fields)

@@ -22,7 +22,7 @@ from docketry.functions.columns import fan_out, is_true, or_default, record
 from docketry.functions.requests import is_server_fault, measured_duration
 from docketry.functions.text import non_empty
 from docketry.functions.times import MINUTE, floor_time, micros_between, shifted
-from docketry.operators.tracing import attribute_time, calls_with_flow
+from docketry.operators.tracing import attribute_time, call_order, calls_with_flow
 from docketry.operators.traffic import distinct_requests
 from docketry.session import materialize
 
@@ -110,8 +110,9 @@ def _observations(requests: DataFrame, calls: DataFrame, log: DataFrame) -> Data
     gateway = F.lit(domain.GATEWAY)
     answers = distinct_requests(requests, "ts", "flow", "status", "duration_ms")
     answers = answers.withColumn("service", gateway)
-    downstream = calls_with_flow(requests, calls).withColumnRenamed("started_at", "ts")
-    traces = attribute_time(requests, calls, min_duration_ms=0).withColumn("service", gateway)
+    order = call_order(calls)
+    downstream = calls_with_flow(requests, calls, order.hot).withColumnRenamed("started_at", "ts")
+    traces = attribute_time(requests, calls, 0, order).withColumn("service", gateway)
 
     fault, ms = is_server_fault(), measured_duration()
     # Where no required call failed, a failed answer is the gateway's own doing.

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from docketry import domain
 from docketry.distributed.measures import Following, Previous, RunningSum
 from docketry.distributed.ordering import Ordering
-from docketry.distributed.timeline import snap_back
 from docketry.functions.columns import fan_out, or_default, record
 from docketry.functions.requests import is_ok, measured_duration
 from docketry.functions.times import HOUR, MINUTE, SECOND, floor_time, shifted, to_micros, wide
@@ -90,7 +89,7 @@ def compare_episodes(requests: DataFrame, stretches: DataFrame, lead_in: timedel
     )
     tallies = _tallies()
     timeline = materialize(
-        distinct_requests(snap_back(requests, edges), "ts", "status", "duration_ms")
+        distinct_requests(requests, "ts", "status", "duration_ms")
         .groupBy("ts")
         .agg(*(F.sum(value).alias(name) for name, value in tallies.items()))
         .unionByName(edges, allowMissingColumns=True)

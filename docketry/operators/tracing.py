@@ -44,13 +44,18 @@ def propagate_status(requests: DataFrame, calls: DataFrame) -> DataFrame:
     )
 
 
-def calls_with_flow(requests: DataFrame, calls: DataFrame) -> DataFrame:
+def call_order(calls: DataFrame) -> Ordering:
+    """The calls of each request by their start. Operators on the same calls can share this."""
+    return Ordering.fit(calls, by=["started_at", "pos"], within=["request_id"])
+
+
+def calls_with_flow(
+    requests: DataFrame, calls: DataFrame, busy: HotKeys | None = None
+) -> DataFrame:
     """Each call once, with the ``flow`` of its request, or ``unknown`` if that was not recorded."""
-    return (
-        HotKeys.find(calls, "request_id")
-        .join(calls.distinct(), _one_per_request(requests, "flow"), "left", "pos")
-        .fillna({"flow": "unknown"})
-    )
+    busy = busy or HotKeys.find(calls, "request_id")
+    joined = busy.join(calls.distinct(), _one_per_request(requests, "flow"), "left", "pos")
+    return joined.fillna({"flow": "unknown"})
 
 
 def dependency_map(requests: DataFrame, calls: DataFrame) -> DataFrame:
@@ -67,7 +72,9 @@ def dependency_map(requests: DataFrame, calls: DataFrame) -> DataFrame:
     )
 
 
-def attribute_time(requests: DataFrame, calls: DataFrame, min_duration_ms: int) -> DataFrame:
+def attribute_time(
+    requests: DataFrame, calls: DataFrame, min_duration_ms: int, order: Ordering | None = None
+) -> DataFrame:
     """Split the duration of each traced request into waiting for calls and the gateway's own time.
 
     Calls are cut to the request's span, and overlapping ones count once. The ``culprit`` is the
@@ -84,7 +91,7 @@ def attribute_time(requests: DataFrame, calls: DataFrame, min_duration_ms: int)
         end_time("started_at").alias("ended_at"),
         (F.col("is_required") & is_server_fault()).alias("let_down"),
     ).distinct()
-    order = Ordering.fit(calls, by=["started_at", "pos"], within=["request_id"])
+    order = order or call_order(calls)
     clipped = order.hot.join(spans, slow, "inner", "pos").withColumns(
         {"start": F.greatest("started_at", "ts"), "end": F.least("ended_at", end_time())}
     )

@@ -5,7 +5,6 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from docketry.distributed import skew
 from docketry.session import get_session
 from tests.awkward import awkward_tables
 from tests.support import write_tables
@@ -25,14 +24,6 @@ def spark() -> Iterator[SparkSession]:
     session.stop()
 
 
-@pytest.fixture(scope="session", autouse=True)
-def divide_even_tiny_tables() -> Iterator[None]:
-    """Make the small tables of the tests take the same paths as large ones."""
-    with pytest.MonkeyPatch.context() as patch:
-        patch.setattr(skew, "TINY_TABLE", 0)
-        yield
-
-
 @pytest.fixture(scope="session")
 def data_root() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])

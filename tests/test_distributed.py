@@ -92,10 +92,11 @@ def test_slices_do_not_depend_on_partitioning(events):
     assert_same_rows(order.sliced(events.repartition(5)), order.sliced(events.coalesce(1)))
 
 
-def test_a_tiny_table_is_left_whole(events, monkeypatch):
-    monkeypatch.setattr(skew, "TINY_TABLE", SIZE)
-    assert Ordering.fit(events, ["id"]).slice_count == 1
-    assert not HotKeys.find(events, "key").shares
+def test_one_pass_balances_slices_even_if_partitions_are_sorted_and_uneven(spark):
+    rows = spark.range(300_000, numPartitions=1).union(spark.range(300_000, 310_000, 1, 5))
+    order = Ordering.fit(rows, ["id"])
+    sizes = values(order.sliced(rows).groupBy(order.slice_column).count(), "count")
+    assert len(sizes) > 100 and max(sizes) < 3 * statistics.mean(sizes)
 
 
 def test_text_cannot_be_an_order_column(events):

@@ -1,25 +1,20 @@
-"""The jobs that relate traffic to settings give the same rows when settings change very often."""
+"""Requests see the settings that were in force when they started."""
 
-import pytest
-
-from docketry.distributed import timeline
-from docketry.plans import catalog
 from docketry.plans.operations.settings import scenario_episodes, settings_as_of
 from tests.rows import patch, request, setting
-from tests.support import assert_same_rows, at, plan_of, run_sql, values, write_tables
-
-
-@pytest.mark.parametrize(
-    "job", ["settings_as_of", "scenario_impact", "scenario_episodes", "rate_vs_target"]
-)
-def test_a_long_timeline_is_swept_with_the_same_result(spark, awkward_dir, monkeypatch, job):
-    monkeypatch.setattr(timeline, "SHORT_TIMELINE", 3)
-    expected = run_sql(awkward_dir, catalog.expected_sql(job))
-    assert_same_rows(catalog.jobs()[job](spark, awkward_dir), expected)
+from tests.support import at, values, write_tables
 
 
-def test_with_a_short_timeline_requests_are_never_sorted(spark, sample_dir):
-    assert "Sort" not in plan_of(settings_as_of(spark, sample_dir))
+def test_thousands_of_changes_each_count_from_their_own_instant(spark, tmp_path):
+    halves = range(0, 12_100, 7)
+    data_dir = write_tables(
+        tmp_path,
+        control_settings=[setting("HIGH_CPU", enabled=True)],
+        setting_patches=[patch(minute, "HIGH_CPU", intensity=minute) for minute in range(1, 6001)],
+        api_requests=[request(half, ts=at(minutes=half / 2)) for half in halves],
+    )
+    tagged = values(settings_as_of(spark, data_dir), "request_id", "cpu_on", "cpu_level")
+    assert tagged == [(half, True, min(half // 2, 6000)) for half in halves]
 
 
 def test_an_episode_includes_its_start_and_ignores_a_switch_undone_at_once(spark, tmp_path):
