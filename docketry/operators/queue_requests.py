@@ -17,8 +17,8 @@ from docketry.functions.cases import sla_breached
 from docketry.functions.columns import all_of, constant, is_true, or_default
 from docketry.functions.times import floor_div
 from docketry.operators.queue import QUEUE_ORDER, pager_figures, with_queue_key
-from docketry.operators.search import search_hits
-from docketry.session import materialize
+from docketry.operators.search import Searches
+from docketry.session import materialize, run_together
 
 # The parts of a filter, each with the value that leaves it open.
 _LEFT_OPEN = {"q": "", "status": "", "case_type": "", "priority": "", "breached": False}
@@ -34,12 +34,13 @@ _BLOCK = 65_536
 def distinct_queue_requests(requests: DataFrame) -> DataFrame:
     """Each distinct ``params`` under its first ``request_id``, as a filter, page and page size.
 
-    Requests whose page or page size is not a whole number of up to nine digits are left out.
+    Requests whose page or page size is not a whole number of up to nine digits are left out. The
+    search text is put in lower case, so that all its spellings are searched for as one.
     """
     asked = F.col("params")
     page = _whole_number(asked["page"], default=1)
     size = _whole_number(asked["page_size"], default=domain.DEFAULT_PAGE_SIZE)
-    texts = ("q", "status", "case_type", "priority")
+    labels = ("status", "case_type", "priority")
     return (
         requests.where(asked.isNotNull())
         .groupBy("params")
@@ -47,7 +48,8 @@ def distinct_queue_requests(requests: DataFrame) -> DataFrame:
         .where(page.isNotNull() & size.isNotNull())
         .select(
             "request_id",
-            *(or_default(asked[name], "").alias(name) for name in texts),
+            F.lower(or_default(asked["q"], "")).alias("q"),
+            *(or_default(asked[name], "").alias(name) for name in labels),
             is_true(asked["sla_breached"] == "true").alias("breached"),
             F.greatest(page, F.lit(1)).alias("page"),
             F.least(F.greatest(size, F.lit(1)), F.lit(domain.MAX_PAGE_SIZE)).alias("page_size"),
@@ -58,8 +60,8 @@ def distinct_queue_requests(requests: DataFrame) -> DataFrame:
 def summarize_queue_requests(requests: DataFrame, cases: DataFrame, as_of: datetime) -> DataFrame:
     """The match count and pager figures of every distinct request."""
     asked = materialize(distinct_queue_requests(requests))
-    everyone, hits = _candidates(cases, asked, as_of)
-    totals = _count_per_filter(everyone.unionByName(hits), _shapes(asked))
+    candidates = _candidates(_keyed(cases, as_of), Searches(asked, cases))
+    totals = _count_per_filter(candidates, _shapes(asked))
     answered = HotKeys.find(asked, *_FILTER).join(asked, totals, "left", "request_id")
     figures = pager_figures(or_default("matches", 0), F.col("page"), F.col("page_size"))
     return answered.select("request_id", *figures)
@@ -69,19 +71,25 @@ def serve_queue_requests(requests: DataFrame, cases: DataFrame, as_of: datetime)
     """The cases on the page of every distinct request, with their position among its matches.
 
     The queue is cut into slices and each filter's matches are counted per slice. That shows which
-    slices hold a requested page, and only those are ever sorted.
+    slices hold a requested page. Only those are searched again and sorted, so the matches of a
+    broad search are never stored.
     """
     asked = materialize(distinct_queue_requests(requests))
     last = F.col("page") * F.col("page_size")
     pages = asked.withColumns({"first": last - F.col("page_size") + 1, "last": last})
 
-    everyone, hits = _candidates(cases, asked, as_of)
-    order = Ordering.fit(everyone, QUEUE_ORDER)
-    slice_ = order.slice_column
-    candidates = order.sliced(everyone.unionByName(materialize(hits)))
-    shapes = _shapes(asked)
-    counts = _count_per_filter(candidates, shapes, slice_)
+    keyed = _keyed(cases, as_of)
+    steps = {
+        "order": lambda: Ordering.fit(keyed, QUEUE_ORDER),
+        "searches": lambda: Searches(asked, cases),
+        "shapes": lambda: _shapes(asked),
+    }
+    order, searches, shapes = run_together(cases.sparkSession, steps).values()
+    slice_, sliced = order.slice_column, order.sliced(keyed)
+    counts = _count_per_filter(_candidates(sliced, searches), shapes, slice_)
     needed = broadcast_if_small(_needed_slices(counts, pages, slice_))
+    (in_use,) = needed.agg(F.collect_set(slice_)).first()
+    candidates = _candidates(sliced.where(F.col(slice_).isin(in_use)), searches)
 
     in_slice = Window.partitionBy(*_FILTER, slice_).orderBy(*QUEUE_ORDER)
     ranked = (
@@ -103,12 +111,13 @@ def _whole_number(text: Column, default: int) -> Column:
     return F.when(or_default(text, "") == "", default).when(is_number, text.try_cast("bigint"))
 
 
-def _candidates(cases: DataFrame, asked: DataFrame, as_of: datetime) -> tuple[DataFrame, DataFrame]:
+def _keyed(cases: DataFrame, as_of: datetime) -> DataFrame:
+    return with_queue_key(cases).withColumn("breached", is_true(sla_breached(as_of)))
+
+
+def _candidates(cases: DataFrame, searches: Searches) -> DataFrame:
     """Every case under the empty search text, and the cases that each other text finds."""
-    keyed = with_queue_key(cases).withColumn("breached", is_true(sla_breached(as_of)))
-    columns = [*_FILTER, *QUEUE_ORDER, "case_number"]
-    everyone = keyed.withColumn("q", F.lit(""))
-    return everyone.select(*columns), search_hits(keyed, asked).select(*columns)
+    return cases.withColumn("q", F.lit("")).unionByName(searches.hits(cases))
 
 
 def _shapes(asked: DataFrame) -> list[_Shape]:

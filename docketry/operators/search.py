@@ -29,27 +29,41 @@ _RARITY_SAMPLE = 0.01
 
 def search_hits(cases: DataFrame, texts: DataFrame) -> DataFrame:
     """A row with ``q`` and the case's columns for each non-empty ``texts.q`` and case it finds."""
-    searchable = cases.withColumns(
-        {"_name": F.lower("citizen_name"), "_number": F.lower("case_number")}
-    ).withColumn("_text", F.concat_ws(" ", "_name", "_number"))
-    typical = searchable.sample(_RARITY_SAMPLE, seed=0)
-    searches = materialize(_anchored(texts, typical))
-    in_use = F.collect_set(F.octet_length("_anchor"))
-    lengths, size = searches.agg(in_use, total_bytes(searches)).first()
-
-    offered = _pieces(searchable, _each_of(lengths))
-    if fits_broadcast(size):
-        candidates = offered.join(F.broadcast(searches), "_hash")
-    else:
-        common = HotKeys.find(_pieces(typical, _each_of(lengths)), "_hash")
-        narrow = offered.select("id", "_at", "_hash")
-        pairs = common.join(narrow, searches.hint("merge"), "inner", "id")
-        candidates = pairs.hint("merge").join(searchable, "id")
-
-    # A case may contain an anchor more than once.
-    is_first = F.octet_length(F.expr("substring_index(_text, _anchor, 1)")) + 1 == F.col("_at")
-    hits = candidates.where(is_first & (_fits("_name") | _fits("_number")))
-    return hits.select("q", *cases.columns)
+    return Searches(texts, cases).hits(cases)
+
+
+class Searches:
+    """The non-empty ``texts.q``, prepared once for searching ``cases`` or any part of them."""
+
+    def __init__(self, texts: DataFrame, cases: DataFrame):
+        typical = _searchable(cases).sample(_RARITY_SAMPLE, seed=0)
+        self._searches = materialize(_anchored(texts, typical))
+        in_use = F.collect_set(F.octet_length("_anchor"))
+        lengths, size = self._searches.agg(in_use, total_bytes(self._searches)).first()
+        self._lengths = _each_of(lengths)
+        self._common = None
+        if not fits_broadcast(size):
+            self._common = HotKeys.find(_pieces(typical, self._lengths), "_hash")
+
+    def hits(self, cases: DataFrame) -> DataFrame:
+        searchable = _searchable(cases)
+        offered = _pieces(searchable, self._lengths)
+        if self._common is None:
+            candidates = offered.join(F.broadcast(self._searches), "_hash")
+        else:
+            narrow = offered.select("id", "_at", "_hash")
+            pairs = self._common.join(narrow, self._searches.hint("merge"), "inner", "id")
+            candidates = pairs.hint("merge").join(searchable, "id")
+
+        # A case may contain an anchor more than once.
+        is_first = F.octet_length(F.expr("substring_index(_text, _anchor, 1)")) + 1 == F.col("_at")
+        hits = candidates.where(is_first & (_fits("_name") | _fits("_number")))
+        return hits.select("q", *cases.columns)
+
+
+def _searchable(cases: DataFrame) -> DataFrame:
+    lowered = {"_name": F.lower("citizen_name"), "_number": F.lower("case_number")}
+    return cases.withColumns(lowered).withColumn("_text", F.concat_ws(" ", "_name", "_number"))
 
 
 def _anchored(texts: DataFrame, typical: DataFrame) -> DataFrame:
