@@ -15,11 +15,11 @@ from docketry.functions.draws import pick, portable_draw
 from docketry.functions.times import HOUR, shifted
 
 _INTAKE_TEXTS = (
-    "Filing logged and passed on for review.",
-    "Details checked against the form.",
-    "First look at eligibility done.",
-    "Handed to the responsible desk.",
-    "Enclosures scanned and filed.",
+    "Acknowledgement letter sent by post.",
+    "Applicant prefers to be reached by telephone.",
+    "No earlier case found under this name.",
+    "Expected waiting time explained.",
+    "No interpreter is needed.",
 )
 
 # The office's standard wording for a case in each of these statuses.

@@ -2,11 +2,11 @@ WITH notes AS (
     SELECT 1 AS kind_order, id AS case_id, 'intake' AS kind,
            coalesce(assigned_officer, 'Intake System') AS author,
            [
-               'Filing logged and passed on for review.',
-               'Details checked against the form.',
-               'First look at eligibility done.',
-               'Handed to the responsible desk.',
-               'Enclosures scanned and filed.'
+               'Acknowledgement letter sent by post.',
+               'Applicant prefers to be reached by telephone.',
+               'No earlier case found under this name.',
+               'Expected waiting time explained.',
+               'No interpreter is needed.'
            ][1 + ('0x' || md5('42:intake:' || id)[:8])::BIGINT % 5] AS body,
            created_at + INTERVAL 6 HOUR AS created_at
     FROM cases
