@@ -1,4 +1,4 @@
-"""Run any ready-made job from the command line: ``python -m docketry JOB DATA_DIR [OPTIONS]``."""
+"""Run any ready-made job from the command line: ``python -m docketry JOB FOLDER... [OPTIONS]``."""
 
 import argparse
 import inspect
@@ -16,6 +16,7 @@ _READERS: dict[Any, Callable[[str], Any]] = {
     datetime: datetime.fromisoformat,
     date: date.fromisoformat,
     Mapping: json.loads,
+    Sequence: json.loads,
 }
 
 
@@ -47,7 +48,7 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 def _add_parameter(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
     if parameter.default is inspect.Parameter.empty:
-        command.add_argument(parameter.name)
+        command.add_argument(parameter.name, nargs="+" if parameter.name == "data_dir" else None)
         return
 
     kind = parameter.annotation

@@ -1,14 +1,16 @@
 """Cases one by one, with their notes and documents."""
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from docketry.domain import SNAPSHOT_TIME
+from docketry.functions.columns import constant_rows
 from docketry.operators import detail, documents
 from docketry.plans.outputs import Tables, run_job
-from docketry.sources.store import Replace
+from docketry.sources.store import Empty, Replace
 from docketry.sources.tables import read_table, read_tables
 
 # The fields of an exported line that are read back to describe it.
@@ -18,10 +20,19 @@ _EXPORT_OUTLINE = (
 )
 
 
-def case_detail(spark: SparkSession, data_dir: str, as_of: datetime = SNAPSHOT_TIME) -> DataFrame:
-    """Every case as its own page shows it: with breach flag, notes and documents."""
+def case_detail(
+    spark: SparkSession,
+    data_dir: str,
+    as_of: datetime = SNAPSHOT_TIME,
+    ids: Sequence[int] | None = None,
+) -> DataFrame:
+    """Every case as its own page shows it: with breach flag, notes and documents.
+
+    Given ``ids``, only their rows are read, and each gets a ``code``: 200, or 404 if it is unknown.
+    """
     tables = read_tables(spark, data_dir, "cases", "case_notes", "document_replies")
-    return detail.case_detail(*tables, as_of)
+    found = detail.case_detail(*_of_cases(ids, *tables), as_of)
+    return found if ids is None else _answers(found, ids)
 
 
 def case_note_pages(spark: SparkSession, data_dir: str, page_size: int = 100) -> DataFrame:
@@ -55,14 +66,25 @@ def case_report_export(
 
 
 def export_case_json(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    ids: Sequence[int] | None = None,
 ) -> DataFrame:
-    """Write each case with its notes as a line of JSON, and describe the lines as written."""
+    """Write each case with its notes as a line of JSON, and describe the lines as written.
 
-    def build(cases: DataFrame, notes: DataFrame) -> Tables:
-        return {"cases_json": Replace(detail.with_notes(cases, notes), format="json")}
+    Given ``ids``, only those cases are read and written. The table ``unknown_ids`` lists the rest.
+    """
 
-    version = run_job(spark, "export", data_dir, ["cases", "case_notes"], output_dir, build)
+    def build(cases: DataFrame, notes: DataFrame) -> Tables:
+        cases, notes = _of_cases(ids, cases, notes)
+        unknown = _answers(cases, ids or []).where(F.col("code") == 404).select("id")
+        return {
+            "cases_json": Replace(detail.with_notes(cases, notes), format="json"),
+            "unknown_ids": Replace(unknown) if ids else Empty(unknown.schema),
+        }
+
+    version = run_job(spark, "export", data_dir, ["cases", "case_notes"], output_dir, build, ids)
     return (
         version.lines("cases_json")
         .select(F.from_json("value", _EXPORT_OUTLINE).alias("case"), "value")
@@ -80,6 +102,36 @@ def export_case_json(
     )
 
 
+def export_case_pages(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    page_size: int = 100,
+    ids: Sequence[int] | None = None,
+) -> DataFrame:
+    """Write cases and pages of their notes as JSON lines of bounded size, and list the pages.
+
+    Unlike ``export_case_json``, this holds however many notes one case has.
+    """
+
+    def build(cases: DataFrame, notes: DataFrame) -> Tables:
+        cases, notes = _of_cases(ids, cases, notes)
+        return {
+            "case_heads_json": Replace(detail.with_note_count(cases, notes), format="json"),
+            "note_pages_json": Replace(detail.note_pages(cases, notes, page_size), format="json"),
+        }
+
+    inputs = ["cases", "case_notes"]
+    version = run_job(spark, "pages", data_dir, inputs, output_dir, build, page_size, ids)
+    return version.table("note_pages_json").select(
+        "case_id",
+        "page",
+        F.size("notes").cast("bigint").alias("note_count"),
+        F.element_at("notes", 1)["id"].alias("first_note_id"),
+        F.element_at("notes", -1)["id"].alias("last_note_id"),
+    )
+
+
 def document_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The processed documents of every case, with page counts and checksums."""
     return documents.document_manifest(read_table(spark, data_dir, "cases"))
@@ -94,3 +146,16 @@ def document_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
 def profile_attachments(spark: SparkSession, data_dir: str) -> DataFrame:
     """The checksum, pages and size of every uploaded file, and whether it could be read."""
     return documents.profile_attachments(read_table(spark, data_dir, "attachments"))
+
+
+def _of_cases(ids: Sequence[int] | None, cases: DataFrame, *children: DataFrame) -> list[DataFrame]:
+    """Each table's rows for the given cases, by a filter that reaches its files."""
+    if ids is None:
+        return [cases, *children]
+    chosen = (rows.where(F.col("case_id").isin(*ids)) for rows in children)
+    return [cases.where(F.col("id").isin(*ids)), *chosen]
+
+
+def _answers(cases: DataFrame, ids: Sequence[int]) -> DataFrame:
+    asked = constant_rows(cases.sparkSession, ({"id": id} for id in set(ids)), "id bigint")
+    return asked.join(cases.withColumn("code", F.lit(200)), "id", "left").fillna({"code": 404})

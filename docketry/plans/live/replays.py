@@ -86,13 +86,14 @@ def stream_request_counters(
     progress_dir: str | None = None,
     batches: int = _BATCHES,
     every_seconds: int = 15,
-    lateness_seconds: int = 600,
+    lateness_seconds: int | None = None,
 ) -> DataFrame:
     """Stream the requests into counts of starts and completions per window and flow.
 
-    They are replayed by start time, so none is dropped, whatever lateness is allowed.
+    By default a request counts however late it comes. Beyond a given lateness, it is set aside.
     """
-    every, lateness = timedelta(seconds=every_seconds), timedelta(seconds=lateness_seconds)
+    every = timedelta(seconds=every_seconds)
+    lateness = None if lateness_seconds is None else timedelta(seconds=lateness_seconds)
     job = partial(traffic.count_requests, every=every, lateness=lateness)
     return _run(spark, data_dir, _REQUESTS, job, store_dir, progress_dir, batches).table("counters")
 

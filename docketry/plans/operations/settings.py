@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from docketry.operators import scenarios, settings
-from docketry.plans.outputs import Tables, run_job
-from docketry.sources.store import Replace
-from docketry.sources.tables import read_tables
+from docketry.plans.outputs import advance
+from docketry.sources.store import Replace, Update
+from docketry.sources.tables import Base, read_tables
 
 SETTINGS_AND_PATCHES = ("control_settings", "setting_patches")
 TRAFFIC_AND_SETTINGS = ("api_requests", *SETTINGS_AND_PATCHES)
@@ -26,14 +26,17 @@ def apply_setting_patches(
 ) -> DataFrame:
     """Publish the settings as all updates leave them, with the refused updates set aside."""
 
-    def build(stored: DataFrame, patches: DataFrame) -> Tables:
+    def build(base: Base, patches: DataFrame) -> Update:
+        stored = base.tables["control_settings"]
         refused = settings.normalize_patches(patches, stored).where(F.col("code") != 200)
-        return {
+        tables = {
             "control_settings": Replace(settings.current_settings(stored, patches)),
             "quarantine": Replace(refused.select(*patches.columns, "code")),
         }
+        return Update(tables)
 
-    version = run_job(spark, "settings", data_dir, SETTINGS_AND_PATCHES, output_dir, build)
+    state, changes = ["control_settings"], ["setting_patches"]
+    version = advance(spark, "settings", data_dir, state, changes, output_dir, build)
     return settings.with_standard_settings(version.table("control_settings"))
 
 

@@ -8,11 +8,14 @@ from typing import Any
 from pyspark.sql import SparkSession
 
 from docketry.session import new_folder
-from docketry.sources.store import Change, Store, Version
-from docketry.sources.tables import fingerprint, read_tables
+from docketry.sources.store import Change, Store, Update, Version
+from docketry.sources.tables import Base, DataDir, data_folders, fingerprint, read_tables
 
 Tables = Mapping[str, Change]
 
+# Tables that refer to each other, and so must come from the same line of versions.
+_LINKED_TABLES = {"cases", "case_notes"}
+
 
 def output_store(spark: SparkSession, output_dir: str | None, job: str) -> Store:
     """The store in ``output_dir``, or without one a new store in the shared scratch folder."""
@@ -21,7 +24,7 @@ def output_store(spark: SparkSession, output_dir: str | None, job: str) -> Store
 
 def publish_once(store: Store, identity: Sequence[Any], build: Callable[[], Tables]) -> Version:
     """Publish what ``build`` gives, unless the current version came from the same ``identity``."""
-    run = hashlib.sha256(json.dumps(identity, default=str).encode()).hexdigest()
+    run = _digest(identity)
     current = store.current()
     if current and current.labels.get("run") == run:
         return current
@@ -31,7 +34,7 @@ def publish_once(store: Store, identity: Sequence[Any], build: Callable[[], Tabl
 def run_job(
     spark: SparkSession,
     job: str,
-    data_dir: str,
+    data_dir: DataDir,
     inputs: Sequence[str],
     output_dir: str | None,
     build: Callable[..., Tables],
@@ -43,7 +46,47 @@ def run_job(
     anything twice, and one with unchanged input and ``parameters`` has nothing to do.
     """
     store = output_store(spark, output_dir, job)
-    if store.root == data_dir.rstrip("/"):
+    if store.root in data_folders(data_dir):
         raise ValueError("the output folder must not be the input folder")
-    identity = [job, *fingerprint(spark, data_dir, *inputs), *parameters]
-    return publish_once(store, identity, lambda: build(*read_tables(spark, data_dir, *inputs)))
+
+    def checked() -> Tables:
+        tables, current = build(*read_tables(spark, data_dir, *inputs)), store.current()
+        carried = _LINKED_TABLES.intersection(current.layouts if current else ()) - tables.keys()
+        if carried and _LINKED_TABLES & tables.keys():
+            raise ValueError(f"{store.root} holds {min(carried)}, which this output would not fit")
+        return tables
+
+    return publish_once(store, [job, *fingerprint(spark, data_dir, *inputs), *parameters], checked)
+
+
+def advance(
+    spark: SparkSession,
+    job: str,
+    data_dir: DataDir,
+    state: Sequence[str],
+    changes: Sequence[str],
+    output_dir: str | None,
+    build: Callable[..., Update],
+    *parameters: Any,
+) -> Version:
+    """Publish ``build(base, *change tables)`` on top of what the store in ``output_dir`` holds.
+
+    Each ``state`` table comes from the store once it is there. The one in ``data_dir`` only starts
+    it off. If the same ``changes`` were applied before, the version that they made is returned and
+    nothing is written. A job without change tables is skipped only if it was the last to run.
+    """
+    store = output_store(spark, output_dir, job)
+    run = _digest([job, *fingerprint(spark, data_dir, *changes), *parameters])
+    newest_first = store.numbers()[::-1]
+    for version in map(store.version, newest_first if changes else newest_first[:1]):
+        if version.labels.get("run") == run:
+            return version
+
+    tables = read_tables(spark, [store.root, *data_folders(data_dir)], *state)
+    base = Base(store.current(), dict(zip(state, tables, strict=True)))
+    update = build(base, *read_tables(spark, data_dir, *changes))
+    return store.publish(update.changes, {**update.labels, "run": run})
+
+
+def _digest(identity: Sequence[Any]) -> str:
+    return hashlib.sha256(json.dumps(identity, default=str).encode()).hexdigest()

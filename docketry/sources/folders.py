@@ -49,8 +49,16 @@ class FileSystem:
     def size(self, path: str) -> int:
         return self._files.getContentSummary(self._path(path)).getLength()
 
-    def fingerprint(self, path: str) -> str:
-        """Text that changes when the file or folder is rewritten or added to."""
-        content = self._files.getContentSummary(self._path(path))
-        changed_at = self._files.getFileStatus(self._path(path)).getModificationTime()
-        return f"{path}:{content.getFileCount()}:{content.getLength()}:{changed_at}"
+    def stamp(self, path: str) -> str | None:
+        """A file's length and the time it was last written; None for a folder."""
+        status = self._files.getFileStatus(self._path(path))
+        return f"{status.getLen()}:{status.getModificationTime()}" if status.isFile() else None
+
+    def matching(self, pattern: str) -> list[tuple[str, int]]:
+        """The path and the length of each file that fits a glob pattern."""
+        entries = self._files.globStatus(self._path(pattern)) or ()
+        return [(entry.getPath().toString(), entry.getLen()) for entry in entries if entry.isFile()]
+
+    def uri(self, path: str) -> str:
+        """The absolute address of a path, with its scheme."""
+        return self._files.makeQualified(self._path(path)).toUri().toASCIIString()

@@ -3,9 +3,21 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from docketry.sources.folders import FileSystem
+
+_LISTING = "path string, length bigint, modified_ns bigint"
+_BATCH_BYTES = 8 * 1024 * 1024
+
 
 def read_log_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The table ``access_log`` from text files, compressed or not, at ``<service>/<any name>``."""
+    """The table ``access_log`` from text files, compressed or not, at ``<service>/<any name>``.
+
+    Spark's reader skips names that begin with ``_`` or ``.``, so such a log is refused.
+    """
+    files = FileSystem(spark, folder)
+    hidden = (*files.matching(f"{folder}/*/[_.]*"), *files.matching(f"{folder}/[_.]*/*"))
+    if skipped := [path for path, length in hidden if length and not path.endswith(".crc")]:
+        raise ValueError(f"rename {skipped[0]}: logs can't be read under a name with _ or . in front")
     return spark.read.text(folder, recursiveFileLookup=True).select(
         # Directly on a file scan, a task that is run again numbers its lines the same way.
         F.monotonically_increasing_id().alias("line_id"),
@@ -15,15 +27,75 @@ def read_log_files(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def read_upload_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The table ``attachments`` from files at ``<seq>/<file name>``."""
-    files = spark.read.load(folder, "binaryFile", recursiveFileLookup=True)
-    return files.select(
+    """The table ``attachments`` from files at ``<seq>/<file name>``, whatever their name or size.
+
+    Senders choose the names, and Spark's own reader would skip empty and hidden-looking files. So
+    the executors list and read them through Arrow, which reaches local, HDFS, S3, GCS and Azure
+    storage.
+    """
+    root = FileSystem(spark, folder).uri(folder)
+
+    def read(batches):
+        import pyarrow.fs
+
+        files, _ = pyarrow.fs.FileSystem.from_uri(root)
+        for batch in batches:
+            contents, size = [], 0
+            for done, path in enumerate(batch["path"].to_pylist(), start=1):
+                with files.open_input_file(path) as stream:
+                    contents.append(stream.read())
+                size += len(contents[-1])
+                if size > _BATCH_BYTES or done == len(batch):
+                    listed = batch.slice(done - len(contents), len(contents))
+                    yield listed.append_column("content", pyarrow.array(contents))
+                    contents, size = [], 0
+
+    uploads = list_upload_files(spark, folder).mapInArrow(read, f"{_LISTING}, content binary")
+    return uploads.select(
         _path_part(F.col("path"), -2).cast("bigint").alias("seq"),
-        F.col("modificationTime").alias("uploaded_at"),
+        F.timestamp_micros(F.expr("modified_ns DIV 1000")).alias("uploaded_at"),
         _path_part(F.col("path"), -1).alias("file_name"),
         F.col("content").alias("file_bytes"),
     )
 
 
+def list_upload_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The ``path``, ``length`` and ``modified_ns`` of every upload.
+
+    One task names the folders, and all tasks share the work of looking into them. The checksum that
+    Hadoop leaves beside a local file is no upload.
+    """
+    root = FileSystem(spark, folder).uri(folder)
+
+    def list_folders(_):
+        import pyarrow.fs
+
+        files, top = pyarrow.fs.FileSystem.from_uri(root)
+        entries = files.get_file_info(pyarrow.fs.FileSelector(top))
+        paths = pyarrow.array([entry.path for entry in entries if not entry.is_file], "string")
+        yield from pyarrow.table({"folder": paths}).to_batches(10_000)
+
+    def list_files(batches):
+        import pyarrow.fs
+
+        files, _ = pyarrow.fs.FileSystem.from_uri(root)
+        for batch in batches:
+            found = []
+            for path in batch["folder"].to_pylist():
+                entries = files.get_file_info(pyarrow.fs.FileSelector(path, recursive=True))
+                checksums = {f".{entry.base_name}.crc" for entry in entries}
+                found += (
+                    {"path": entry.path, "length": entry.size, "modified_ns": entry.mtime_ns}
+                    for entry in entries
+                    if entry.is_file and entry.base_name not in checksums
+                )
+            if found:
+                yield pyarrow.RecordBatch.from_pylist(found)
+
+    folders = spark.range(1, numPartitions=1).mapInArrow(list_folders, "folder string")
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return folders.repartition(tasks, "folder").mapInArrow(list_files, _LISTING)
+
+
 def _path_part(path: Column, position: int) -> Column:
     return F.split_part(path, F.lit("/"), F.lit(position))

@@ -9,9 +9,9 @@ has one writer at a time and any number of readers.
 import json
 import uuid
 from collections.abc import Mapping, Sequence
-from dataclasses import asdict, dataclass, replace
+from dataclasses import asdict, dataclass, field, replace
 from functools import partial, reduce
-from typing import Any
+from typing import Any, Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -36,11 +36,12 @@ _FORMAT_OPTIONS = {
 
 @dataclass(frozen=True)
 class Replace:
-    """Make these rows the whole table."""
+    """Make these rows the whole table. It is kept in ``sort_by`` order, for lookups by that."""
 
     rows: DataFrame
     partition_by: Sequence[str] = ()
     format: str = "parquet"
+    sort_by: Sequence[str] = ()
 
 
 @dataclass(frozen=True)
@@ -63,11 +64,23 @@ class Empty:
     """Make this a table without rows."""
 
     schema: StructType
+    sort_by: Sequence[str] = ()
 
 
 Change = Replace | Append | Upsert | Empty
 
 
+@dataclass(frozen=True)
+class Update:
+    """What a run changes in the store, and the small facts that the next run will need."""
+
+    changes: Mapping[str, Change]
+    labels: Mapping[str, Any] = field(default_factory=dict)
+
+    def with_changes(self, **changes: Change) -> Self:
+        return replace(self, changes={**self.changes, **changes})
+
+
 @dataclass(frozen=True)
 class Layout:
     """Where and how a table is stored. ``parts`` are folders below the store, oldest first."""
@@ -77,6 +90,7 @@ class Layout:
     key: Sequence[str] = ()
     partition_by: Sequence[str] = ()
     format: str = "parquet"
+    sort_by: Sequence[str] = ()
 
 
 @dataclass(frozen=True)
@@ -94,6 +108,10 @@ class Version:
     def folders(self, name: str) -> list[str]:
         return [f"{self.store.root}/{part}" for part in self.layouts[name].parts]
 
+    def fingerprint(self, name: str) -> str:
+        """Folders are never changed, so their names stand for their content."""
+        return ",".join(self.folders(name))
+
     def lines(self, name: str) -> DataFrame:
         """The raw lines of a JSON table, as the column ``value``."""
         return self.store.spark.read.text(self.folders(name))
@@ -172,31 +190,41 @@ class Store:
 
     def _apply(self, change: Change, stored: Layout | None, part: str) -> Layout:
         if isinstance(change, Empty):
-            return Layout(change.schema.jsonValue())
+            return Layout(change.schema.jsonValue(), sort_by=change.sort_by)
 
-        fresh = Layout(change.rows.schema.jsonValue())
+        rows, layout = change.rows, Layout(change.rows.schema.jsonValue())
         if isinstance(change, Replace):
-            layout = replace(fresh, partition_by=change.partition_by, format=change.format)
-        elif isinstance(change, Upsert):
-            layout = replace(stored or fresh, key=change.key)
-        else:
-            layout = stored or fresh
-        layout = self._add_part(layout, change.rows, part)
+            options = ("partition_by", "format", "sort_by")
+            layout = replace(layout, **{name: getattr(change, name) for name in options})
+            rows = _in_ranges(rows, layout)
+        elif stored:
+            if unknown := set(rows.columns) - set(StructType.fromJson(stored.schema).names):
+                raise ValueError(f"the stored table has no columns {sorted(unknown)}")
+            layout = stored
+        if isinstance(change, Upsert):
+            layout = replace(layout, key=change.key)
+        layout = self._add_part(layout, rows, part)
         return self._compact(layout, f"{part}-merged") if len(layout.parts) > MAX_PARTS else layout
 
     def _compact(self, layout: Layout, part: str) -> Layout:
         """Merge the parts, but leave the oldest alone for as long as it outweighs all the rest."""
         oldest, *newer = (self._files.size(f"{self.root}/{name}") for name in layout.parts)
         kept = 1 if oldest > sum(newer) else 0
-        merged = self.read(replace(layout, parts=layout.parts[kept:]))
+        merged = _in_ranges(self.read(replace(layout, parts=layout.parts[kept:])), layout)
         return self._add_part(replace(layout, parts=layout.parts[:kept]), merged, part)
 
     def _add_part(self, layout: Layout, rows: DataFrame, part: str) -> Layout:
+        rows = rows.sortWithinPartitions(*layout.sort_by) if layout.sort_by else rows
         writer = rows.write.format(layout.format).options(**_FORMAT_OPTIONS[layout.format])
         writer.partitionBy(*layout.partition_by).save(f"{self.root}/{part}")
         return replace(layout, parts=[*layout.parts, part])
 
 
+def _in_ranges(rows: DataFrame, layout: Layout) -> DataFrame:
+    """Give each file of a sorted table a range of its own."""
+    return rows.repartitionByRange(*layout.sort_by) if layout.sort_by else rows
+
+
 def _merge(parts: Sequence[DataFrame], key: Sequence[str]) -> DataFrame:
     """All parts as one table. Where there is a key, the newest part that has it wins."""
     oldest, *newer = parts
@@ -208,6 +236,7 @@ def _merge(parts: Sequence[DataFrame], key: Sequence[str]) -> DataFrame:
         DataFrame.unionByName,
         (part.withColumn("_part", F.lit(index)) for index, part in enumerate(newer)),
     )
-    newest = changes.groupBy(*key).agg(F.max_by(F.struct(*oldest.columns), "_part").alias("row"))
+    values = F.struct(*oldest.drop(*key).columns)
+    newest = changes.groupBy(*key).agg(F.max_by(values, "_part").alias("row"))
     untouched = oldest.join(changes.select(*key), list(key), "left_anti")
-    return newest.select("row.*").unionByName(untouched)
+    return newest.select(*key, "row.*").unionByName(untouched).select(*oldest.columns)

@@ -1,6 +1,8 @@
 """Typed access to the input tables, and the way that the case table is laid out in a store."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from dataclasses import dataclass
+from typing import Any, NamedTuple, Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,10 +10,12 @@ from pyspark.sql import functions as F
 from docketry import domain
 from docketry.functions.columns import translate
 from docketry.sources.folders import FileSystem
-from docketry.sources.raw_files import read_log_files, read_upload_files
+from docketry.sources.raw_files import list_upload_files, read_log_files, read_upload_files
 from docketry.sources.schemas import CASE_COLUMNS, FIELDS, NOTE_COLUMNS, schema_of
 from docketry.sources.store import Replace, Store, Upsert, Version
 
+DataDir = str | Sequence[str]
+
 _RAW_READERS = {"access_log": read_log_files, "attachments": read_upload_files}
 
 # Known statuses get a folder each. Stray labels, which may not be fit for a path, share one.
@@ -19,33 +23,52 @@ _STATUS_FOLDER = "status_folder"
 _STATUS_FOLDERS = {status: status.lower().replace(" ", "-") for status in domain.STATUSES}
 
 
+@dataclass(frozen=True)
+class Base:
+    """The ``tables`` that a writing job builds on, and the store's current ``version``, if any."""
+
+    version: Version | None
+    tables: Mapping[str, DataFrame]
+
+    @classmethod
+    def of(cls, version: Version, tables: Sequence[str]) -> Self:
+        return cls(version, {name: version.table(name).select(*FIELDS[name]) for name in tables})
+
+    @property
+    def labels(self) -> Mapping[str, Any]:
+        return self.version.labels if self.version else {}
+
+    def is_stored(self, table: str) -> bool:
+        return self.version is not None and table in self.version.layouts
+
+
+def data_folders(data_dir: DataDir) -> list[str]:
+    folders = [data_dir] if isinstance(data_dir, str) else data_dir
+    return [folder.rstrip("/") for folder in folders]
+
+
 def read_table(
-    spark: SparkSession, data_dir: str, table: str, columns: Sequence[str] | None = None
+    spark: SparkSession, data_dir: DataDir, table: str, columns: Sequence[str] | None = None
 ) -> DataFrame:
-    """Read a table with its declared schema.
+    """Read a table with its declared schema. A JSON line that doesn't fit it fails the job.
 
-    ``data_dir`` is a store, whose current version is read, or holds ``<table>.parquet`` or
-    ``<table>.json``, as a file or a folder. Logs and uploads may also be a folder ``<table>`` of
-    raw files.
+    A data folder is a store, whose current version is read, or holds ``<table>.parquet`` or
+    ``<table>.json``, as a file or a folder, or both. Logs and uploads may also be a folder
+    ``<table>`` of raw files. Of several data folders, the first that has the table counts.
     """
     (rows,) = read_tables(spark, data_dir, table)
     return rows.select(*columns) if columns else rows
 
 
-def read_tables(spark: SparkSession, data_dir: str, *tables: str) -> list[DataFrame]:
+def read_tables(spark: SparkSession, data_dir: DataDir, *tables: str) -> list[DataFrame]:
     """Read several tables. From a store, all come from the same version."""
-    if version := Store(spark, data_dir).current():
-        return [version.table(table).select(*FIELDS[table]) for table in tables]
-    files = FileSystem(spark, data_dir)
-    return [_read(spark, table, *_locate(files, data_dir, table)) for table in tables]
+    located = _locate(spark, data_dir, tables)
+    return [place.table(name).select(*FIELDS[name]) for name, place in located]
 
 
-def fingerprint(spark: SparkSession, data_dir: str, *tables: str) -> list[str]:
-    """Texts that change when the files behind ``read_tables`` are replaced or added to."""
-    if version := Store(spark, data_dir).current():
-        return [folder for table in tables for folder in version.folders(table)]
-    files = FileSystem(spark, data_dir)
-    return [files.fingerprint(_locate(files, data_dir, table)[0]) for table in tables]
+def fingerprint(spark: SparkSession, data_dir: DataDir, *tables: str) -> list[str]:
+    """Texts that change when a file behind ``read_tables`` is added, removed or rewritten."""
+    return [place.fingerprint(name) for name, place in _locate(spark, data_dir, tables)]
 
 
 def replace_cases(cases: DataFrame, *more_columns: str) -> Replace:
@@ -53,8 +76,13 @@ def replace_cases(cases: DataFrame, *more_columns: str) -> Replace:
     return Replace(_laid_out(cases, *more_columns), partition_by=[_STATUS_FOLDER])
 
 
+def cases_by_id(cases: DataFrame) -> Replace:
+    """Store a case table by id, for a writer that changes a few cases at a time."""
+    return Replace(_laid_out(cases), sort_by=["id"])
+
+
 def upsert_cases(cases: DataFrame) -> Upsert:
-    """Store new and changed cases on top of a table written by ``replace_cases``."""
+    """Store new and changed cases on top of a stored case table."""
     return Upsert(_laid_out(cases), key=["id"])
 
 
@@ -71,21 +99,47 @@ def stored_cases(version: Version, status: str | None = None) -> DataFrame:
     return cases.select(*CASE_COLUMNS)
 
 
-def _locate(files: FileSystem, data_dir: str, table: str) -> tuple[str, str]:
-    """The path and the format of a table."""
-    stem = f"{data_dir.rstrip('/')}/{table}"
-    for file_format in ("parquet", "json"):
-        if files.exists(f"{stem}.{file_format}"):
-            return f"{stem}.{file_format}", file_format
-    if table in _RAW_READERS and files.exists(stem):
-        return stem, "raw"
-    raise FileNotFoundError(f"{data_dir} has no table {table}")
-
-
-def _read(spark: SparkSession, table: str, path: str, file_format: str) -> DataFrame:
-    if file_format == "raw":
-        return _RAW_READERS[table](spark, path)
-    return spark.read.load(path, file_format, schema_of(table))
+class _Files(NamedTuple):
+    """A table that lies in plain files."""
+
+    spark: SparkSession
+    path: str
+    format: str
+
+    def table(self, name: str) -> DataFrame:
+        if self.format == "raw":
+            return _RAW_READERS[name](self.spark, self.path)
+        return self.spark.read.load(self.path, self.format, schema_of(name), mode="FAILFAST")
+
+    def fingerprint(self, name: str) -> str:
+        """Sums up the path, the length and the time of change of every file."""
+        if stamp := FileSystem(self.spark, self.path).stamp(self.path):
+            return f"{self.path}:{stamp}"
+        if (name, self.format) == ("attachments", "raw"):
+            files = list_upload_files(self.spark, self.path)
+        else:
+            files = self.spark.read.load(self.path, "binaryFile", recursiveFileLookup=True)
+        (digest,) = files.agg(F.bit_xor(F.xxhash64(*files.drop("content").columns))).first()
+        return f"{self.path}:{digest}"
+
+
+def _locate(
+    spark: SparkSession, data_dir: DataDir, tables: Sequence[str]
+) -> Iterator[tuple[str, Version | _Files]]:
+    """Each table with the first place that has it."""
+    versions = {folder: Store(spark, folder).current() for folder in data_folders(data_dir)}
+
+    def places(table: str) -> Iterator[Version | _Files]:
+        for folder, version in versions.items():
+            if version and table in version.layouts:
+                yield version
+            paths = {kind: f"{folder}/{table}.{kind}" for kind in ("parquet", "json")}
+            paths |= {"raw": f"{folder}/{table}"} if table in _RAW_READERS else {}
+            exists = FileSystem(spark, folder).exists
+            yield from (_Files(spark, path, kind) for kind, path in paths.items() if exists(path))
+        raise FileNotFoundError(f"there is no table {table} in {' or '.join(versions)}")
+
+    return ((table, next(places(table))) for table in tables)
 
 
 def _status_folder(status: Column) -> Column:

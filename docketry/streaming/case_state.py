@@ -1,40 +1,12 @@
 """Keep the case and note tables current from a stream of write requests."""
 
-from dataclasses import asdict, dataclass
-from typing import Self
-
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from docketry.distributed.skew import broadcast_if_small
-from docketry.operators.commands import CREATE, is_op, refusals
-from docketry.operators.keys import highest_id
-from docketry.operators.workflow import apply_commands, audit_notes, judge_commands
-from docketry.session import materialize
-from docketry.sources.schemas import NOTE_COLUMNS
-from docketry.sources.store import Append, Empty, Version
-from docketry.sources.tables import replace_cases, replace_notes, stored_cases, upsert_cases
-from docketry.streaming.sink import Sink, Update
-
-
-@dataclass(frozen=True)
-class _Counters:
-    """How far a version has counted. Kept as labels, so that no batch has to scan for them."""
-
-    case_id: int
-    note_id: int
-    seq: int | None
-
-    @classmethod
-    def of(cls, version: Version) -> Self:
-        if "counters" in version.labels:
-            return cls(**version.labels["counters"])
-        return cls(
-            highest_id(version.table("cases")),
-            highest_id(version.table("case_notes")),
-            version.table("seen_commands").agg(F.max("seq")).first()[0],
-        )
+from docketry import ledger
+from docketry.sources.store import Append, Empty, Update, Version
+from docketry.sources.tables import Base, cases_by_id, replace_notes
+from docketry.streaming.sink import Sink
 
 
 def keep_case_state(
@@ -44,46 +16,19 @@ def keep_case_state(
 
     While batches are rising ranges of ``seq``, the tables equal those of one replay of the whole
     log. A copy of an earlier command is ignored. An unseen command that has been overtaken goes to
-    ``quarantine`` as late, as do refused ones. A batch writes only the cases that it names.
+    ``quarantine`` as late, as do refused ones. Cases are stored by id, so that a batch reads and
+    writes only those that it names.
     """
     sink.begin_with(
         {
-            "cases": replace_cases(cases),
+            "cases": cases_by_id(cases),
             "case_notes": replace_notes(notes),
-            "quarantine": Empty(_as_late(commands).schema),
-            "seen_commands": Empty(commands.select("seq").schema),
+            "quarantine": Empty(ledger.as_late(commands).schema),
         }
     )
     return sink.start(commands, _apply_batch)
 
 
 def _apply_batch(batch: DataFrame, version: Version) -> Update:
-    last = _Counters.of(version)
-    lowest_seq, highest_seq = batch.agg(F.min("seq"), F.max("seq")).first()
-    is_fresh = F.lit(True) if last.seq is None else F.col("seq") > last.seq
-    fresh = batch.where(is_fresh)
-
-    named = broadcast_if_small(fresh.select(F.col("case_id").alias("id")).distinct())
-    touched = materialize(stored_cases(version).join(named, "id", "left_semi"))
-    judged = judge_commands(touched, fresh, last.case_id)
-    refused, seen = judged.refused, judged.commands.select("seq")
-
-    if None not in (last.seq, lowest_seq) and lowest_seq <= last.seq:
-        earlier = version.table("seen_commands").where(F.col("seq") >= lowest_seq)
-        late = materialize(batch.where(~is_fresh).distinct().join(earlier, "seq", "left_anti"))
-        refused, seen = refused.unionByName(_as_late(late)), seen.unionByName(late.select("seq"))
-
-    created, accepted = judged.accepted.agg(F.count_if(is_op(CREATE)), F.count("*")).first()
-    reached = max((seq for seq in (last.seq, highest_seq) if seq is not None), default=None)
-    changes = {
-        "cases": upsert_cases(apply_commands(touched, judged)),
-        "case_notes": Append(audit_notes(judged, last.note_id).select(*NOTE_COLUMNS)),
-        "quarantine": Append(refused),
-        "seen_commands": Append(seen),
-    }
-    counters = _Counters(last.case_id + created, last.note_id + accepted, reached)
-    return Update(changes, {"counters": asdict(counters)})
-
-
-def _as_late(commands: DataFrame) -> DataFrame:
-    return refusals(commands.withColumn("reason", F.lit("late")))
+    applied = ledger.apply_log(Base.of(version, ledger.TABLES), batch)
+    return applied.update.with_changes(quarantine=Append(applied.refused))

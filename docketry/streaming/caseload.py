@@ -15,8 +15,9 @@ from docketry.functions.cases import is_open, is_past_due
 from docketry.functions.columns import fan_out, is_true, or_default, record
 from docketry.operators.commands import status_requests
 from docketry.session import materialize
-from docketry.sources.store import Empty, Replace, Upsert, Version
-from docketry.streaming.sink import Sink, Update
+from docketry.sources.lookups import covering
+from docketry.sources.store import Empty, Replace, Update, Upsert, Version
+from docketry.streaming.sink import Sink
 
 
 def keep_dashboard(
@@ -25,7 +26,7 @@ def keep_dashboard(
     """Keep the table ``counts``: cases and deadline breaches per type and status."""
     states = _starting_states(cases, "case_type", is_true(is_past_due(as_of)).alias("past_due"))
     counts = _sum_counts(_counted(states.withColumn("weight", F.lit(1))))
-    sink.begin_with({"states": Replace(states), "counts": Replace(counts)})
+    sink.begin_with({"states": Replace(states, sort_by=["case_id"]), "counts": Replace(counts)})
     return sink.start(status_requests(commands), _move_counts)
 
 
@@ -38,7 +39,8 @@ def keep_breach_alerts(
     after it corrects or withdraws the alert. Read the alerts with ``standing_alerts``.
     """
     watched = _starting_states(cases.where(~is_past_due(watch_from)), "sla_due_date")
-    by_deadline = watched.sortWithinPartitions("sla_due_date")
+    # Commands skip files by the case, and the clock skips their pages by the deadline.
+    by_deadline = watched.repartitionByRange("case_id").sortWithinPartitions("sla_due_date")
     sink.begin_with({"states": Replace(by_deadline), "alerts": Empty(_verdicts(watched).schema)})
     return sink.start(commands, _raise_alerts)
 
@@ -77,10 +79,10 @@ def _sum_counts(counts: DataFrame) -> DataFrame:
 
 
 def _move_counts(requests: DataFrame, version: Version) -> Update:
-    latest = requests.groupBy("case_id").agg(F.max(_as_change()).alias("change"))
-    moves = materialize(
-        version.table("states").join(broadcast_if_small(latest), "case_id").where(_is_newer())
-    )
+    by_case = requests.groupBy("case_id")
+    latest = broadcast_if_small(by_case.agg(F.max(_as_change()).alias("change")))
+    named = version.table("states").where(covering(latest, "case_id"))
+    moves = materialize(named.join(latest, "case_id").where(_is_newer()))
     out_and_in = fan_out(
         record(status=F.col("status"), weight=-1), record(status=F.col("change.status"), weight=1)
     )
@@ -101,10 +103,11 @@ def _raise_alerts(commands: DataFrame, version: Version) -> Update:
 
     states = version.table("states")
     requests = status_requests(commands).select("case_id", "ts", _as_change().alias("change"))
+    named = states.where(covering(commands, "case_id"))
     changed = materialize(
         _changed(
             HotKeys.find(commands, "case_id")
-            .join(requests.distinct(), states, "inner", "change")
+            .join(requests.distinct(), named, "inner", "change")
             .where((F.col("ts") <= F.col("sla_due_date")) & _is_newer())
             .groupBy(*states.columns)
             .agg(F.max("change").alias("change"))

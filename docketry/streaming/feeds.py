@@ -16,15 +16,21 @@ _FEWEST_ROWS_PER_PARTITION = 200_000
 
 
 def watch(
-    spark: SparkSession, folder: str, table: str, max_files_per_batch: int | None = None
+    spark: SparkSession,
+    folder: str,
+    table: str,
+    max_files_per_batch: int | None = None,
+    max_bytes_per_batch: int | None = None,
 ) -> DataFrame:
     """Stream the Parquet files that arrive anywhere below ``folder``, with a table's schema.
 
-    ``max_files_per_batch`` holds a burst back for later batches. It drops nothing.
+    Either limit holds a burst back for later batches. Neither drops anything.
     """
     reader = spark.readStream.schema(schema_of(table)).option("recursiveFileLookup", True)
     if max_files_per_batch:
         reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
+    if max_bytes_per_batch:
+        reader = reader.option("maxBytesPerTrigger", max_bytes_per_batch)
     return reader.parquet(folder)
 
 

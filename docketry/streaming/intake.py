@@ -9,6 +9,9 @@ from pyspark.sql.streaming import StreamingQuery
 from docketry.functions.columns import is_true
 from docketry.functions.times import micros_between, to_micros
 from docketry.operators.commands import CREATE, is_op
+from docketry.session import materialize
+from docketry.sources.lookups import stored_rows_for
+from docketry.sources.store import Empty, Update, Upsert, Version
 from docketry.streaming.sink import Sink
 
 
@@ -17,26 +20,39 @@ def pair_attachments(
 ) -> StreamingQuery:
     """Keep the table ``intakes``: whether each create's upload came within ``tolerance`` of it.
 
-    A stream-stream outer join would hold each create back until a watermark passed it. Here both
-    sides feed one aggregate per ``seq`` instead, so a create is reported as ``missing`` at once and
-    corrected when its upload arrives. The state holds two times and a size, never the file.
+    A stream-stream outer join would hold each create back until a watermark passed it. Here each
+    batch is merged into the table ``pairs`` instead, so a create is reported as ``missing`` at once
+    and corrected when its upload arrives, however late. The stream keeps no state. The table holds
+    two times and a size per ``seq``, never the file, and is read only where the batch has rows.
     """
+
+    def merge(batch: DataFrame, version: Version) -> Update:
+        arrived = materialize(_paired(batch))
+        earlier = stored_rows_for(version.table("pairs"), arrived, "seq")
+        pairs = materialize(_paired(earlier.unionByName(arrived)))
+        tables = {"pairs": pairs, "intakes": _outcomes(pairs, tolerance)}
+        return Update({name: Upsert(rows, ["seq"]) for name, rows in tables.items()})
+
     creates = commands.where(is_op(CREATE)).select("seq", "ts")
     size = F.octet_length("file_bytes").cast("bigint")
     uploads = attachments.select("seq", "uploaded_at", size.alias("size_bytes"))
+    halves = creates.unionByName(uploads, allowMissingColumns=True)
+    tables = {"pairs": halves, "intakes": _outcomes(halves, tolerance)}
+    sink.begin_with({name: Empty(rows.schema, sort_by=["seq"]) for name, rows in tables.items()})
+    return sink.start(halves, merge)
+
+
+def _paired(halves: DataFrame) -> DataFrame:
+    known = (F.max(name).alias(name) for name in ("ts", "uploaded_at", "size_bytes"))
+    return halves.groupBy("seq").agg(*known)
+
 
+def _outcomes(pairs: DataFrame, tolerance: timedelta) -> DataFrame:
     in_time = is_true(F.abs(micros_between("ts", "uploaded_at")) <= to_micros(tolerance))
     outcome = F.when(~in_time, "missing").when(F.isnull("size_bytes"), "unreadable")
-    intakes = (
-        creates.unionByName(uploads, allowMissingColumns=True)
-        .groupBy("seq")
-        .agg(*(F.max(name).alias(name) for name in ("ts", "uploaded_at", "size_bytes")))
-        .where(F.isnotnull("ts"))
-        .select(
-            "seq",
-            "ts",
-            outcome.otherwise("attached").alias("outcome"),
-            *(F.when(in_time, F.col(name)).alias(name) for name in ("uploaded_at", "size_bytes")),
-        )
+    return pairs.where(F.isnotnull("ts")).select(
+        "seq",
+        "ts",
+        outcome.otherwise("attached").alias("outcome"),
+        *(F.when(in_time, F.col(name)).alias(name) for name in ("uploaded_at", "size_bytes")),
     )
-    return sink.upsert(intakes, "intakes", key=["seq"])

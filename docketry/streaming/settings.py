@@ -13,8 +13,8 @@ from pyspark.sql.streaming import StreamingQuery
 from docketry import domain
 from docketry.operators.settings import latest_changes, parse_patches, with_changes
 from docketry.session import materialize
-from docketry.sources.store import Append, Empty, Replace, Upsert, Version
-from docketry.streaming.sink import Sink, Update
+from docketry.sources.store import Append, Empty, Replace, Update, Upsert, Version
+from docketry.streaming.sink import Sink
 
 logger = logging.getLogger(__name__)
 

@@ -3,26 +3,17 @@
 import threading
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
-from typing import Any
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from docketry.session import overriding
-from docketry.sources.store import Change, Empty, Store, Upsert, Version
+from docketry.sources.store import Change, Empty, Store, Update, Upsert, Version
 
 # A stream copies the session's settings as it starts, so only one may be starting at a time.
 _STARTING = threading.Lock()
 
 
-@dataclass(frozen=True)
-class Update:
-    """What a batch changes in the store, and the small facts that the next batch will need."""
-
-    changes: Mapping[str, Change]
-    labels: Mapping[str, Any] = field(default_factory=dict)
-
-
 @dataclass(frozen=True)
 class Sink:
     """The store that a stream keeps current, and the folder where Spark records its progress.

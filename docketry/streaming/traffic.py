@@ -6,12 +6,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from docketry.functions.columns import is_true
+from docketry.functions.times import to_micros
 from docketry.operators.traffic import window_counts
 from docketry.session import materialize
 from docketry.sources.access_log import parse_access_log
-from docketry.sources.store import Empty, Upsert, Version
-from docketry.streaming.arrivals import first_sightings, with_lateness
-from docketry.streaming.sink import Sink, Update
+from docketry.sources.lookups import covering
+from docketry.sources.store import Append, Empty, Update, Upsert, Version
+from docketry.streaming.sink import Sink
 
 # A window alerts from this many server errors, if they are at least one line in so many.
 _FEWEST_ERRORS = 3
@@ -23,32 +25,57 @@ def count_requests(
 ) -> StreamingQuery:
     """Keep the table ``counters``: starts and good and failed completions per window and flow.
 
-    ``lateness`` is measured between start times, so it has to cover the time that a request takes.
+    The table ``seen`` tells which requests have been counted, so the stream keeps no state and no
+    copy is ever too late. Only its stretches with the batch's start times are read. If ``lateness``
+    is given, a request that started more than that before the latest of earlier batches leaves the
+    counters alone and goes to the table ``late``.
     """
     key = ["window_start", "flow"]
 
     def add(batch: DataFrame, version: Version) -> Update:
-        increase = materialize(window_counts(batch, every))
+        seen = version.table("seen").where(covering(batch, "start_micros"))
+        distinct = batch.dropDuplicates(["request_id"])
+        new = materialize(distinct.join(seen, "request_id", "left_anti"))
+        changes, labels = {"seen": Append(new.select(*seen.columns))}, {}
+        if lateness is not None:
+            clock = F.lit(version.labels.get("clock")).cast("bigint")
+            (labels["clock"],) = new.agg(F.greatest(F.max("start_micros"), clock)).first()
+            is_late = is_true(F.col("start_micros") < clock - to_micros(lateness))
+            changes["late"] = Append(new.where(is_late).drop("start_micros"))
+            new = new.where(~is_late)
+
+        increase = window_counts(new, every)
         so_far = version.table("counters").join(increase, key, "left_semi")
         sums = (F.sum(name).alias(name) for name in increase.drop(*key).columns)
-        counters = so_far.unionByName(increase).groupBy(*key).agg(*sums)
-        return Update({"counters": Upsert(counters, key)})
+        changes["counters"] = Upsert(so_far.unionByName(increase).groupBy(*key).agg(*sums), key)
+        return Update(changes, labels)
 
     outcomes = requests.select("request_id", "ts", "flow", "status", "duration_ms")
-    sink.begin_with({"counters": Empty(window_counts(outcomes, every).schema)})
-    return sink.start(first_sightings(outcomes, "ts", lateness), add)
+    dated = outcomes.withColumn("start_micros", F.unix_micros("ts"))
+    sightings = dated.select("request_id", "start_micros")
+    sink.begin_with(
+        {
+            "counters": Empty(window_counts(outcomes, every).schema),
+            "seen": Empty(sightings.schema, sort_by=["start_micros"]),
+            "late": Empty(outcomes.schema),
+        }
+    )
+    return sink.start(dated, add)
 
 
 def alert_on_log_errors(lines: DataFrame, lateness: timedelta | None, sink: Sink) -> StreamingQuery:
     """Keep the table ``alerts``: the sliding five-minute windows with too many server errors.
 
     Later lines can dilute a window's errors, so each row says whether its alert still ``stands``.
+    Windows that are more than ``lateness`` behind the latest line are released, and take no more
+    lines. Without it every line counts, and the state grows by one window a minute and service.
     """
     parsed = parse_access_log(lines).where("parsed").select("service", "ts", "status")
+    if lateness is not None:
+        parsed = parsed.withWatermark("ts", f"{to_micros(lateness)} microseconds")
     errors = F.col("errors")
     alerts = (
-        with_lateness(parsed, "ts", lateness)
-        .groupBy("service", F.window("ts", "5 minutes", "1 minute"))
+        parsed.groupBy("service", F.window("ts", "5 minutes", "1 minute"))
         .agg(F.count("*").alias("requests"), F.count_if(F.col("status") >= 500).alias("errors"))
         .where(errors >= _FEWEST_ERRORS)
         .select(

@@ -2,10 +2,12 @@
 
 import gzip
 import json
+import os
 
 import pytest
 
 from docketry.plans.casework.cases import profile_attachments
+from docketry.plans.casework.dashboard import case_totals
 from docketry.plans.operations.logs import ingest_access_log
 from docketry.plans.writes.commands import parse_command_payloads
 from docketry.sources.tables import read_table
@@ -41,6 +43,37 @@ def test_uploaded_files(spark, tmp_path):
     assert values(profiles, "seq", "checksum")[0] == (7, "49113f2e28755eb5")
 
 
+def test_empty_and_hidden_looking_uploads_each_get_their_row(spark, tmp_path):
+    names = ["empty.pdf", "_scan.pdf", ".form.pdf", "a=b%20[1].gz", "_SUCCESS"]
+    for seq, name in enumerate(names):
+        put(tmp_path / f"my data/attachments/{seq}/{name}", b"x" * seq)
+    profiles = profile_attachments(spark, str(tmp_path / "my data"))
+    assert values(profiles, "seq", "file_name", "valid") == [(*n, True) for n in enumerate(names)]
+
+
+def test_a_log_that_would_be_skipped_is_refused(spark, tmp_path):
+    put(tmp_path / "access_log/gateway/_old.log", log_line().encode())
+    with pytest.raises(ValueError, match="_old.log"):
+        ingest_access_log(spark, str(tmp_path))
+
+
+def test_an_edit_of_equal_length_is_noticed(spark, tmp_path):
+    path = tmp_path / "in/access_log/gateway/a.log"
+    for status in (200, 500):
+        put(path, log_line(status=status).encode())
+        os.utime(path, (status, status))
+        lines = ingest_access_log(spark, str(tmp_path / "in"), str(tmp_path / "out"))
+        assert values(lines, "status") == [status]
+
+
+@pytest.mark.parametrize("line", ['{"id": 2, "sta', '{"id": 2, "sla_due_date": "soon"}'])
+def test_a_damaged_json_line_fails_the_job(spark, tmp_path, line):
+    """The damage is made up for the test."""
+    put(tmp_path / "cases.json", f'{{"id": 1, "status": "New"}}\n{line}'.encode())
+    with pytest.raises(Exception, match="MALFORMED_RECORD"):
+        case_totals(spark, str(tmp_path)).collect()
+
+
 def test_json_lines_may_hold_a_payload_as_text_or_as_an_object(spark, tmp_path):
     sent = {"ts": "2024-01-01T00:01:00Z", "op": "note", "case_id": 3}
     payloads = [{"body": "nested"}, '{"body": "quoted"}', "made-up damage {"]

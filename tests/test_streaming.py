@@ -1,5 +1,6 @@
 """Streams give the batch answer whatever the arrival order, and resume where they stopped."""
 
+import inspect
 import uuid
 from datetime import timedelta
 from functools import partial
@@ -8,7 +9,6 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from docketry.distributed import skew
 from docketry.plans import catalog
 from docketry.plans.live import replays
 from docketry.plans.writes.commands import SNAPSHOT_AND_LOG
@@ -105,9 +105,8 @@ def test_arrival_order_copies_and_restarts_make_no_difference(spark, awkward_dir
 
 @pytest.mark.parametrize("batches", [1, 4])
 def test_even_a_tiny_table_is_replayed_in_the_batches_asked_for(
-    spark, awkward_dir, tmp_path, monkeypatch, batches
+    spark, awkward_dir, tmp_path, batches
 ):
-    monkeypatch.setattr(skew, "TINY_TABLE", 10_000)
     replays.stream_current_settings(spark, awkward_dir, str(tmp_path), batches=batches)
     assert len(Store(spark, str(tmp_path)).numbers()) == 1 + batches
 
@@ -203,12 +202,33 @@ def test_a_log_alert_is_withdrawn_when_late_lines_dilute_it(deliver):
     assert alerts_after(200, 1) == []
 
 
-def test_only_requests_beyond_the_allowed_lateness_are_dropped(deliver):
+def test_by_default_every_request_counts_in_its_order_of_arrival(sample_dir, deliver, tmp_path):
+    default = inspect.signature(replays.stream_request_counters).parameters["lateness_seconds"]
+    job = partial(count_requests, every=timedelta(seconds=15), lateness=default.default)
+    arrivals = read_records(sample_dir, "api_requests")
+    for part in (arrivals[:7001], arrivals[7001:7011], arrivals[7011:]):
+        counters = deliver(job, api_requests=part).table("counters")
+    assert sum(values(counters, "started")) == len(set(values(arrivals, "request_id")))
+    assert not (tmp_path / "progress" / "state").exists()
+
+
+def test_requests_beyond_a_chosen_lateness_are_recorded_once(deliver):
     job = partial(count_requests, every=timedelta(minutes=1), lateness=timedelta(minutes=10))
-    deliver(job, api_requests=[request(1, ts=at(minutes=60))])
-    late = [request(2, ts=at(minutes=55)), request(3, ts=at(minutes=5))]
-    counters = deliver(job, api_requests=late).table("counters")
-    assert values(counters, "window_start", "ok") == [(at(minutes=55), 1), (at(minutes=60), 1)]
+    first, second, third = (request(n, ts=at(minutes=m)) for n, m in ((1, 60), (2, 50), (3, 5)))
+    for part in ([first], [second, third], [third]):
+        version = deliver(job, api_requests=part)
+    counted = values(version.table("counters"), "window_start", "ok")
+    assert counted == [(at(minutes=50), 1), (at(minutes=60), 1)]
+    assert values(version.table("late"), "request_id") == [3]
+
+
+def test_an_upload_finds_its_create_without_any_stream_state(deliver, tmp_path):
+    job = partial(pair_attachments, tolerance=timedelta(hours=1))
+    waiting = deliver(job, case_commands=[create(1)], attachments=[]).table("intakes")
+    upload = {"seq": 1, "uploaded_at": at(minutes=61), "file_bytes": b""}
+    paired = deliver(job, case_commands=[], attachments=[upload]).table("intakes")
+    assert values(waiting, "outcome") + values(paired, "outcome") == ["missing", "attached"]
+    assert not (tmp_path / "progress" / "state").exists()
 
 
 def test_a_request_from_an_unset_clock_is_not_taken_for_late(deliver):
