@@ -41,9 +41,8 @@ def token_round_trip(
     spark: SparkSession, data_dir: str, tokenizer_file: str | None = None
 ) -> DataFrame:
     """Encode and decode every document: its token count, and digests of its ids and their text."""
-    tokenizer_file = tokenizer_file or default_tokenizer()
     docs = read_corpus_table(spark, data_dir, "documents")
-    return tokenizing.decode(tokenizing.encode(docs, tokenizer_file), tokenizer_file).select(
+    return tokenizing.round_trip(docs, tokenizer_file or default_tokenizer()).select(
         "doc_id",
         F.size("ids").cast("bigint").alias("n_tokens"),
         F.sha2(F.concat_ws(" ", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),

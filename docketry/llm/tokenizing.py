@@ -59,6 +59,19 @@ def decode(rows: DataFrame, tokenizer_file: str) -> DataFrame:
     return rows.withColumn("decoded", texts)
 
 
+def round_trip(docs: DataFrame, tokenizer_file: str) -> DataFrame:
+    """What ``encode`` and then ``decode`` give, from one Python worker per task instead of two."""
+    definition = read_tokenizer(tokenizer_file)
+
+    def there_and_back(texts: list[bytes]) -> pa.StructArray:
+        ids = text_encoder(definition).encode(texts)
+        back = pa.array(_token_table(definition).decode(ids), pa.string())
+        return pa.StructArray.from_arrays([ids, back], ["ids", "decoded"])
+
+    both = from_texts(docs, there_and_back, "struct<ids array<int>, decoded string>")
+    return docs.withColumns({name: both[name] for name in ("ids", "decoded")})
+
+
 def read_tokenizer(tokenizer_file: str) -> str:
     """The content of a tokenizer file, after checking that its features are supported."""
     definition = Path(tokenizer_file).read_text("utf-8")
