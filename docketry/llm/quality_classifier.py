@@ -13,7 +13,6 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cache, partial
 from itertools import pairwise
-from operator import add
 
 import numpy as np
 import pyarrow as pa
@@ -28,6 +27,9 @@ from docketry.session import materialize_as_table
 # A statistic that hardly varies must not be blown up until its noise sets documents far apart.
 _LEAST_SPREAD = 0.1
 
+# Each partition's sums are a few megabytes, whatever its number of examples.
+_MOST_PARTIAL_SUMS = 16
+
 _FOLDS = 5
 _SCORE_STEPS = 500
 
@@ -90,8 +92,9 @@ def fit_quality_model(
     if examples.isEmpty():
         return QualityModel(features, np.zeros(n_features + 1), np.zeros(1), np.ones(1))
 
-    partial_sums = examples.mapInArrow(partial(_normal_equations, features), "sums binary")
-    by_fold = partial_sums.rdd.map(lambda row: np.frombuffer(row.sums)).treeReduce(add)
+    partitions = examples.coalesce(_MOST_PARTIAL_SUMS)
+    partial_sums = partitions.mapInArrow(partial(_normal_equations, features), "sums binary")
+    by_fold = sum(np.frombuffer(row.sums) for row in partial_sums.collect())
     by_fold = by_fold.reshape(_FOLDS, n_features + 1, n_features + 2)
     overall = by_fold.sum(axis=0)
     unseen = np.array([_solve(overall - fold, ridge) for fold in by_fold])

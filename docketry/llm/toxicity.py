@@ -13,7 +13,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.linalg import SparseVector, VectorUDT
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -32,6 +32,9 @@ _USUAL_NGRAMS = 8000
 # An n-gram becomes a feature if its ratio is two standard errors above this.
 _LEAST_RATIO = 0.5
 
+# How Spark's stored form of a vector marks a sparse one.
+_SPARSE = 0
+
 _SEPARATORS = (string.punctuation + string.whitespace).encode()
 _TO_SPACES = bytes.maketrans(_SEPARATORS, b" " * len(_SEPARATORS))
 
@@ -71,13 +74,14 @@ def fit_toxicity_model(
     if not len(ngrams):
         return ToxicityModel(*nothing, intercept=np.log(toxic / (total - toxic)))
 
-    @F.udf(VectorUDT())
-    def scaled(found):
-        return SparseVector(len(ngrams), found.places, ratios[found.places] * found.counts)
+    def scaled(texts: list[bytes]) -> list[dict]:
+        return [
+            {"type": _SPARSE, "size": len(ngrams), "indices": at, "values": ratios[at] * counts}
+            for at, counts in _counts(ngrams, texts)
+        ]
 
-    found_type = "struct<places array<int>, counts array<double>>"
-    found = from_texts(examples, lambda texts: list(_counts(ngrams, texts)), found_type)
-    vectors = materialize_as_table(examples.select("label", scaled(found).alias("features")))
+    features = from_texts(examples, scaled, VectorUDT()).alias("features")
+    vectors = materialize_as_table(examples.select("label", features))
     fitted = LogisticRegression(
         regParam=penalty / total, elasticNetParam=0.9, standardization=False, maxIter=100, tol=1e-5
     ).fit(vectors)

@@ -1,4 +1,8 @@
-"""Run this package's Python on the executors, in Arrow batches of bounded size."""
+"""Run this package's Python on the executors, in Arrow batches of bounded size.
+
+Each Python step of a stage takes a worker process of its own, which then stays alive. So no stage
+of this package has more than one.
+"""
 
 import io
 import zipfile
@@ -45,15 +49,18 @@ def batched(
     rows: DataFrame,
     value: Column,
     compute: Callable[[pa.Array], Sequence[Any] | pa.Array],
-    result_type: str,
+    result_type: DataType | str,
 ) -> Column:
     """A column for ``rows``. ``compute`` turns a batch of ``value`` into as many results."""
     prepare_workers(rows.sparkSession)
-    spark_type = DataType.fromDDL(result_type)
+    spark_type = DataType.fromDDL(result_type) if isinstance(result_type, str) else result_type
     arrow_type = to_arrow_type(spark_type)
 
     def apply(batch: pa.Array) -> pa.Array:
-        return pa.array(compute(batch), arrow_type)
+        result = pa.array(compute(batch), arrow_type)
+        # Workers outlive their job, and would hold on to the most memory that any batch needed.
+        pa.default_memory_pool().release_unused()
+        return result
 
     return F.arrow_udf(apply, spark_type)(value)
 
@@ -61,7 +68,7 @@ def batched(
 def from_texts(
     rows: DataFrame,
     compute: Callable[[list[bytes]], Sequence[Any]],
-    result_type: str,
+    result_type: DataType | str,
     column: str = "text",
 ) -> Column:
     """Like ``batched``, for a function of whole texts. They come as UTF-8, and null as empty."""
