@@ -27,9 +27,6 @@ from docketry.session import materialize_as_table
 # A statistic that hardly varies must not be blown up until its noise sets documents far apart.
 _LEAST_SPREAD = 0.1
 
-# Each partition's sums are a few megabytes, whatever its number of examples.
-_MOST_PARTIAL_SUMS = 16
-
 _FOLDS = 5
 _SCORE_STEPS = 500
 
@@ -92,10 +89,7 @@ def fit_quality_model(
     if examples.isEmpty():
         return QualityModel(features, np.zeros(n_features + 1), np.zeros(1), np.ones(1))
 
-    partitions = examples.coalesce(_MOST_PARTIAL_SUMS)
-    partial_sums = partitions.mapInArrow(partial(_normal_equations, features), "sums binary")
-    by_fold = sum(np.frombuffer(row.sums) for row in partial_sums.collect())
-    by_fold = by_fold.reshape(_FOLDS, n_features + 1, n_features + 2)
+    by_fold = _normal_equations(examples, features)
     overall = by_fold.sum(axis=0)
     unseen = np.array([_solve(overall - fold, ridge) for fold in by_fold])
     return QualityModel(features, _solve(overall, ridge), *_calibrate(examples, features, unseen))
@@ -161,10 +155,24 @@ def _draw_features(examples: DataFrame, count: int) -> FourierFeatures:
     return FourierFeatures(centre, frequencies, random.uniform(0, 2 * np.pi, count))
 
 
-def _normal_equations(
+def _normal_equations(examples: DataFrame, features: FourierFeatures) -> np.ndarray:
+    """For each fold X'X, with X'y as a last column. Executors add up the partitions' sums."""
+    size = len(features.phases) + 1
+    total = F.aggregate(
+        F.collect_list("sums"),
+        F.array_repeat(F.lit(0.0), size + 1),
+        lambda so_far, sums: F.zip_with(so_far, sums, lambda a, b: a + b),
+    )
+    lines = examples.mapInArrow(partial(_partition_sums, features), "line long, sums array<double>")
+    equations = np.zeros((_FOLDS * size, size + 1))
+    for line, sums in lines.groupBy("line").agg(total).collect():
+        equations[line] = sums
+    return equations.reshape(_FOLDS, size, size + 1)
+
+
+def _partition_sums(
     features: FourierFeatures, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    """One partition's X'X, with X'y as a last column, for each fold."""
     size = len(features.phases) + 1
     sums = np.zeros((_FOLDS, size, size + 1))
     for batch in batches:
@@ -172,7 +180,8 @@ def _normal_equations(
         for fold in range(_FOLDS):
             in_fold = rows[batch["fold"].to_numpy() == fold]
             sums[fold] += in_fold[:, :size].T @ in_fold
-    yield pa.record_batch({"sums": [sums.tobytes()]})
+    lines = sums.reshape(-1, size + 1)
+    yield pa.record_batch({"line": np.arange(len(lines)), "sums": list(lines)})
 
 
 def _solve(equations: np.ndarray, ridge: float) -> np.ndarray:

@@ -158,7 +158,9 @@ def _log_count_ratios(
     at_least = ratio - 2 * F.sqrt(F.try_divide(F.lit(1), "toxic_texts") + 1 / F.col("clean"))
     leaning = counts.where((F.col("toxic_texts") > 1) & (at_least > _LEAST_RATIO))
     best = leaning.orderBy(at_least.desc(), "ngram").limit(max_features)
-    chosen = np.array(sorted(best.select("ngram", ratio).collect())).reshape(-1, 2)
+    # As one list, the partitions' best are merged on an executor rather than here.
+    (pairs,) = best.agg(F.sort_array(F.collect_list(F.array("ngram", ratio)))).first()
+    chosen = np.reshape(pairs, (-1, 2))
     return chosen[:, 0].astype(np.uint32), chosen[:, 1]
 
 
