@@ -85,7 +85,9 @@ class BacktrackingEncoder:
         ends = np.flatnonzero(ending_at != _NONE)
         return ending_at[ends], np.searchsorted(ends, offsets)
 
-    def _walk_together(self, symbols: np.ndarray, start: np.ndarray, stop: np.ndarray) -> np.ndarray:
+    def _walk_together(
+        self, symbols: np.ndarray, start: np.ndarray, stop: np.ndarray
+    ) -> np.ndarray:
         """For each symbol of the given words, the token that ends with it, if any."""
         longest = np.full(len(symbols) + 1, _NONE)
         first, place, state = start, stop - 1, np.zeros(len(stop), np.int64)

@@ -82,19 +82,20 @@ class GuessCost:
         for end, character in enumerate(value, start=1):
             in_span = min(in_span, cheapest[-1] + _PIECE_BITS)
             in_span += _ALPHABET_BITS.get(character, _OTHER_BITS)
-            pieces = (cheapest[start] + _PIECE_BITS + bits for start, bits in ending_at.pop(end, ()))
+            pieces = (cheapest[start] + _PIECE_BITS + bits for start, bits in ending_at[end])
             cheapest.append(min([in_span, *pieces]))
         return cheapest[-1]
 
     def _known(self, value: str) -> Iterator[Piece]:
-        """Words cost their rank, and a bit for each look-alike and each letter in the rarer case."""
+        """Words cost their rank, and a bit per look-alike and per letter in the rarer case."""
         lower = value.translate(_LOWER_CASE)
         for reading in {lower, lower.translate(_LOOK_ALIKES)} if len(self._words) else ():
             for last, (length, rank_bits) in self._words.iter(reading):
                 place = slice(last + 1 - length, last + 1)
                 capitals = sum(map(str.isupper, value[place]))
                 swaps = sum(map(str.__ne__, lower[place], reading[place]))
-                yield place.start, place.stop, rank_bits + swaps + min(capitals, length - capitals + 1)
+                case_bits = min(capitals, length - capitals + 1)
+                yield place.start, place.stop, rank_bits + swaps + case_bits
 
 
 def _dates(value: str) -> Iterator[Piece]:

@@ -20,7 +20,8 @@ _BLOCK_TAGS = HEADINGS | frozenset(
 _VOID_TAGS = frozenset("area base br col embed hr img input link meta source track wbr".split())
 # Elements whose content is no running text of the page.
 _SILENT_TAGS = frozenset(
-    "audio button canvas iframe noscript script select style svg template textarea title video".split()
+    """audio button canvas iframe noscript script select style svg template textarea title
+    video""".split()
 )
 # Elements that need no end tag: those that a new one closes, and those that shield them.
 _IMPLIED_ENDS = {
@@ -40,7 +41,9 @@ _LIKE = dict.fromkeys(HEADINGS - {"h1"}, "h2") | {"dd": "li", "dt": "li", "th":
 ROLE_WORDS = {
     "content": "article articlebody content entry main post prose story".split(),
     "header": "header banner logo masthead topbar".split(),
-    "menu": "nav breadcrumb breadcrumbs menu navbar navigation pager pagination toc toolbar".split(),
+    "menu": (
+        "nav breadcrumb breadcrumbs menu navbar navigation pager pagination toc toolbar".split()
+    ),
     "footer": "footer colophon contentinfo copyright foot legal".split(),
     "sidebar": "aside complementary popular rail recommended related side sidebar teaser".split(),
     "notice": "dialog alert consent cookie cookies gdpr modal notice overlay paywall popup".split(),
@@ -82,7 +85,7 @@ class Block(NamedTuple):
 def split_blocks(html: str) -> list[Block]:
     """The visible blocks in page order, with references decoded and white space collapsed."""
     parser = _BlockParser()
-    parser.feed(html.removeprefix("﻿"))
+    parser.feed(html.removeprefix("\ufeff"))
     parser.close()
     return parser.blocks
 

@@ -54,7 +54,8 @@ def extract_main_text(pages: DataFrame, labeller: BiLstm) -> DataFrame:
     page, or one without an article, gives the empty text. Every row and every other column is
     passed through.
     """
-    return pages.withColumn("text", from_texts(pages, partial(_extract, labeller), "string", "html"))
+    article = from_texts(pages, partial(_extract, labeller), "string", column="html")
+    return pages.withColumn("text", article)
 
 
 def _extract(labeller: BiLstm, htmls: list[bytes]) -> list[str]:

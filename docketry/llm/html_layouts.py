@@ -38,7 +38,7 @@ _PHRASES = {
 
 
 class Layout:
-    """One drawn page. ``html`` is its markup, and ``main_texts`` the blocks that are its article."""
+    """One drawn page. ``html`` is its markup, and ``main_texts`` the blocks of its article."""
 
     def __init__(self, words: Sequence[str], seed: int):
         self._random = random.Random(seed)
@@ -71,8 +71,8 @@ class Layout:
         for _ in range(self._random.choice((1, 2, 3, 5, 8, 12, 25))):
             parts.append(self._passage(paragraph))
             if self._chance(inset_rate / 6):
-                role = self._random.choice(("advert", "sidebar", "byline", "form", "notice", "menu"))
-                parts.append(self._boilerplate(role, marked=is_marked))
+                insets = ("advert", "sidebar", "byline", "form", "notice", "menu")
+                parts.append(self._boilerplate(self._random.choice(insets), marked=is_marked))
         if is_marked:
             endings = (role for role in ("footer", "comments") if self._chance(inset_rate / 3))
             parts += (self._boilerplate(role, marked=True) for role in endings)
@@ -115,7 +115,8 @@ class Layout:
                 inner += self._boilerplate("menu") * self._chance(0.6 if marked else 1)
             case "sidebar":
                 inner = self._tag("h2", self._phrase(role, 3)) * self._chance(0.7)
-                parts = (self._links(8), self._posts(role, marked), self._tag(tag, self._text(5, 50)))
+                parts = [self._links(8), self._posts(role, marked)]
+                parts.append(self._tag(tag, self._text(5, 50)))
                 inner += self._random.choice(parts if marked else parts[:2])
             case "comments":
                 inner = self._tag("h2", self._phrase(role, 2)) * self._chance(0.7)

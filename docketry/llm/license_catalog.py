@@ -107,7 +107,7 @@ def digest(form: str) -> str:
 
 
 def read_license_texts(folder: str | Path) -> list[KnownText]:
-    """One entry for each file ``<licence>.txt`` or ``<licence>_<variant>.txt`` in a local folder."""
+    """An entry per file ``<licence>.txt`` or ``<licence>_<variant>.txt`` in a local folder."""
     paths = sorted(Path(folder).glob("*.txt"))
     return [KnownText.of(path.stem.split("_")[0], path.read_text("utf-8")) for path in paths]
 

@@ -86,5 +86,6 @@ def _passages(lengths: Mapping[str, set[int]], text: str) -> list[tuple]:
         for size in lengths.get(form[start : start + OPENING_LENGTH], ()) if line else ():
             last = bisect_left(ends, start + size)
             if size < len(form) and last < len(ends) and ends[last] == start + size:
-                passages.append((digest(form[start : ends[last]]), first + 1, last + 1, size, False))
+                passage = form[start : ends[last]]
+                passages.append((digest(passage), first + 1, last + 1, size, False))
     return passages

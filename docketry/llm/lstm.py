@@ -72,7 +72,7 @@ class BiLstm(NamedTuple):
             admit, keep, show = _thirds(valves)
             d_shown = d_states[_DIRECTIONS, rows] + d_state[active]
             d_kept = d_cell[active] + d_shown * show * (1 - squashed**2)
-            d_valves = np.concatenate([d_kept * proposal, d_kept * cell, d_shown * squashed], axis=2)
+            d_valves = np.dstack([d_kept * proposal, d_kept * cell, d_shown * squashed])
             d_step = np.concatenate(
                 [d_valves * valves * (1 - valves), d_kept * admit * (1 - proposal**2)], axis=2
             )

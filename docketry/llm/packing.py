@@ -52,7 +52,8 @@ def cut_pieces(
     separator, step = pack_ids([separator_id]), capacity * PACKED_ID.itemsize
 
     def cut(texts: list[bytes]) -> list[list[bytes]]:
-        encoded = (pack_ids(ids.values) + separator for ids in text_encoder(definition).encode(texts))
+        lists = text_encoder(definition).encode(texts)
+        encoded = (pack_ids(ids.values) + separator for ids in lists)
         return [[ids[at : at + step] for at in range(0, len(ids), step)] for ids in encoded]
 
     pieces = F.posexplode(from_texts(docs, cut, "array<binary>")).alias("piece", "tokens")

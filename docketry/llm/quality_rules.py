@@ -1,6 +1,6 @@
 """Rule-based quality filtering whose cutoffs come with a guarantee against false rejection.
 
-Each rule has a ladder of cutoffs, from lenient to strict, and a *level* takes the same rung of every
+Each rule has a ladder of cutoffs, from lenient to strict, and a *level* is the same rung of every
 ladder. For each stratum and level, an exact binomial test on held-out good documents asks whether
 the rules together reject more than the allowed share of them. This is "Learn then Test"
 (Angelopoulos et al., 2021). The error probability is divided among the strata (Bonferroni). Within

@@ -50,8 +50,10 @@ def token_round_trip(
     )
 
 
-def near_duplicate_groups(spark: SparkSession, data_dir: str, similarity: float = 0.85) -> DataFrame:
-    """Each document's group of near copies by five-word shingles, and whether it is the one kept."""
+def near_duplicate_groups(
+    spark: SparkSession, data_dir: str, similarity: float = 0.85
+) -> DataFrame:
+    """Each document's group of near copies by five-word shingles, and whether it is kept."""
     docs = read_corpus_table(spark, data_dir, "documents")
     return near_duplicates.find_near_duplicates(docs, Shingling(similarity))
 

@@ -39,7 +39,8 @@ def labelled(spark):
 def test_unseen_and_odd_rows_are_scored(spark, labelled, column):
     (fit, score, drop), (docs, labels) = CLASSIFIERS[column], labelled
     odd = with_clashes(documents(spark, ODD_ROWS), "label score features fold")
-    odd_labels = table(spark, [(9001, 1, 0), (9002, None, None), (None, 0, 1), (9006, 1, 0)], LABELS)
+    marks = [(9001, 1, 0), (9002, None, None), (None, 0, 1), (9006, 1, 0)]
+    odd_labels = table(spark, marks, LABELS)
     model = fit(docs.unionByName(odd, True), labels.where("doc_id < 400").union(odd_labels))
 
     unseen = score(docs.where("doc_id >= 400"), model).join(labels, "doc_id").collect()

@@ -78,8 +78,11 @@ def test_blocks_are_split_as_a_browser_shows_them(markup, texts):
     assert [block.text for block in split_blocks(markup)] == texts
 
 
+SCRAPS = [" ", *"< > </ <! <![ <!-- & &# ; = ' p a li svg script é".split()]
+
+
 @settings(max_examples=300, deadline=None)
-@given(st.lists(st.sampled_from("< > </ <! <![ <!-- & &# ; = ' p a li svg script é".split() + [" "])))
+@given(st.lists(st.sampled_from(SCRAPS)))
 def test_no_markup_is_too_broken_to_read(pieces):
     assert np.isfinite(block_vectors(split_blocks("".join(pieces)))).all()
 
@@ -118,7 +121,8 @@ def test_the_article_is_found_on_unseen_sites(spark, labeller, site):
 def test_blocks_of_held_out_layouts_are_labelled_well(spark, labeller):
     layouts = [Layout(prose(1, 5000).split(), seed) for seed in range(10_000, 10_200)]
     texts = extracted(spark, labeller, [layout.html for layout in layouts])
-    pairs = [(set(t.split("\n\n")) - {""}, x.main_texts) for t, x in zip(texts, layouts, strict=True)]
+    blocks = (set(text.split("\n\n")) - {""} for text in texts)
+    pairs = list(zip(blocks, (layout.main_texts for layout in layouts), strict=True))
     assert sum(len(found ^ true) for found, true in pairs) < 0.05 * sum(len(t) for _, t in pairs)
 
 

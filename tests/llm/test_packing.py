@@ -84,9 +84,9 @@ def test_odd_rows_survive_the_way_into_sequences(spark):
     assert max(checked_fills(placed.select("sequence_id", "offset", "length").collect())) == 512
 
     unpacked = Counter(
-        (doc_id, row.tokens[4 * start : 4 * end])
+        (doc_id, row.tokens[4 * at : 4 * end])
         for row in assemble_sequences(placed).collect()
-        for doc_id, start, end in zip(row.doc_ids, row.offsets, [*row.offsets[1:], 512], strict=True)
+        for doc_id, at, end in zip(row.doc_ids, row.offsets, [*row.offsets[1:], 512], strict=True)
     )
     assert unpacked == Counter((piece[0], piece[-1]) for piece in expected.elements())
 

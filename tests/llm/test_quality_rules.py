@@ -37,7 +37,8 @@ def counted_by_hand(doc_id: int | None, text: str | None) -> tuple:
 
 
 def exact_tail(hits: int, draws: int, chance: float) -> float:
-    return sum(math.comb(draws, k) * chance**k * (1 - chance) ** (draws - k) for k in range(hits + 1))
+    counts = range(hits + 1)
+    return sum(math.comb(draws, k) * chance**k * (1 - chance) ** (draws - k) for k in counts)
 
 
 def with_symbols(seed: int, share: float) -> str:
