@@ -45,7 +45,9 @@ class Ordering:
         return cls._from_probes(by, within, probe(rows, _sort_key(rows, by, within)))
 
     @classmethod
-    def fit_with_hot_keys(cls, rows: DataFrame, by: Sequence[str], key: str) -> tuple[Self, HotKeys]:
+    def fit_with_hot_keys(
+        cls, rows: DataFrame, by: Sequence[str], key: str
+    ) -> tuple[Self, HotKeys]:
         """An ordering over all rows, and the hot values of ``key``, from one pass."""
         probes = probe(rows, _sort_key(rows, by, [key]))
         ungrouped = probes._replace(keys=[(0, *position) for _, *position in probes.keys])

@@ -14,7 +14,7 @@ _RANGES = 32
 
 
 def covering(batch: DataFrame, key: str) -> Column:
-    """A few ranges of the integer ``key`` that hold all its values in ``batch``, and little else."""
+    """A few tight ranges of the integer ``key`` that hold all its values in ``batch``."""
     shares = [number / _RANGES for number in range(1, _RANGES)]
     (cuts,) = batch.agg(F.approx_percentile(key, shares, 10 * _RANGES)).first()
     if cuts is None:

@@ -17,7 +17,7 @@ def read_log_files(spark: SparkSession, folder: str) -> DataFrame:
     files = FileSystem(spark, folder)
     hidden = (*files.matching(f"{folder}/*/[_.]*"), *files.matching(f"{folder}/[_.]*/*"))
     if skipped := [path for path, length in hidden if length and not path.endswith(".crc")]:
-        raise ValueError(f"rename {skipped[0]}: logs can't be read under a name with _ or . in front")
+        raise ValueError(f"rename {skipped[0]}: a log's name can't begin with _ or a dot")
     return spark.read.text(folder, recursiveFileLookup=True).select(
         # Directly on a file scan, a task that is run again numbers its lines the same way.
         F.monotonically_increasing_id().alias("line_id"),

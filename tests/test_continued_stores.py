@@ -50,9 +50,11 @@ def test_different_jobs_take_turns_without_losing_a_case(spark, store, tmp_path)
     outcomes = imports.load_case_imports(spark, data_dir, store.root)
     assert values(outcomes, "id", "outcome") == [(2, "duplicate_id"), (7, "loaded")]
     commands.apply_status_changes(spark, data_dir, store.root)
-    commands.replay_commands(spark, write_tables(tmp_path / "2", case_commands=[create(3)]), store.root)
+    next_day = write_tables(tmp_path / "2", case_commands=[create(3)])
+    commands.replay_commands(spark, next_day, store.root)
 
-    shown = case_detail(spark, [store.root, data_dir]).selectExpr("id", "status", "notes.id AS notes")
+    details = case_detail(spark, [store.root, data_dir])
+    shown = details.selectExpr("id", "status", "notes.id AS notes")
     expected = [(1, "Denied", [5, 7]), (2, "New", [6]), (7, "New", []), (8, "New", [8])]
     assert values(shown, "id", "status", "notes") == expected
     with pytest.raises(FileNotFoundError, match="no table document_replies"):
@@ -63,6 +65,7 @@ def test_different_jobs_take_turns_without_losing_a_case(spark, store, tmp_path)
 
 def test_patches_build_on_earlier_patches(spark, store, tmp_path):
     for seq, change in enumerate([{"enabled": True}, {"intensity": 4}]):
-        tables = {"control_settings": [setting("A")], "setting_patches": [patch(seq, "A", **change)]}
-        result = apply_setting_patches(spark, write_tables(tmp_path / str(seq), **tables), store.root)
+        stored, log = [setting("A")], [patch(seq, "A", **change)]
+        data_dir = write_tables(tmp_path / str(seq), control_settings=stored, setting_patches=log)
+        result = apply_setting_patches(spark, data_dir, store.root)
     assert values(result.where("setting = 'A'"), "enabled", "intensity") == [(True, 4)]

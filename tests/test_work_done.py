@@ -48,8 +48,9 @@ def test_intake_shuffles_no_file_under_any_name(spark, tmp_path):
         for seq, (own, _) in enumerate(names)
     ]
     log = [create(seq, fileName=asked) for seq, (_, asked) in enumerate(names)]
+    data_dir = write_tables(tmp_path, case_commands=log, attachments=uploads * 2)
     with measured(spark) as work:
-        receipts = intake_cases(spark, write_tables(tmp_path, case_commands=log, attachments=uploads * 2))
+        receipts = intake_cases(spark, data_dir)
     assert 0 < work["bytes_shuffled"] < 100_000
     assert values(receipts, "seq", "checksum") == [
         (seq, hashlib.sha256(files[seq] + (asked or "application.pdf").encode()).hexdigest()[:16])
@@ -83,7 +84,8 @@ def test_a_few_keys_are_found_without_reading_a_sorted_table(spark, tmp_path):
     table = store.publish({"rows": change}).table("rows")
     batch = spark.sql("SELECT explode(array(5L, 1999990L, 9000000000L, NULL)) AS id")
     with measured(spark) as work:
-        assert values(stored_rows_for(table, batch, "id"), "id", "value") == [(5, 1), (1_999_990, 0)]
+        found = values(stored_rows_for(table, batch, "id"), "id", "value")
+    assert found == [(5, 1), (1_999_990, 0)]
     assert work["rows_read"] < 100_000
 
 

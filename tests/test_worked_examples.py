@@ -11,7 +11,8 @@ from tests.support import NEW_YEAR, at, records, values, write_tables
 
 @pytest.fixture
 def run(spark, tmp_path):
-    return lambda job, **tables: records(catalog.jobs()[job](spark, write_tables(tmp_path, **tables)))
+    jobs = catalog.jobs()
+    return lambda job, **tables: records(jobs[job](spark, write_tables(tmp_path, **tables)))
 
 
 def call(request_id: int, pos: int, status: int | None = 200, **fields):
@@ -121,12 +122,13 @@ def test_a_redirect_downstream_becomes_a_bad_gateway(run):
 
 
 def test_overlapping_calls_count_once_and_only_inside_their_request(run):
-    def timed(request_id, pos, start, duration, **fields):
-        return call(request_id, pos, started_at=at(milliseconds=start), duration_ms=duration, **fields)
+    def timed(request_id, pos, start, ms, **fields):
+        return call(request_id, pos, started_at=at(milliseconds=start), duration_ms=ms, **fields)
 
     calls = [timed(1, 0, -50, 250), timed(1, 1, 100, 300, service="document-service")]
     calls += [timed(1, 2, 900, 999), timed(2, 0, 0, 249), timed(3, 0, 0, 400)]
-    requests = [request(n, ts=NEW_YEAR, duration_ms=ms) for n, ms in ((1, 1000), (2, 500), (3, 499))]
+    durations = {1: 1000, 2: 500, 3: 499}
+    requests = [request(id, ts=NEW_YEAR, duration_ms=ms) for id, ms in durations.items()]
     rows = run("slow_request_attribution", api_requests=requests, service_calls=calls)
     assert values(rows, "request_id", "waiting_ms", "gateway_ms", "culprit") == [
         (1, 500, 500, "document-service"),
@@ -140,7 +142,8 @@ def test_midnight_belongs_to_the_day_that_it_starts(run):
         case(2, created_at=at(days=-2), closed_at=at(days=-400)),
         case(3, created_at=at(days=-900)),
     ]
-    days = values(run("daily_backlog", cases=cases), "day", "opened", "closed", "backlog", "overdue")
+    rows = run("daily_backlog", cases=cases)
+    days = values(rows, "day", "opened", "closed", "backlog", "overdue")
     assert [days[0], *days[-3:]] == [
         (date(2023, 6, 15), 0, 0, 1, 0),
         (date(2023, 12, 29), 1, 0, 2, 0),
@@ -169,7 +172,7 @@ def test_only_a_persons_note_from_the_creation_on_is_a_response(run):
 
 def test_a_filing_exactly_a_week_after_the_last_is_a_duplicate(run):
     filings = [("Ada Véll", 0), (" ADA  VÉLL", 168), ("ada véll", 336.001), ("Ada Vell", 1)]
-    cases = [case(n, citizen_name=who, created_at=at(hours=h)) for n, (who, h) in enumerate(filings)]
+    cases = [case(n, citizen_name=by, created_at=at(hours=h)) for n, (by, h) in enumerate(filings)]
     rows = run("duplicate_filings", cases=cases)
     assert values(rows, "id", "previous_id", "gap_seconds") == [(1, 0, 168 * 3600)]
 
