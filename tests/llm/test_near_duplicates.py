@@ -6,6 +6,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
+from docketry.distributed import skew
 from docketry.llm import queries
 from docketry.llm.lsh_forest import Forest
 from docketry.llm.near_duplicates import drop_near_duplicates, find_near_duplicates
@@ -94,3 +95,11 @@ def test_tiles_show_each_open_pair_once_and_skip_the_heaviest_clique(spark):
     members = table(spark, rows, "bucket long, id long, weight long, clique long")
     shown = bag(compare_in_tiles(members, all_pairs, "a long, b long", block_weight=6))
     assert shown == Counter(pair for pair in combinations(range(60), 2) if pair[1] >= 40)
+
+
+def test_the_result_is_the_same_when_nothing_is_small_enough_to_broadcast(spark, monkeypatch):
+    monkeypatch.setattr(skew, "MAX_BROADCAST_BYTES", -1)
+    texts = [edited(prose(1, 150), 1 + seed % 3, seed) for seed in range(40)] + [prose(2, 30)] * 60
+    docs = documents(spark, enumerate([*texts, None, ""]))
+    expected = sql_result("near_duplicate_groups", documents=docs.toArrow())
+    assert bag(find_near_duplicates(docs, Shingling(0.85))) == expected
