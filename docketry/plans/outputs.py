@@ -82,10 +82,11 @@ def advance(
         if version.labels.get("run") == run:
             return version
 
+    current = store.current()
     tables = read_tables(spark, [store.root, *data_folders(data_dir)], *state)
-    base = Base(store.current(), dict(zip(state, tables, strict=True)))
+    base = Base(current, dict(zip(state, tables, strict=True)))
     update = build(base, *read_tables(spark, data_dir, *changes))
-    return store.publish(update.changes, {**update.labels, "run": run})
+    return store.publish(update.changes, {**update.labels, "run": run}, built_on=base.number)
 
 
 def _digest(identity: Sequence[Any]) -> str:

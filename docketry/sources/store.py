@@ -3,7 +3,8 @@
 Spark writes each table to a new folder under ``data/``. A small manifest under ``versions/``,
 written last, names the folders that make up the version. Nothing is overwritten or deleted: a
 stopped run leaves only folders that no manifest names, and earlier versions stay readable. A store
-has one writer at a time and any number of readers.
+has one writer at a time and any number of readers. Each version records the one that it was built
+on, and a write that another has overtaken is refused.
 """
 
 import json
@@ -34,6 +35,10 @@ _FORMAT_OPTIONS = {
 }
 
 
+class OutdatedBaseError(RuntimeError):
+    """A write was built on a version that is no longer the current one. Run it again."""
+
+
 @dataclass(frozen=True)
 class Replace:
     """Make these rows the whole table. It is kept in ``sort_by`` order, for lookups by that."""
@@ -95,10 +100,14 @@ class Layout:
 
 @dataclass(frozen=True)
 class Version:
-    """A complete version. ``labels`` are small facts that the writer stored with it."""
+    """A complete version, built on the version ``base``, which is 0 for an empty store.
+
+    ``labels`` are small facts that the writer stored with it.
+    """
 
     store: "Store"
     number: int
+    base: int
     labels: Mapping[str, Any]
     layouts: Mapping[str, Layout]
 
@@ -144,19 +153,24 @@ class Store:
             raise LookupError(f"{self.root} has no complete version {number}")
         manifest = json.loads(self._files.read_text(self._manifest(number)))
         layouts = {name: Layout(**layout) for name, layout in manifest["tables"].items()}
-        return Version(self, number, manifest["labels"], layouts)
+        return Version(self, number, manifest.get("base", number - 1), manifest["labels"], layouts)
 
     def publish(
         self,
         changes: Mapping[str, Change],
         labels: Mapping[str, Any] | None = None,
         number: int | None = None,
+        built_on: int | None = None,
     ) -> Version:
         """Publish the next version. Tables that aren't mentioned carry over.
 
         If ``number`` names a complete version, that one is returned and nothing is written.
+        ``built_on`` is the version that the changes were derived from, or 0 for the empty store.
+        Unless that is still the current one, they are refused.
         """
-        base = self.current() or Version(self, 0, {}, {})
+        base = self.current() or Version(self, 0, 0, {}, {})
+        if built_on not in (None, base.number):
+            raise OutdatedBaseError(f"{self.root} is at version {base.number}, not {built_on}")
         if number is None:
             number = base.number + 1
         elif number <= base.number:
@@ -172,10 +186,12 @@ class Store:
         layouts = {**base.layouts, **run_together(self.spark, writes)}
         labels = dict(labels or {})
         tables = {name: asdict(layout) for name, layout in layouts.items()}
-        self._files.create_text(
-            self._manifest(number), json.dumps({"labels": labels, "tables": tables})
-        )
-        return Version(self, number, labels, layouts)
+        manifest = json.dumps({"base": base.number, "labels": labels, "tables": tables})
+        try:
+            self._files.create_text(self._manifest(number), manifest)
+        except FileExistsError as error:
+            raise OutdatedBaseError(f"another write made version {number} first") from error
+        return Version(self, number, base.number, labels, layouts)
 
     def read(self, layout: Layout) -> DataFrame:
         schema, options = StructType.fromJson(layout.schema), _FORMAT_OPTIONS[layout.format]

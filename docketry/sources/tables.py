@@ -34,6 +34,10 @@ class Base:
     def of(cls, version: Version, tables: Sequence[str]) -> Self:
         return cls(version, {name: version.table(name).select(*FIELDS[name]) for name in tables})
 
+    @property
+    def number(self) -> int:
+        return self.version.number if self.version else 0
+
     @property
     def labels(self) -> Mapping[str, Any]:
         return self.version.labels if self.version else {}

@@ -50,7 +50,8 @@ class Sink:
             # Spark turns adaptive execution off for a stateful stream, but this part is batch work.
             with overriding(batch.sparkSession, {"spark.sql.adaptive.enabled": "true"}):
                 result = update(batch, current)
-                self.store.publish(result.changes, {**result.labels, "batch": mark})
+                labels = {**result.labels, "batch": mark}
+                self.store.publish(result.changes, labels, built_on=current.number)
 
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         writer = (
