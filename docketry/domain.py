@@ -5,6 +5,9 @@ from datetime import UTC, datetime
 # The moment that reports describe unless the caller names another.
 SNAPSHOT_TIME = datetime(2024, 1, 1, tzinfo=UTC)
 
+# A purge deletes the cases closed before this moment unless the caller names another.
+PURGE_BEFORE = datetime(2023, 10, 1, tzinfo=UTC)
+
 # The labels that a case can carry.
 CASE_TYPES = ("Benefits Claim", "FOIA Request", "Permit Application", "Appeal")
 PRIORITIES = ("Low", "Medium", "High", "Urgent")
@@ -24,6 +27,9 @@ CASE_NUMBER_PREFIX = "CASE-"
 DEFAULT_PAGE_SIZE = 25
 MAX_PAGE_SIZE = 100
 
+# What a bulk write can do to a row.
+INSERTED, UPDATED, DELETED, KEPT = "inserted", "updated", "deleted", "kept"
+
 # Names that stand in where no person is named.
 INTAKE_AUTHOR = "Intake System"
 DECISION_AUTHOR = "Adjudication System"
@@ -58,6 +64,10 @@ CREATING_FLOWS = ("createCase", "addNote")
 MAX_IN_FLIGHT = 250
 GATEWAY = "gateway"
 
+# The services behind the gateway, with the flows that call each.
+CASE_SERVICE, DOCUMENT_SERVICE = "case-service", "document-service"
+CALLING_FLOWS = {CASE_SERVICE: tuple(FLOW_WEIGHTS), DOCUMENT_SERVICE: ("openCase", "createCase")}
+
 # The fault scenarios, with the unit of each one's level and the prefix of its columns.
 SCENARIO_UNITS = {"HIGH_CPU": "ms", "DB_FAILURE_RATE": "%", "BACKEND_SLOWDOWN": "ms"}
 SCENARIO_PREFIXES = {"HIGH_CPU": "cpu", "DB_FAILURE_RATE": "db", "BACKEND_SLOWDOWN": "slowdown"}

@@ -1,11 +1,13 @@
 """Slow, obvious versions of the library's less obvious computations."""
 
 import json
+from collections import Counter
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass, field
 from datetime import timedelta
 
 from docketry import domain
+from docketry.sources.schemas import CASE_COLUMNS, REQUIRED_CASE_COLUMNS
 from tests.support import Record
 
 
@@ -51,6 +53,17 @@ def area_under_roc(scored: Sequence[tuple[bool, float]]) -> float:
     return wins / (len(hits) * len(others))
 
 
+def write_back_outcomes(old: list[Record], new: list[Record], notes: list[Record]) -> list[Record]:
+    before, after = ({case["id"]: case for case in cases} for cases in (old, new))
+    counts = Counter(note["case_id"] for note in notes)
+    gone = dict.fromkeys(CASE_COLUMNS) | {"note_count": 0, "action": "deleted"}
+    outcomes = [gone | {"id": id} for id in before.keys() - after.keys()]
+    for id, case in after.items():
+        action = "inserted" if id not in before else "kept" if case == before[id] else "updated"
+        outcomes.append(case | {"note_count": counts[id], "action": action})
+    return outcomes
+
+
 @dataclass
 class Desk:
     """A clerk who takes one command at a time."""
@@ -112,6 +125,29 @@ class Desk:
             return 500
         return self.write(case, given.get("author"), given["body"], ts)
 
+    def merge(self, staged: list[Record]) -> None:
+        usable = [row for row in staged if None not in map(row.get, REQUIRED_CASE_COLUMNS)]
+        usable.sort(key=lambda row: (row["updated_at"], row["import_id"]))
+        newest = {row["id"]: row for row in usable}
+        holders: dict[str, set[int]] = {}
+        for row in [*self.cases.values(), *newest.values()]:
+            holders.setdefault(row["case_number"], set()).add(row["id"])
+        for id, row in newest.items():
+            is_newer = id not in self.cases or row["updated_at"] > self.cases[id]["updated_at"]
+            if is_newer and holders[row["case_number"]] == {id}:
+                self.cases[id] = {name: row[name] for name in CASE_COLUMNS}
+
+    def purge(self) -> None:
+        expired = {
+            id
+            for id, case in self.cases.items()
+            if case["status"] in domain.TERMINAL_STATUSES
+            and case["closed_at"]
+            and case["closed_at"] < domain.PURGE_BEFORE
+        }
+        self.cases = {id: case for id, case in self.cases.items() if id not in expired}
+        self.notes = [note for note in self.notes if note["case_id"] not in expired]
+
     def write(self, case, author, body, ts) -> None:
         case["updated_at"] = ts
         self.notes.append(
