@@ -13,7 +13,8 @@ from tests.support import at, values
 def test_every_job_is_a_command_with_help():
     parser = cli.build_parser()
     for name, job in catalog.jobs().items():
-        assert parser.parse_args([name, "tables"]).job is job
+        address = ["jdbc:example"] if name == "write_back_to_database" else []
+        assert parser.parse_args([name, *address, "tables"]).job is job
     assert all(name in parser.format_help() for name in catalog.jobs())
 
 
