@@ -7,12 +7,12 @@ from docketry.distributed.ordering import Ordering
 
 
 def ordered_lists(
-    rows: DataFrame, order: Ordering, item: Column, name: str, wanted: DataFrame
+    rows: DataFrame, order: Ordering, item: Column, name: str, wanted: DataFrame | None = None
 ) -> DataFrame:
     """One row per group of ``order``, with its items in order as the list ``name``.
 
-    A hot group is sorted and packed slice by slice in many tasks, and put together only if its key
-    is among the ``wanted`` ones. Even so, a list is one value and has to fit in one row.
+    A hot group is sorted and packed slice by slice in many tasks, and not put together if ``wanted``
+    lacks its key. Even so, a list is one value and has to fit in one row.
     """
     keys = list(order.within)
     entry = F.struct(*order.by, item.alias("item"))
@@ -22,8 +22,9 @@ def ordered_lists(
         .groupBy(*keys, order.slice_column)
         .agg(F.sort_array(F.collect_list(entry)).alias("entries"))
         .drop(order.slice_column)
-        .join(wanted.where(is_hot), keys, "left_semi")
     )
+    if wanted is not None:
+        packed = packed.join(wanted.where(is_hot), keys, "left_semi")
     loose = rows.where(~is_hot).select(*keys, F.array(entry).alias("entries"))
     in_order = F.flatten(F.sort_array(F.collect_list("entries")))
     return loose.unionByName(packed).groupBy(*keys).agg(in_order["item"].alias(name))

@@ -1,9 +1,10 @@
 """Requests seen together with the downstream calls that the gateway made for them."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from docketry import domain
+from docketry.distributed.lists import ordered_lists
 from docketry.distributed.measures import EarlierMax
 from docketry.distributed.ordering import Ordering
 from docketry.distributed.skew import HotKeys
@@ -44,6 +45,28 @@ def propagate_status(requests: DataFrame, calls: DataFrame) -> DataFrame:
     )
 
 
+def assemble_traces(requests: DataFrame, calls: DataFrame) -> DataFrame:
+    """Each traced request with its calls in order as ``spans``, and what the trace has lost.
+
+    Its ``state`` is orphan without the request, incomplete if there are ``missing_services`` that
+    its flow should have called, and otherwise complete.
+    """
+    span = F.struct("pos", "service", "is_required", "started_at", "status", "duration_ms")
+    order = Ordering.fit(calls, by=["pos"], within=["request_id"])
+    heads = _one_per_request(requests, "flow", "ts", "status", "duration_ms")
+    state = (
+        F.when(F.isnull("flow"), "orphan")
+        .when(F.size("missing_services") > 0, "incomplete")
+        .otherwise("complete")
+    )
+    return (
+        ordered_lists(calls.distinct(), order, span, "spans")
+        .join(heads, "request_id", "left")
+        .select(*heads.columns, "spans", _missing_services().alias("missing_services"))
+        .withColumn("state", state)
+    )
+
+
 def call_order(calls: DataFrame) -> Ordering:
     """The calls of each request by their start. Operators on the same calls can share this."""
     return Ordering.fit(calls, by=["started_at", "pos"], within=["request_id"])
@@ -113,6 +136,23 @@ def attribute_time(
     )
 
 
+def _missing_services() -> Column:
+    """The services that a trace's ``flow`` calls and its ``spans`` lack, in alphabetical order."""
+    upload_failed = (F.col("flow") == "createCase") & F.exists(
+        "spans",
+        lambda span: (span["service"] == domain.DOCUMENT_SERVICE)
+        & ~is_true(span["status"].between(200, 299)),
+    )
+    expected = {name: F.col("flow").isin(*flows) for name, flows in domain.CALLING_FLOWS.items()}
+    # No case is opened for a refused upload.
+    expected[domain.CASE_SERVICE] &= ~upload_failed
+    missing = (
+        F.when(expected[name] & ~F.array_contains("spans.service", name), name)
+        for name in sorted(expected)
+    )
+    return F.array_compact(F.array(*missing))
+
+
 def _one_per_request(requests: DataFrame, *columns: str) -> DataFrame:
     """Drop copies by the id alone, so that a join on it can reuse the shuffle."""
     return requests.select("request_id", *columns).dropDuplicates(["request_id"])

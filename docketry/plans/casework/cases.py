@@ -35,6 +35,27 @@ def case_detail(
     return found if ids is None else _answers(found, ids)
 
 
+def requested_case_details(
+    spark: SparkSession,
+    data_dir: str,
+    ids: Sequence[int] | int | DataFrame | None = None,
+    as_of: datetime = SNAPSHOT_TIME,
+) -> DataFrame:
+    """The full page of each chosen case, or a 404 for an id that leads nowhere.
+
+    ``ids`` is one id, a list, or a one-column table of any size. By default it is every id that a
+    client tried to open.
+    """
+    if ids is None:
+        requests = read_table(spark, data_dir, "api_requests")
+        ids = requests.where(F.col("flow") == "openCase").select("case_id")
+    elif not isinstance(ids, DataFrame):
+        listed = [ids] if isinstance(ids, int) else ids
+        ids = constant_rows(spark, ({"id": id} for id in listed), "id bigint")
+    tables = read_tables(spark, data_dir, "cases", "case_notes", "document_replies")
+    return detail.chosen_case_details(*tables, ids, as_of)
+
+
 def case_note_pages(spark: SparkSession, data_dir: str, page_size: int = 100) -> DataFrame:
     """Every case's notes in nested pages, for cases with too many notes to load in one piece."""
     return detail.note_pages(*read_tables(spark, data_dir, "cases", "case_notes"), page_size)

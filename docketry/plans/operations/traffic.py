@@ -51,6 +51,11 @@ def propagate_status(spark: SparkSession, data_dir: str) -> DataFrame:
     return tracing.propagate_status(*read_tables(spark, data_dir, *_TRACES))
 
 
+def assemble_traces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each traced request with its calls, flagged if the request or an expected call was lost."""
+    return tracing.assemble_traces(*read_tables(spark, data_dir, *_TRACES))
+
+
 def service_dependency_map(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which services each flow relies on, and how well they serve it."""
     return tracing.dependency_map(*read_tables(spark, data_dir, *_TRACES))
