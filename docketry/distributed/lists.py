@@ -11,8 +11,8 @@ def ordered_lists(
 ) -> DataFrame:
     """One row per group of ``order``, with its items in order as the list ``name``.
 
-    A hot group is sorted and packed slice by slice in many tasks, and not put together if ``wanted``
-    lacks its key. Even so, a list is one value and has to fit in one row.
+    A hot group is sorted and packed slice by slice in many tasks, and not put together if
+    ``wanted`` lacks its key. Even so, a list is one value and has to fit in one row.
     """
     keys = list(order.within)
     entry = F.struct(*order.by, item.alias("item"))

@@ -115,12 +115,12 @@ def stop_at_version(monkeypatch, number: int, published: bool) -> None:
     """Make the writer fail once at a version: just before publishing it, or just after."""
     publish = Store.publish
 
-    def failing(store, *arguments):
+    def failing(store, *arguments, **options):
         if len(store.numbers()) + 1 != number:
-            return publish(store, *arguments)
+            return publish(store, *arguments, **options)
         monkeypatch.undo()
         if published:
-            publish(store, *arguments)
+            publish(store, *arguments, **options)
         raise InterruptedError
 
     monkeypatch.setattr(Store, "publish", failing)
