@@ -9,7 +9,6 @@ import json
 import re
 import string
 from collections.abc import Sequence
-from functools import lru_cache
 from pathlib import Path
 from typing import Any
 
@@ -21,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from docketry.llm.bpe import BacktrackingEncoder
-from docketry.llm.workers import batched, decoded, from_texts
+from docketry.llm.workers import batched, decoded, from_texts, kept_for_stage
 
 # In a vocabulary, visible Latin-1 characters stand for themselves and U+0100 onwards for the rest.
 _HIDDEN_BYTES = dict(
@@ -172,9 +171,9 @@ class TextEncoder:
         return pa.ListArray.from_arrays(id_offsets, ids.astype(np.int32))
 
 
-@lru_cache(maxsize=1)
+@kept_for_stage
 def text_encoder(definition: str) -> TextEncoder:
-    """The encoder for what ``read_tokenizer`` returned, built once per Python worker."""
+    """The encoder for what ``read_tokenizer`` returned, built once per worker and stage."""
     return TextEncoder(json.loads(definition))
 
 
@@ -206,7 +205,7 @@ class _TokenTable:
         return [decoded(text) for text in pc.binary_join(tokens, self._separator).to_pylist()]
 
 
-@lru_cache(maxsize=1)
+@kept_for_stage
 def _token_table(definition: str) -> _TokenTable:
     return _TokenTable(json.loads(definition))
 

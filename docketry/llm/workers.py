@@ -1,18 +1,20 @@
 """Run this package's Python on the executors, in Arrow batches of bounded size.
 
 Each Python step of a stage takes a worker process of its own, which then stays alive. So no stage
-of this package has more than one.
+of this package has more than one, and a worker drops one stage's tables when it turns to the next.
 """
 
+import gc
 import io
 import zipfile
 from collections.abc import Callable, Sequence
+from functools import lru_cache
 from pathlib import Path
-from typing import Any
+from typing import Any, TypeVar
 from weakref import WeakSet
 
 import pyarrow as pa
-from pyspark import SparkContext
+from pyspark import SparkContext, TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
@@ -22,12 +24,15 @@ from docketry.functions.columns import or_default
 from docketry.session import new_folder
 from docketry.sources.folders import FileSystem
 
+T = TypeVar("T")
+
 _LIBRARY = Path(__file__).parents[1]
 
 # Spark's own limit suits short rows. Working on a batch of texts takes several times its size.
 _BATCH_SETTING, _BATCH_SIZE = "spark.sql.execution.arrow.maxBytesPerBatch", "4m"
 
 _supplied: WeakSet[SparkContext] = WeakSet()
+_stage_caches: list[Any] = []
 
 
 def prepare_workers(spark: SparkSession) -> None:
@@ -45,6 +50,28 @@ def prepare_workers(spark: SparkSession) -> None:
         _supplied.add(spark.sparkContext)
 
 
+def kept_for_stage(build: Callable[..., T]) -> Callable[..., T]:
+    """Let a worker reuse the last result of ``build`` across tasks, until its stage changes."""
+    cached = lru_cache(maxsize=1)(build)
+    _stage_caches.append(cached)
+    return cached
+
+
+def release_earlier_stages() -> None:
+    """Free what this worker kept for other stages than that of the running task."""
+    _turn_to(TaskContext.get().stageId())
+
+
+@lru_cache(maxsize=1)
+def _turn_to(stage: int) -> None:
+    """Runs only when the stage differs from the last one."""
+    filled = [cached for cached in _stage_caches if cached.cache_info().currsize]
+    for cached in filled:
+        cached.cache_clear()
+    if filled:
+        gc.collect()
+
+
 def batched(
     rows: DataFrame,
     value: Column,
@@ -57,6 +84,7 @@ def batched(
     arrow_type = to_arrow_type(spark_type)
 
     def apply(batch: pa.Array) -> pa.Array:
+        release_earlier_stages()
         result = pa.array(compute(batch), arrow_type)
         # Workers outlive their job, and would hold on to the most memory that any batch needed.
         pa.default_memory_pool().release_unused()
