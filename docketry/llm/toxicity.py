@@ -9,6 +9,8 @@ n-grams need no word list or language, and survive inflection and most creative
 import string
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -19,7 +21,7 @@ from pyspark.sql import functions as F
 
 from docketry.llm.arrays import sigmoid
 from docketry.llm.labels import labelled_texts
-from docketry.llm.workers import decoded, from_texts, prepare_workers
+from docketry.llm.workers import decoded, from_texts, prepare_workers, release_earlier_stages
 from docketry.session import materialize_as_table
 
 _SHORTEST, _LONGEST = 3, 8
@@ -32,6 +34,10 @@ _USUAL_NGRAMS = 8000
 # An n-gram becomes a feature if its ratio is two standard errors above this.
 _LEAST_RATIO = 0.5
 
+# What is summed for each n-gram: its damped counts by class, and the toxic texts that have it.
+_MEASURES = ("clean", "toxic", "toxic_texts")
+_BUCKETS_AT_ONCE = 1 << 18
+
 # How Spark's stored form of a vector marks a sparse one.
 _SPARSE = 0
 
@@ -144,8 +150,11 @@ def _log_count_ratios(
     prepare_workers(examples.sparkSession)
     # Smoothing in proportion to the classes gives an unseen n-gram a ratio of 0.
     prior = 2 / (toxic + clean)
+    measures = F.when(F.col("label") == 1, F.lit(["toxic", "toxic_texts"]))
+    measure = F.explode(measures.otherwise(F.lit(["clean"]))).alias("measure")
     counts = (
-        examples.select(F.col("text").cast("binary"), "label")
+        examples.select(F.col("text").cast("binary"), measure)
+        .sortWithinPartitions("measure")
         .mapInArrow(_sum_counts, "ngram int, clean float, toxic float, toxic_texts float")
         .groupBy("ngram")
         .agg(
@@ -165,14 +174,17 @@ def _log_count_ratios(
 
 
 def _sum_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """A partition's damped counts of each n-gram by class, and the toxic texts that have it."""
-    sums = np.zeros((3, 1 << _BUCKET_BITS), np.float32)
-    for batch in batches:
-        for text, label in zip(batch["text"].to_pylist(), batch["label"].to_pylist(), strict=True):
-            buckets = hashed_ngrams(text)
+    """A partition's sums for each n-gram. The measures take turns in a single table."""
+    release_earlier_stages()
+    rows = (row for batch in batches for row in batch.to_pylist())
+    sums = np.empty(1 << _BUCKET_BITS, np.float32)
+    for measure, group in groupby(rows, itemgetter("measure")):
+        sums.fill(0)
+        for row in group:
+            buckets = hashed_ngrams(row["text"])
             found, counts = _damped(buckets, len(buckets))
-            sums[label][found] += counts
-            if label:
-                sums[2][found] += 1
-    seen = np.flatnonzero(sums.any(axis=0)).astype(np.int32)
-    yield pa.record_batch([seen, *sums[:, seen]], ["ngram", "clean", "toxic", "toxic_texts"])
+            sums[found] += 1 if measure == "toxic_texts" else counts
+        for start in range(0, len(sums), _BUCKETS_AT_ONCE):
+            seen = start + np.flatnonzero(sums[start : start + _BUCKETS_AT_ONCE] > 0)
+            amounts = {name: sums[seen] * (name == measure) for name in _MEASURES}
+            yield pa.record_batch({"ngram": seen.astype(np.int32), **amounts})
