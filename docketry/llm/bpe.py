@@ -158,6 +158,7 @@ class _PairTable:
     _MIX = np.uint64(0x9E3779B97F4A7C15)
 
     def __init__(self, compute: Callable[[int, int], int]):
+        self._compute = compute
         self.one = lru_cache(1 << 16)(compute)
         self._keys = np.zeros(1 << self._SLOT_BITS, np.int64)
         self._values = np.zeros(1 << self._SLOT_BITS, np.int32)
@@ -170,7 +171,7 @@ class _PairTable:
         if len(absent := np.flatnonzero(self._keys[slots] != keys)):
             _, once, again = np.unique(keys[absent], return_index=True, return_inverse=True)
             new = absent[once]
-            computed = np.array([*map(self.one, firsts[new].tolist(), seconds[new].tolist())])
+            computed = np.array([*map(self._compute, firsts[new].tolist(), seconds[new].tolist())])
             self._keys[slots[new]], self._values[slots[new]] = keys[new], computed
             values[absent] = computed[again]
         return values
