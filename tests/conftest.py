@@ -15,6 +15,8 @@ def spark() -> Iterator[SparkSession]:
     settings = {
         "spark.driver.memory": "6g",
         "spark.sql.shuffle.partitions": "8",
+        # Tests add up the metrics of a job's stages, and Spark forgets some once it has 1,000.
+        "spark.ui.retainedStages": "100000",
         # A zone with daylight saving and a half-hour offset exposes any reliance on local time.
         "spark.sql.session.timeZone": "America/St_Johns",
     }

@@ -1,5 +1,6 @@
 """Versions are whole, never change, and survive a writer that stops."""
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
@@ -26,6 +27,20 @@ def pairs(spark):
     return build
 
 
+@pytest.mark.parametrize(("chosen", "written"), [(None, "INT64"), ("INT96", "INT96")])
+def test_times_are_stored_as_integers_unless_set_otherwise(spark, tmp_path, chosen, written):
+    session, setting = spark.newSession(), "spark.sql.parquet.outputTimestampType"
+    session.conf.unset(setting)
+    if chosen:
+        session.conf.set(setting, chosen)
+    cases = Replace(frame(session, [case(1)], "cases"))
+    version = Store(session, str(tmp_path)).publish({"cases": cases})
+    assert_same_rows(version.table("cases"), [case(1)])
+    columns = pq.ParquetFile(next(tmp_path.rglob("*.parquet"))).schema
+    assert {column.physical_type for column in columns if column.name.endswith("_at")} == {written}
+    assert session.conf.get(setting, None) == chosen
+
+
 def test_each_kind_of_change_leaves_earlier_versions_as_they_were(store, pairs):
     names = ("replaced", "appended", "upserted", "emptied", "untouched")
     store.publish({name: Replace(pairs(a=1, b=1)) for name in names})

@@ -11,10 +11,12 @@ import pytest
 from docketry.plans.casework.cases import case_detail, export_case_json
 from docketry.plans.casework.queue import serve_queue_requests, triage_order
 from docketry.plans.writes.commands import intake_cases
+from docketry.plans.writes.nightly import apply_to_store, continue_case_store
+from docketry.session import overriding
 from docketry.sources.lookups import stored_rows_for
 from docketry.sources.store import Replace, Store, Upsert
-from tests.rows import case, create, note, request
-from tests.support import NEW_YEAR, plan_of, read_records, values, write_tables
+from tests.rows import case, command, create, note, request
+from tests.support import NEW_YEAR, at, plan_of, read_records, values, write_tables
 
 
 @contextmanager
@@ -89,6 +91,38 @@ def test_a_few_keys_are_found_without_reading_a_sorted_table(spark, tmp_path):
     assert work["rows_read"] < 100_000
 
 
+def test_reading_an_upserted_table_shuffles_only_the_columns_asked_for(spark, tmp_path):
+    store = Store(spark, str(tmp_path))
+    rows = spark.range(5000).selectExpr("id", "0 AS value", "sha2(string(id), 512) AS wide")
+    store.publish({"rows": Replace(rows)})
+    change = Upsert(rows.selectExpr("id", "1 AS value", "wide"), ["id"])
+    table = store.publish({"rows": change}).table("rows")
+    with measured(spark) as work:
+        assert values(table.select("value"), "value") == [1] * 5000
+    assert work["bytes_shuffled"] < 200_000
+
+
+def test_a_log_that_is_sent_again_has_no_old_payload_shuffled(spark, tmp_path):
+    log = [command(1, "note", 1, body=random.Random(0).randbytes(250_000).hex()), create(2)]
+    data_dir = write_tables(tmp_path / "in", cases=[case(1)], case_commands=log)
+    apply_to_store(spark, data_dir, str(tmp_path / "store"), until=at(minutes=2))
+    with overriding(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}), measured(spark) as work:
+        cases = apply_to_store(spark, data_dir, str(tmp_path / "store"))
+    assert values(cases, "id") == [1, 2]
+    assert 0 < work["bytes_shuffled"] < 100_000
+
+
+def test_the_history_of_a_store_reads_each_stored_row_once(spark, tmp_path):
+    log = [command(1, "note", 1, body="One."), command(2, "note", 2, body="Two.", ts=at(days=20))]
+    data_dir = write_tables(tmp_path, cases=map(case, range(1, 101)), case_commands=log)
+    result = continue_case_store(spark, data_dir)
+    with measured(spark) as work:
+        changes = values(result, "id", "changed_in")
+    assert changes == [(1, 2), (2, 4), *((id, 1) for id in range(3, 101))]
+    whole_tables, upserted_cases, notes = 3 * 100, 2, 2
+    assert work["rows_read"] == whole_tables + upserted_cases + notes
+
+
 @pytest.fixture
 def three_cases(tmp_path):
     notes = [note(1, 1), note(2, 2), note(3, 2)]
