@@ -10,8 +10,8 @@ import pytest
 
 from docketry.plans.casework.cases import case_detail, export_case_json
 from docketry.plans.casework.queue import serve_queue_requests, triage_order
-from docketry.plans.writes.commands import intake_cases
-from docketry.plans.writes.nightly import apply_to_store, continue_case_store
+from docketry.plans.writes.commands import intake_cases, publish_replay
+from docketry.plans.writes.nightly import apply_to_store, continue_case_store, start_store
 from docketry.session import overriding
 from docketry.sources.lookups import stored_rows_for
 from docketry.sources.store import Replace, Store, Upsert
@@ -123,6 +123,37 @@ def test_the_history_of_a_store_reads_each_stored_row_once(spark, tmp_path):
     assert work["rows_read"] == whole_tables + upserted_cases + notes
 
 
+@pytest.mark.parametrize("earlier_runs", [[], ["imports"]])
+def test_a_log_is_applied_without_reading_the_stored_notes(spark, tmp_path, earlier_runs):
+    data_dir = write_tables(
+        tmp_path / "in",
+        cases=[case(1)],
+        case_notes=[note(id, 1) for id in range(1, 5001)],
+        case_commands=[create(1)],
+        case_imports=[case(7) | {"import_id": 1}],
+    )
+    store = Store(spark, str(tmp_path / "store"))
+    with measured(spark) as work:
+        start_store(store, data_dir)
+        for kind in (*earlier_runs, "commands"):
+            apply_to_store(spark, data_dir, store.root, kind)
+    trail = values(store.current().table("audit_trail"), "id", "case_id")
+    assert trail == [(5001, 8 if earlier_runs else 2)]
+    copied = 1 + 5000
+    assert copied < work["rows_read"] < copied + 100
+
+
+def test_new_notes_are_numbered_once_for_both_their_tables(spark, tmp_path, monkeypatch):
+    data_dir = write_tables(tmp_path, case_commands=[create(1), create(2)])
+    published = {}
+    monkeypatch.setattr(Store, "publish", lambda _, changes, *a, **k: published.update(changes))
+    publish_replay(spark, data_dir, None)
+    with measured(spark) as work:
+        for table in ("case_notes", "audit_trail"):
+            assert values(published[table].rows, "id", "case_id") == [(1, 1), (2, 2)]
+    assert work["bytes_shuffled"] == 0
+
+
 @pytest.fixture
 def three_cases(tmp_path):
     notes = [note(1, 1), note(2, 2), note(3, 2)]
