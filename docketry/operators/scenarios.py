scenario_episodes: sum requests by the minute before the sweep

Symptom: Nearly every request was shuffled three times: to remove copies, to group by its exact time, and to compute running totals.
Evidence: For 2,020,000 requests (0.03 GB of input) the job wrote and read 98 MB of shuffle, 62 MB of it in the last two steps, and its largest task took 84 MB.
Fix: Requests of one minute that no start or end of an episode or lead-in separates are summed in the task that removes copies; the minutes with such an edge are broadcast only while they measure under 32 MiB.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 620 -> 352 s, shuffle 1.02 -> 0.38 GB, spill 0.00 -> 0.00 GB, read 0.19 -> 0.19 GB, longest task 8 -> 5 s, peak JVM execution memory of a task 403 -> 202 MB; at 6 GB of input CPU 1514 -> 854 s, shuffle 4.99 -> 2.26 GB, spill 0.00 -> 0.00 GB, read 1.16 -> 1.16 GB, longest task 12 -> 11 s, peak JVM execution memory of a task 705 -> 537 MB; with hot keys, at 1 GB of input CPU 622 -> 564 s, shuffle 1.02 -> 0.92 GB, spill 0.00 -> 0.00 GB, read 0.19 -> 0.19 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 403 -> 369 MB.

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from docketry import domain
 from docketry.distributed.measures import Following, Previous, RunningSum
 from docketry.distributed.ordering import Ordering
+from docketry.distributed.skew import look_up
 from docketry.functions.columns import fan_out, or_default, record
 from docketry.functions.requests import is_ok, measured_duration
 from docketry.functions.times import HOUR, MINUTE, SECOND, floor_time, shifted, to_micros, wide
@@ -76,7 +77,8 @@ def compare_episodes(requests: DataFrame, stretches: DataFrame, lead_in: timedel
     """The traffic during each of the ``stretches`` beside that of the ``lead_in`` before it.
 
     Running totals of all requests are read off at the edges of each stretch and subtracted, so a
-    request is handled once however many stretches overlap it.
+    request is handled once however many stretches overlap it. Requests that no edge separates are
+    summed by the minute first, so only removing their copies shuffles them one by one.
     """
     never = F.timestamp_micros(F.lit(_NEVER))
     edges = materialize(stretches).select(
@@ -89,7 +91,7 @@ def compare_episodes(requests: DataFrame, stretches: DataFrame, lead_in: timedel
     )
     tallies = _tallies()
     timeline = materialize(
-        distinct_requests(requests, "ts", "status", "duration_ms")
+        _with_coarse_times(distinct_requests(requests, "ts", "status", "duration_ms"), edges)
         .groupBy("ts")
         .agg(*(F.sum(value).alias(name) for name, value in tallies.items()))
         .unionByName(edges, allowMissingColumns=True)
@@ -136,6 +138,26 @@ def rate_vs_target(requests: DataFrame, settings: DataFrame, patches: DataFrame)
     )
 
 
+def _with_coarse_times(requests: DataFrame, edges: DataFrame) -> DataFrame:
+    """Move each request's ``ts`` back towards the start of its minute, but never past an edge.
+
+    Only requests between two edges of one minute keep their own time. The table looked up has one
+    row per minute with an edge, so the calendar bounds it.
+    """
+    micros, minute = F.unix_micros("ts"), F.unix_micros(floor_time("ts", MINUTE))
+    split_minutes = edges.groupBy(minute.alias("minute")).agg(
+        F.min(micros).alias("first_edge"), F.max(micros).alias("last_edge")
+    )
+    by_minute = requests.withColumn("minute", minute)
+    placed = look_up(by_minute, split_minutes, ["minute"], "left", spread_by="request_id")
+    coarse = (
+        F.when(micros >= F.col("last_edge"), F.col("last_edge"))
+        .when(micros >= F.col("first_edge"), micros)
+        .otherwise(F.col("minute"))
+    )
+    return placed.withColumn("ts", F.timestamp_micros(coarse)).select(*requests.columns)
+
+
 def _tallies() -> dict[str, Column]:
     """What one request adds to each total."""
     return {

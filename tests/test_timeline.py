@@ -1,8 +1,13 @@
 """Requests see the settings that were in force when they started."""
 
+from datetime import timedelta
+
+import pytest
+
+from docketry.distributed import skew
 from docketry.plans.operations.settings import scenario_episodes, settings_as_of
 from tests.rows import patch, request, setting
-from tests.support import at, values, write_tables
+from tests.support import assert_same_rows, at, values, write_tables
 
 
 def test_thousands_of_changes_each_count_from_their_own_instant(spark, tmp_path):
@@ -34,3 +39,46 @@ def test_an_episode_includes_its_start_and_ignores_a_switch_undone_at_once(spark
     shown = ("started_at", "ended_at", "before_requests", "during_requests")
     found = values(scenario_episodes(spark, data_dir), *shown)
     assert found == [(at(minutes=20), at(minutes=30), 1, 2)]
+
+
+@pytest.mark.parametrize("broadcast_limit", [skew.MAX_BROADCAST_BYTES, 0])
+def test_episodes_within_one_minute_divide_odd_requests_exactly(
+    spark, tmp_path, monkeypatch, broadcast_limit
+):
+    monkeypatch.setattr(skew, "MAX_BROADCAST_BYTES", broadcast_limit)
+    flips = [at(seconds=second) for second in (910, 920, 930, 945, 960, 1030, 1100)]
+    patches = [
+        patch(seq, "HIGH_CPU", enabled=seq % 2 == 0) | {"ts": ts} for seq, ts in enumerate(flips)
+    ]
+    requests = [
+        *(request(second, duration_ms=second) for second in range(0, 1200, 5)),
+        *(request(2000 + id, ts=flips[2]) for id in range(200)),
+        request(3000, ts=None),
+        request(3001, ts=at(seconds=910, microseconds=-1)),
+        request(915, status=None, duration_ms=None),
+        request(915, status=500, duration_ms=-1),
+        request(915, ts=at(seconds=916), duration_ms=915),
+    ]
+    data_dir = write_tables(
+        tmp_path,
+        control_settings=[setting("HIGH_CPU")],
+        setting_patches=patches,
+        api_requests=requests * 2,
+    )
+
+    def figures(side, start, end):
+        inside = [row for row in requests if row["ts"] and start <= row["ts"] < end]
+        timed = [ms for row in inside if (ms := row["duration_ms"]) is not None and ms >= 0]
+        return {
+            f"{side}_requests": len(inside),
+            f"{side}_failed": sum(row["status"] != 200 for row in inside),
+            f"{side}_mean_ms": sum(timed) / len(timed),
+        }
+
+    expected = [
+        {"setting": "HIGH_CPU", "started_at": start, "ended_at": end}
+        | figures("during", start, end or at(days=1))
+        | figures("before", start - timedelta(minutes=15), start)
+        for start, end in zip(flips[::2], [*flips[1::2], None], strict=True)
+    ]
+    assert_same_rows(scenario_episodes(spark, data_dir), expected)

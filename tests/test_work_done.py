@@ -8,14 +8,17 @@ from itertools import product
 
 import pytest
 
+from docketry.operators.traffic import distinct_requests
 from docketry.plans.casework.cases import case_detail, export_case_json
 from docketry.plans.casework.queue import serve_queue_requests, triage_order
+from docketry.plans.operations.settings import scenario_episodes
 from docketry.plans.writes.commands import intake_cases, publish_replay
 from docketry.plans.writes.nightly import apply_to_store, continue_case_store, start_store
 from docketry.session import overriding
 from docketry.sources.lookups import stored_rows_for
 from docketry.sources.store import Replace, Store, Upsert
-from tests.rows import case, command, create, note, request
+from docketry.sources.tables import read_table
+from tests.rows import case, command, create, note, patch, request, setting
 from tests.support import NEW_YEAR, at, plan_of, read_records, values, write_tables
 
 
@@ -154,6 +157,22 @@ def test_new_notes_are_numbered_once_for_both_their_tables(spark, tmp_path, monk
     assert work["bytes_shuffled"] == 0
 
 
+def test_episodes_shuffle_single_requests_only_to_remove_copies(spark, tmp_path):
+    data_dir = write_tables(
+        tmp_path,
+        control_settings=[setting("HIGH_CPU")],
+        setting_patches=[patch(20, "HIGH_CPU", enabled=True), patch(30, "HIGH_CPU", enabled=False)],
+        api_requests=[request(id, ts=at(milliseconds=40 * id)) for id in range(50_000)],
+    )
+    requests = read_table(spark, data_dir, "api_requests")
+    with measured(spark) as removing_copies:
+        distinct_requests(requests, "ts", "status", "duration_ms").count()
+    with measured(spark) as work:
+        found = values(scenario_episodes(spark, data_dir), "before_requests", "during_requests")
+    assert found == [(22_500, 15_000)]
+    assert work["bytes_shuffled"] < 1.1 * removing_copies["bytes_shuffled"]
+
+
 @pytest.fixture
 def three_cases(tmp_path):
     notes = [note(1, 1), note(2, 2), note(3, 2)]
