@@ -2,6 +2,7 @@
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from docketry.distributed.ordering import Ordering
 
@@ -13,9 +14,17 @@ def ordered_lists(
 
     A hot group is sorted and packed slice by slice in many tasks, and not put together if
     ``wanted`` lacks its key. Even so, a list is one value and has to fit in one row.
+
+    If ``item`` is a struct of columns, those that it shares with the order are shuffled only once.
     """
     keys = list(order.within)
-    entry = F.struct(*order.by, item.alias("item"))
+    item_type, entries = rows.select(item).schema[0].dataType, F.col("entries")
+    if isinstance(item_type, StructType):
+        rest = [item[field].alias(field) for field in item_type.names if field not in order.by]
+        items = F.arrays_zip(*(entries[field].alias(field) for field in item_type.names))
+    else:
+        rest, items = [item.alias("item")], entries["item"]
+    entry = F.struct(*order.by, *rest)
     is_hot = order.hot.is_hot()
     packed = (
         order.sliced(rows.where(is_hot))
@@ -27,4 +36,5 @@ def ordered_lists(
         packed = packed.join(wanted.where(is_hot), keys, "left_semi")
     loose = rows.where(~is_hot).select(*keys, F.array(entry).alias("entries"))
     in_order = F.flatten(F.sort_array(F.collect_list("entries")))
-    return loose.unionByName(packed).groupBy(*keys).agg(in_order["item"].alias(name))
+    lists = loose.unionByName(packed).groupBy(*keys).agg(in_order.alias("entries"))
+    return lists.select(*keys, items.alias(name))

@@ -1,6 +1,7 @@
 """Jobs read, move and store no more than their answer needs, by Spark's own task metrics."""
 
 import hashlib
+import json
 import random
 from collections import Counter
 from contextlib import contextmanager
@@ -8,6 +9,7 @@ from itertools import product
 
 import pytest
 
+from docketry.operators.detail import with_notes
 from docketry.operators.traffic import distinct_requests
 from docketry.plans.casework.cases import case_detail, export_case_json
 from docketry.plans.casework.queue import serve_queue_requests, triage_order
@@ -17,7 +19,7 @@ from docketry.plans.writes.nightly import apply_to_store, continue_case_store, s
 from docketry.session import overriding
 from docketry.sources.lookups import stored_rows_for
 from docketry.sources.store import Replace, Store, Upsert
-from docketry.sources.tables import read_table
+from docketry.sources.tables import read_table, read_tables
 from tests.rows import case, command, create, note, patch, request, setting
 from tests.support import NEW_YEAR, at, plan_of, read_records, values, write_tables
 
@@ -191,3 +193,30 @@ def test_an_export_of_chosen_cases_lists_the_unknown_ones(spark, three_cases, tm
     exported = export_case_json(spark, three_cases, str(tmp_path / "out"), ids=[2, 99])
     assert values(exported, "id", "note_count") == [(2, 2)]
     assert values(Store(spark, str(tmp_path / "out")).current().table("unknown_ids"), "id") == [99]
+
+
+def test_a_nested_note_is_packed_with_its_id_and_time_once(spark, three_cases):
+    plan = plan_of(with_notes(*read_tables(spark, three_cases, "cases", "case_notes")))
+    (packing,) = (line for line in plan.splitlines() if "array(struct(" in line)
+    assert packing.count(" id#") == packing.count(" created_at#") == 1
+
+
+@pytest.mark.parametrize("later_notes", [0, 3000])
+def test_an_export_keeps_and_orders_odd_notes(spark, tmp_path, later_notes):
+    in_order = [
+        note(9, 1, created_at=None),
+        note(1, 1) | {"id": None},
+        note(1, 1, "Z", author=None),
+        note(1, 1, None),
+        *[note(1, 1, "")] * 2,
+        *(note(10 + id, 1) for id in range(later_notes)),
+    ]
+    notes = [*reversed(in_order), note(2, None), note(3, 99)]
+    data_dir = write_tables(tmp_path, cases=map(case, (1, 1, 2)), case_notes=notes)
+    lines = values(export_case_json(spark, data_dir), "id", "json_line")
+
+    def outline(rows):
+        return [(row["id"], row["author"], row["body"], bool(row["created_at"])) for row in rows]
+
+    exported = [(id, outline(json.loads(line)["notes"])) for id, line in lines]
+    assert exported == [(1, outline(in_order)), (1, outline(in_order)), (2, [])]
